@@ -33,10 +33,11 @@ def dec_round(value: Column, places: int, precision: int = 18) -> Column:
     """Round half away from zero in decimal arithmetic, typed decimal(precision, places).
 
     Doubles are first widened to a decimal with ten fractional digits, so a
-    value such as 1.005 is not pulled below the half by its binary form.
+    value such as 1.005 is not pulled below the half by its binary form.  A
+    value too wide for the result type becomes null instead of failing the job.
     """
-    widened = value.cast("decimal(38,10)")
-    return F.round(widened, places).cast(f"decimal({precision},{places})")
+    widened = value.try_cast("decimal(38,10)")
+    return F.round(widened, places).try_cast(f"decimal({precision},{places})")
 
 
 def pct(part: Column, whole: Column, places: int, precision: int = 5) -> Column:
@@ -108,3 +109,17 @@ def first_match(*rules: tuple[Column, str], default: str | None = "OK") -> Colum
 def all_matches(*rules: tuple[Column, str]) -> Column:
     """Every label whose condition holds, as a sorted array (empty if none)."""
     return F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(s)) for c, s in rules])))
+
+
+def latest_day_rows(df: DataFrame, keys: Sequence[str] = ("server_name",),
+                    ts: str = "collection_time") -> DataFrame:
+    """Rows of each key's latest daily snapshot.
+
+    Daily database and file snapshots stamp every database with its own
+    collection time inside the day's collection run, so the snapshot is the
+    (server, UTC day) and the latest snapshot is the server's latest day.
+    """
+    day = F.to_date(F.col(ts))
+    tagged = df.withColumn("_snapshot_day", day)
+    latest = tagged.groupBy(*keys).agg(F.max("_snapshot_day").alias("_snapshot_day"))
+    return tagged.join(latest, [*keys, "_snapshot_day"], "left_semi").drop("_snapshot_day")
