@@ -363,3 +363,23 @@ def host_checks(instances: DataFrame) -> DataFrame:
     )
     return (inst.select("server_name", F.inline(rules)).filter("flagged")
             .select("server_name", "check", "severity", "value"))
+
+
+def config_baseline(instances: DataFrame, db_props: DataFrame) -> DataFrame:
+    """One configuration baseline document per server.
+
+    ``settings`` holds the instance row as a struct, ``databases`` the
+    databases of the latest daily snapshot (a list per server, bounded by
+    its database count), and ``database_count`` their number.
+    """
+    inst = one_per_server(instances)
+    dbs = latest_databases(db_props, user_only=False)
+    per_server = dbs.groupBy("server_name").agg(
+        F.sort_array(F.collect_list(F.struct("database_id", "database_name", "state", "recovery_model",
+                                             "compatibility_level", "collation", "page_verify", "auto_shrink",
+                                             "auto_close", "is_encrypted"))).alias("databases"))
+    settings = F.struct(*[F.col(c) for c in inst.columns])
+    return (inst.select("server_name", settings.alias("settings"))
+            .join(per_server, "server_name", "left")
+            .select("server_name", F.coalesce(F.size("databases"), F.lit(0)).cast("int").alias("database_count"),
+                    "settings", F.coalesce("databases", F.array()).alias("databases")))
