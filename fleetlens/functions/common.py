@@ -42,8 +42,17 @@ def dec_round(value: Column, places: int, precision: int = 18) -> Column:
 
 def pct(part: Column, whole: Column, places: int, precision: int = 5) -> Column:
     """100 * part / whole rounded half away from zero; null when whole is 0 or null."""
-    ratio = F.try_divide(part.cast("decimal(38,6)") * F.lit(100), whole.cast("decimal(38,6)"))
-    return F.when(whole != 0, dec_round(ratio, places, precision))
+    return F.when(whole != 0, dec_round(exact_ratio(part * F.lit(100), whole), places, precision))
+
+
+def exact_ratio(part: Column, whole: Column) -> Column:
+    """part / whole in decimal arithmetic with 14 fractional digits (null when whole is 0).
+
+    Both sides are cast to decimal(24,4), which keeps the quotient's scale
+    at 14 digits, so a later rounding to a few places is not thrown off by an
+    earlier rounding of the quotient.
+    """
+    return F.try_divide(part.cast("decimal(24,4)"), whole.cast("decimal(24,4)"))
 
 
 def boundaries_crossed(start: Column, end: Column, unit: str) -> Column:

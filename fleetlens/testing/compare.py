@@ -33,11 +33,11 @@ def _norm(v, digits: int):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
+        return v.normalize() if v == v.to_integral_value() or v.as_tuple().exponent >= -4 else float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -51,7 +51,26 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _close(x, y, rel: float = 1e-7) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    return x == y
+
+
 def diff_rows(left: list[tuple], right: list[tuple], digits: int = 6) -> tuple[Counter, Counter]:
+    """Rows only on the left and only on the right, floats compared with a relative tolerance."""
     a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
     b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
-    return a - b, b - a
+    extra, missing = a - b, b - a
+    if not extra or not missing:
+        return extra, missing
+    pool = list(missing.elements())
+    unmatched = Counter()
+    for row in extra.elements():
+        hit = next((i for i, other in enumerate(pool)
+                    if len(other) == len(row) and all(_close(x, y) for x, y in zip(row, other))), None)
+        if hit is None:
+            unmatched[row] += 1
+        else:
+            pool.pop(hit)
+    return unmatched, Counter(pool)
