@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import storage_dir
+
 SNAP = ["server_name", "collection_time"]
 SESSION_KEY = SNAP + ["session_id"]
 
@@ -120,10 +122,12 @@ def blocking_chains(requests: DataFrame, sessions: DataFrame, max_depth: int = 1
     """Blocking trees from their unblocked roots, with level, role and direct waiter count.
 
     Each session has at most one blocker, so the waiter edges form trees
-    (plus cycles, which have no root and are left out).  The walk is a fixed
-    number of frontier joins, one per level, each keyed by snapshot and
-    session; members deeper than ``max_depth`` are omitted and their root is
-    marked truncated.
+    (plus cycles, which have no root and are left out).  The walk is one
+    frontier join per level, keyed by snapshot and session, and stops when a
+    level is empty.  Each frontier is checkpointed to the session's
+    checkpoint folder, which cuts the lineage so a level never recomputes
+    the levels before it.  Members deeper than ``max_depth`` are omitted and
+    their root is marked truncated.
     """
     reqs = dedupe_requests(requests)
     edges = (reqs.filter((F.col("blocking_session_id") != 0)
@@ -135,13 +139,17 @@ def blocking_chains(requests: DataFrame, sessions: DataFrame, max_depth: int = 1
     roots = (direct.select(*SESSION_KEY).join(not_root, SESSION_KEY, "left_anti")
              .select(*SNAP, F.col("session_id").alias("chain_id"), "session_id",
                      F.lit(0).alias("level")))
-    members = roots
-    frontier = roots
+    storage_dir(reqs.sparkSession)
+    frontier = roots.checkpoint()
+    members = frontier
     for level in range(1, max_depth + 1):
+        if frontier.isEmpty():
+            break
         frontier = (frontier.withColumnRenamed("session_id", "blocker")
                     .join(edges, SNAP + ["blocker"])
                     .select(*SNAP, "chain_id", F.col("waiter").alias("session_id"),
-                            F.lit(level).alias("level")))
+                            F.lit(level).alias("level"))
+                    .checkpoint())
         members = members.unionByName(frontier)
     beyond = (frontier.join(direct, SESSION_KEY, "left_semi")
               .select(*SNAP, "chain_id").distinct().withColumn("cut", F.lit(True)))

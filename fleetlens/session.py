@@ -45,8 +45,10 @@ def storage_dir(spark: SparkSession) -> str:
     the system temp directory, which is then recorded as the setting.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if conf_dir and not context_dir:
+        spark.sparkContext.setCheckpointDir(conf_dir)
+    conf_dir = conf_dir or context_dir
     if conf_dir:
         return conf_dir.rstrip("/")
     master = spark.sparkContext.master
