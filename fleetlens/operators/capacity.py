@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import dec_round, first_match, latest_day_rows, pct, ts_lit
+from fleetlens.functions.common import dec_round, first_match, latest_day_rows, pct, top_n, ts_lit
 
 FILE_KEY = ["server_name", "collection_time", "database_id", "file_id"]
 
@@ -145,3 +145,84 @@ def temp_balance(db_files: DataFrame, instances: DataFrame, temp_database_id: in
                          (F.col("files") > F.col("target"), "EXCESS"))
     return out.select("server_name", "files", "target", status.alias("count_status"),
                       "uneven_size", "uneven_growth", "percent_growth")
+
+
+def backup_file_listing(backups: DataFrame) -> DataFrame:
+    """The backup history as a listing of backup files: server, path, size on disk and time written."""
+    return backups.select("server_name", F.col("device_path").alias("path"),
+                          F.coalesce("compressed_bytes", "bytes").alias("bytes"),
+                          F.col("finished_at").alias("modified"))
+
+
+def _path_parts(col: str = "path") -> Column:
+    return F.filter(F.split(F.col(col), r"[\\/]+"), lambda p: p != "")
+
+
+def folder_sizes(file_listing: DataFrame, depth: int = 3, n: int = 10, min_gb: float = 1.0,
+                 child_min_gb: float = 0.1, children: int = 5) -> DataFrame:
+    """Per server, the largest folders at ``depth`` from 1 GB with their share of the listed total,
+    and each one's largest children (the entries one level down) from 0.1 GB.
+
+    ``kind`` is FOLDER or CHILD; child rows name their folder in ``folder``.
+    """
+    parts = _path_parts()
+    files = (file_listing.withColumn("parts", parts).filter(F.size("parts") > depth)
+             .withColumn("folder", F.array_join(F.slice("parts", 1, depth), "\\"))
+             .withColumn("child", F.array_join(F.slice("parts", 1, depth + 1), "\\")))
+    gb = F.sum("bytes") / F.lit(1024.0 ** 3)
+    totals = file_listing.groupBy("server_name").agg(gb.alias("listed_gb"))
+    per_folder = (files.groupBy("server_name", "folder").agg(gb.alias("gb"), F.count("*").alias("files"))
+                  .join(totals, "server_name")
+                  .filter(F.col("gb") >= min_gb))
+    top = top_n(per_folder, ["server_name"], [F.col("gb").desc(), F.col("folder")], n)
+    folder_rows = top.select("server_name", F.lit("FOLDER").alias("kind"), "folder",
+                             F.col("folder").alias("entry"), "gb", "files",
+                             (F.col("gb") * 100.0 / F.col("listed_gb")).alias("share_pct"),
+                             F.col("rank").cast("int"))
+    per_child = (files.join(top.select("server_name", "folder"), ["server_name", "folder"], "left_semi")
+                 .groupBy("server_name", "folder", "child").agg(gb.alias("gb"), F.count("*").alias("files"))
+                 .filter(F.col("gb") >= child_min_gb))
+    top_children = top_n(per_child, ["server_name", "folder"], [F.col("gb").desc(), F.col("child")], children)
+    child_rows = (top_children.join(totals, "server_name")
+                  .select("server_name", F.lit("CHILD").alias("kind"), "folder", F.col("child").alias("entry"),
+                          "gb", "files", (F.col("gb") * 100.0 / F.col("listed_gb")).alias("share_pct"),
+                          F.col("rank").cast("int")))
+    return folder_rows.unionByName(child_rows)
+
+
+def stale_folders(file_listing: DataFrame, as_of=None, days: int = 31) -> DataFrame:
+    """Per backup folder: its oldest file, file count, age in whole elapsed days, and OLD from ``days``."""
+    from fleetlens.functions.common import ts_lit, whole_units_between
+    now = ts_lit(as_of)
+    parts = _path_parts()
+    files = (file_listing.withColumn("parts", parts).filter(F.size("parts") > 1)
+             .withColumn("folder", F.array_join(F.slice("parts", 1, F.size("parts") - 1), "\\")))
+    out = files.groupBy("server_name", "folder").agg(
+        F.min_by(F.struct("modified", "path"), "modified").alias("oldest"), F.count("*").alias("files"))
+    age = whole_units_between(F.col("oldest.modified"), now, 86400)
+    return out.select("server_name", "folder", F.col("oldest.path").alias("oldest_file"),
+                      F.col("oldest.modified").alias("oldest_modified"), "files", age.alias("age_days"),
+                      F.when(age >= days, "OLD").otherwise("OK").alias("status"))
+
+
+def growth_events(db_files: DataFrame) -> DataFrame:
+    """File growth seen between consecutive daily snapshots of each file.
+
+    Without a trace of the growth events themselves, each size increase
+    between two snapshots of a file counts as one growth of that many MB,
+    dated at the later snapshot (weekday and hour in UTC).  The duration of
+    the growth is not known from snapshots and is null.
+    """
+    from pyspark.sql import Window
+    files = dedupe_files(db_files)
+    w = Window.partitionBy("server_name", "database_id", "file_id").orderBy("collection_time")
+    prev = F.lag("size_pages").over(w)
+    grown = files.withColumn("prev_pages", prev).filter(F.col("size_pages") > F.col("prev_pages"))
+    return grown.select(
+        "server_name", "database_id", "file_id", "database_name", "logical_name",
+        F.when(F.col("file_type") == "LOG", "LOG_GROWTH").otherwise("DATA_GROWTH").alias("event"),
+        F.col("collection_time").alias("detected_at"),
+        ((F.col("size_pages") - F.col("prev_pages")) * 8.0 / 1024.0).alias("mb_grown"),
+        F.lit(None).cast("bigint").alias("duration_ms"),
+        F.date_format("collection_time", "EEEE").alias("weekday"),
+        F.hour("collection_time").alias("hour"))

@@ -383,3 +383,39 @@ def config_baseline(instances: DataFrame, db_props: DataFrame) -> DataFrame:
             .join(per_server, "server_name", "left")
             .select("server_name", F.coalesce(F.size("databases"), F.lit(0)).cast("int").alias("database_count"),
                     "settings", F.coalesce("databases", F.array()).alias("databases")))
+
+
+def surface_area(instances: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Attack-surface flags per server: forced encryption off and sessions authenticated by NTLM.
+
+    Shell, CLR and mail settings and DDL triggers need the configuration and
+    trigger tables and are added when those are exported.
+    """
+    latest = latest_rows_sessions(sessions)
+    ntlm = latest.groupBy("server_name").agg(F.count_if(F.col("auth_scheme") == "NTLM").alias("ntlm_sessions"))
+    inst = one_per_server(instances).select("server_name", "force_encryption")
+    df = inst.join(ntlm, "server_name", "left").withColumn("ntlm_sessions", F.coalesce("ntlm_sessions", F.lit(0)))
+    rules = F.array(
+        F.struct(F.lit("FORCE_ENCRYPTION_OFF").alias("check"),
+                 (~F.coalesce(F.col("force_encryption"), F.lit(False))).alias("flagged"),
+                 F.lit("WARN").alias("severity"), F.col("force_encryption").cast("string").alias("value")),
+        F.struct(F.lit("NTLM_SESSIONS").alias("check"), (F.col("ntlm_sessions") > 0).alias("flagged"),
+                 F.lit("WARN").alias("severity"), F.col("ntlm_sessions").cast("string").alias("value")))
+    return df.select("server_name", F.inline(rules)).filter("flagged").drop("flagged")
+
+
+def latest_rows_sessions(sessions: DataFrame) -> DataFrame:
+    from fleetlens.functions.common import latest_rows
+    return latest_rows(sessions.dropDuplicates(["server_name", "collection_time", "session_id"]))
+
+
+def object_inventory(jobs: DataFrame) -> DataFrame:
+    """Per server, its agent jobs as (type, name, detail, status) inventory rows.
+
+    Logins and linked servers join the same table when their tables are
+    exported.
+    """
+    return jobs.dropDuplicates(["job_id"]).select(
+        "server_name", F.lit("JOB").alias("object_type"), F.col("name").alias("object_name"),
+        F.concat(F.lit("owner "), F.coalesce("owner_sid", F.lit("unknown"))).alias("detail"),
+        F.when(F.col("enabled"), "ENABLED").otherwise("DISABLED").alias("status"))

@@ -59,3 +59,28 @@ def patch_levels(spark: SparkSession, root: str) -> DataFrame:
 def host_checks(spark: SparkSession, root: str) -> DataFrame:
     """Host configuration flags per server."""
     return config.host_checks(Tables(spark, root).instances)
+
+
+def surface_area(spark: SparkSession, root: str) -> DataFrame:
+    """Attack-surface flags per server."""
+    t = Tables(spark, root)
+    return config.surface_area(t.instances, t.sessions)
+
+
+def object_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Agent jobs of every server as inventory rows."""
+    return config.object_inventory(Tables(spark, root).jobs)
+
+
+def migration_risks(spark: SparkSession, root: str) -> DataFrame:
+    """Migration risk rules per database."""
+    from fleetlens.operators import migration
+    t = Tables(spark, root)
+    return migration.migration_risks(t.db_props, t.instances, t.db_files)
+
+
+def upgrade_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Upgrade findings per server and database."""
+    from fleetlens.operators import migration
+    t = Tables(spark, root)
+    return migration.upgrade_readiness(t.instances, t.db_props, t.db_files)
