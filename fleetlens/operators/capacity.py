@@ -226,3 +226,43 @@ def growth_events(db_files: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("duration_ms"),
         F.date_format("collection_time", "EEEE").alias("weekday"),
         F.hour("collection_time").alias("hour"))
+
+
+def volume_space(volumes: DataFrame) -> DataFrame:
+    """One row per server volume in GB: CRITICAL under 10% free, WARNING under 20%.
+
+    ``volumes`` holds one row per (file, volume), so volumes are made
+    distinct per server and snapshot first.
+    """
+    vols = volumes.select("server_name", "collection_time", "mount_point", "label", "total_bytes",
+                          "free_bytes").dropDuplicates(["server_name", "collection_time", "mount_point"])
+    gb = 1024.0 ** 3
+    free_pct = pct(F.col("free_bytes"), F.col("total_bytes"), 2, 5)
+    return vols.select("server_name", "collection_time", "mount_point", "label",
+                       (F.col("total_bytes") / gb).alias("total_gb"), (F.col("free_bytes") / gb).alias("free_gb"),
+                       free_pct.alias("free_pct"),
+                       first_match((free_pct < 10, "CRITICAL"), (free_pct < 20, "WARNING")).alias("status"))
+
+
+def log_fragment_counts(vlfs: DataFrame) -> DataFrame:
+    """Count and MB of virtual log files per database: CRITICAL over 1,000, HIGH over 200, ELEVATED over 50."""
+    agg = vlfs.groupBy("server_name", "collection_time", "database_id", "database_name").agg(
+        F.count("*").alias("vlf_count"), F.sum("size_mb").alias("log_mb"))
+    status = first_match((F.col("vlf_count") > 1000, "CRITICAL"), (F.col("vlf_count") > 200, "HIGH"),
+                         (F.col("vlf_count") > 50, "ELEVATED"))
+    return agg.withColumn("status", status)
+
+
+def temp_usage(db_files: DataFrame, temp_space: DataFrame, temp_database_id: int = 2) -> DataFrame:
+    """Per temp database file: free, used, user, internal and version-store MB, and % used."""
+    files = dedupe_files(db_files).filter(F.col("database_id") == temp_database_id).select(
+        "server_name", "collection_time", "file_id", "logical_name", "size_pages")
+    mb = 8.0 / 1024.0
+    out = files.join(temp_space, ["server_name", "collection_time", "file_id"], "left")
+    used = F.col("size_pages") - F.coalesce("free_pages", F.lit(0))
+    return out.select("server_name", "collection_time", "file_id", "logical_name",
+                      (F.col("size_pages") * mb).alias("size_mb"), (F.col("free_pages") * mb).alias("free_mb"),
+                      (used * mb).alias("used_mb"), (F.col("user_pages") * mb).alias("user_mb"),
+                      (F.col("internal_pages") * mb).alias("internal_mb"),
+                      (F.col("version_pages") * mb).alias("version_store_mb"),
+                      pct(used, F.col("size_pages"), 2, 5).alias("used_pct"))

@@ -1,0 +1,47 @@
+import datetime as dt
+
+from fleetlens.operators import availability, security
+
+CT = dt.datetime(2024, 3, 31)
+
+
+def test_login_audit_and_orphans(spark):
+    logins = spark.createDataFrame(
+        [("s", CT, 1, "sa", "0x01", "SQL_LOGIN", False, True, True, False),
+         ("s", CT, 2, "app", "0x02", "SQL_LOGIN", False, False, True, False),
+         ("s", CT, 3, "CORP\\ops", "0x03", "WINDOWS_LOGIN", False, True, True, False),
+         ("s", CT, 4, "##MS_Agent##", "0x04", "CERTIFICATE_MAPPED_LOGIN", False, True, True, False),
+         ("s", CT, 5, "old", "0x05", "SQL_LOGIN", True, True, False, False)],
+        "server_name string, collection_time timestamp, principal_id int, name string, sid string, type string, "
+        "disabled boolean, policy_checked boolean, expiration_checked boolean, locked boolean")
+    out = {r.name: (r.password_risk, r.migration_risk) for r in security.login_audit(logins).collect()}
+    assert out == {"sa": ("SA_ENABLED", "HIGH"), "app": ("PASSWORD_POLICY_OFF", "MEDIUM"),
+                   "CORP\\ops": (None, "LOW"), "old": ("EXPIRATION_OFF", "LOW")}
+    users = spark.createDataFrame(
+        [("s", CT, "db", 5, "app", "0x02", "SQL_USER", "INSTANCE"), ("s", CT, "db", 6, "old", "0x99", "SQL_USER", "INSTANCE"),
+         ("s", CT, "db", 7, "ghost", "0x98", "SQL_USER", "INSTANCE"), ("s", CT, "db", 1, "dbo", "0x77", "SQL_USER", "INSTANCE")],
+        "server_name string, collection_time timestamp, database_name string, principal_id int, name string, "
+        "sid string, type string, authentication string")
+    orphans = {r.user_name: r.fixable_by_name for r in security.orphaned_users(users, logins).collect()}
+    assert orphans == {"old": True, "ghost": False}
+
+
+def test_failover_readiness_statuses(spark):
+    rows = [("s", CT, "ag", "r1", "db", True, "PRIMARY", "ONLINE", "CONNECTED", "HEALTHY", "ONLINE", "SYNCHRONIZED",
+             "HEALTHY", "SYNCHRONOUS_COMMIT", 0, 0, 0, "NO", None),
+            ("s", CT, "ag", "r2", "db", False, "SECONDARY", "ONLINE", "CONNECTED", "HEALTHY", "ONLINE",
+             "SYNCHRONIZING", "HEALTHY", "ASYNCHRONOUS_COMMIT", 10, 500, 100, "READ_ONLY", "tcp://r2"),
+            ("s", CT, "ag", "r3", "db", False, "SECONDARY", "ONLINE", "CONNECTED", "HEALTHY", "RECOVERING",
+             "NOT SYNCHRONIZING", "HEALTHY", "ASYNCHRONOUS_COMMIT", 10, 500, 0, "NO", None),
+            ("s", CT, "ag", "r4", "db", False, "SECONDARY", "ONLINE", "CONNECTED", "HEALTHY", "ONLINE",
+             "SYNCHRONIZING", "HEALTHY", "ASYNCHRONOUS_COMMIT", 10, 2 * 1024 * 1024, 100, "ALL", None)]
+    df = spark.createDataFrame(rows, "server_name string, collection_time timestamp, group_name string, "
+                                     "replica_name string, database_name string, is_local boolean, role string, "
+                                     "operational_state string, connected_state string, replica_health string, "
+                                     "database_state string, sync_state string, database_health string, "
+                                     "commit_mode string, send_queue_kb long, redo_queue_kb long, redo_rate long, "
+                                     "read_access string, routing_url string")
+    out = {r.replica_name: (r.status, r.recovery_s) for r in availability.failover_readiness(df).collect()}
+    assert out == {"r1": ("PRIMARY", None), "r2": ("OK", 5), "r3": ("CRITICAL", None), "r4": ("WARN", 20971)}
+    routing = {r.replica_name: r.read_routing for r in availability.replica_overview(df).collect()}
+    assert routing == {"r1": "NONE", "r2": "FULL", "r3": "NONE", "r4": "PARTIAL"}
