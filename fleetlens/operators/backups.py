@@ -193,3 +193,21 @@ def top_with_others(df: DataFrame, label: str, metric: str, sums: list[str], n:
             .select(group, F.lit(other_label).alias(label), F.lit(None).cast("int").alias("rank"),
                     "folded", *sums))
     return kept.unionByName(rest)
+
+
+def last_restores(restores: DataFrame, backups: DataFrame, as_of=None) -> DataFrame:
+    """Latest restore per destination database, its age in days, and the backup's age when restored.
+
+    ``restores``: server_name, restore_id, backup_id, database_name (destination),
+    restored_at, type, user_name.
+    """
+    now = ts_lit(as_of)
+    latest = (restores.groupBy("server_name", "database_name")
+              .agg(F.max_by(F.struct("restored_at", "restore_id", "backup_id", "type", "user_name"),
+                            F.struct("restored_at", "restore_id")).alias("r")))
+    src = backups.select("backup_id", F.col("database_name").alias("source_database"), "finished_at")
+    out = latest.select("server_name", "database_name", "r.*").join(src, "backup_id", "left")
+    return out.select("server_name", "database_name", "restored_at", "restore_id", "backup_id", "type", "user_name",
+                      "source_database", boundaries_crossed(F.col("restored_at"), now, "day").alias("restore_age_d"),
+                      boundaries_crossed(F.col("finished_at"), F.col("restored_at"), "hour")
+                      .alias("backup_age_at_restore_h"))

@@ -89,18 +89,59 @@ def job_coverage(instances: DataFrame, jobs: DataFrame, job_runs: DataFrame,
                  expected: tuple[str, ...] = EXPECTED_MAINTENANCE_JOBS) -> DataFrame:
     """Per server, expected maintenance jobs that are not deployed, disabled or whose last run failed.
 
-    The expected list is a fixed, tiny literal, so crossing it with the
-    servers is a broadcast of that list, not a join of two large inputs.
+    Each server row is expanded with the literal list of expected names
+    (no join is needed for that), then joined to the job status by name.
     """
-    spark = instances.sparkSession
-    wanted = spark.createDataFrame([(n,) for n in expected], "job_name string")
     servers = instances.select("server_name").distinct()
     status = job_status(jobs, job_runs).select("server_name", F.col("name").alias("job_name"),
                                                "enabled", "last_outcome", "last_start")
-    grid = servers.crossJoin(F.broadcast(wanted))
+    grid = servers.select("server_name", F.explode(F.array(*[F.lit(n) for n in expected])).alias("job_name"))
     out = grid.join(status, ["server_name", "job_name"], "left")
     state = first_match((F.col("enabled").isNull(), "NOT_DEPLOYED"),
                         (~F.col("enabled"), "DISABLED"),
                         (F.col("last_outcome") == "FAILED", "FAILED"))
     return (out.withColumn("status", state).filter(F.col("status") != "OK")
             .select("server_name", "job_name", "status", "last_outcome", "last_start"))
+
+
+def alert_coverage(instances: DataFrame, alerts: DataFrame, alert_routes: DataFrame) -> DataFrame:
+    """Per server: severities 17-25 without an enabled alert (CRITICAL from 19, else WARN),
+    disabled alerts (INFO) and enabled alerts with no enabled recipient (WARN).
+
+    ``alerts``: server_name, alert_id, name, severity, enabled; ``alert_routes``:
+    server_name, alert_id, recipient, enabled.  Each server row is expanded
+    with the nine severities, then anti-joined with the enabled alerts.
+    """
+    servers = instances.select("server_name").distinct()
+    covered = alerts.filter(F.col("enabled")).select("server_name", "severity").distinct()
+    grid = servers.select("server_name", F.explode(F.sequence(F.lit(17), F.lit(25))).alias("severity"))
+    missing = (grid.join(covered, ["server_name", "severity"], "left_anti")
+               .select("server_name", F.lit("MISSING_SEVERITY").alias("issue"),
+                       F.concat(F.lit("severity "), F.col("severity").cast("string")).alias("subject"),
+                       F.when(F.col("severity") >= 19, "CRITICAL").otherwise("WARN").alias("severity")))
+    disabled = alerts.filter(~F.col("enabled")).select(
+        "server_name", F.lit("DISABLED_ALERT").alias("issue"), F.col("name").alias("subject"),
+        F.lit("INFO").alias("severity"))
+    routed = alert_routes.filter(F.col("enabled")).select("server_name", "alert_id").distinct()
+    unrouted = (alerts.filter(F.col("enabled")).join(routed, ["server_name", "alert_id"], "left_anti")
+                .select("server_name", F.lit("NO_RECIPIENT").alias("issue"), F.col("name").alias("subject"),
+                        F.lit("WARN").alias("severity")))
+    return missing.unionByName(disabled).unionByName(unrouted)
+
+
+def mail_backlog(mail_items: DataFrame, mail_log: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
+    """Mail that failed, is retrying, is unsent or was requested in the last ``hours``,
+    with minutes queued and its latest logged error.
+
+    ``mail_items``: server_name, item_id, status, requested_at, sent_at, subject;
+    ``mail_log``: server_name, log_id, item_id, event_type, description.
+    """
+    now = ts_lit(as_of)
+    items = mail_items.filter(F.col("status").isin("failed", "retrying", "unsent")
+                              | (F.col("requested_at") >= now - F.expr(f"INTERVAL {hours} HOURS")))
+    errors = (mail_log.filter(F.col("event_type") == "error").groupBy("server_name", "item_id")
+              .agg(F.max_by("description", "log_id").alias("last_error")))
+    queued = F.floor((F.unix_seconds(F.coalesce("sent_at", now)) - F.unix_seconds("requested_at")) / 60)
+    return (items.join(errors, ["server_name", "item_id"], "left")
+            .select("server_name", "item_id", "status", "requested_at", "sent_at", "subject",
+                    queued.cast("bigint").alias("minutes_queued"), "last_error"))

@@ -114,3 +114,120 @@ def upgrade_readiness(instances: DataFrame, db_props: DataFrame, db_files: DataF
                                               F.struct(F.lit("log GB").alias("item"), F.lit("INFO").alias("status"),
                                                        F.col("log_gb").alias("value")))))
     return compat.unionByName(setting_rows).unionByName(size_rows)
+
+
+# The twelve edition-bound features checked before a downgrade, and whether using one blocks it
+# (YES), degrades it (WARN) or not (NO).  Online index operations cannot be seen in the data and
+# always warn.
+EDITION_FEATURES = (
+    ("Transparent Data Encryption (TDE)", "YES"),
+    ("Database Snapshots", "WARN"),
+    ("Resource Governor", "WARN"),
+    ("AG Readable Secondaries", "YES"),
+    ("AG Multi-Database (> 1 DB per AG)", "YES"),
+    ("Row / Page Compression", "WARN"),
+    ("Clustered Columnstore Indexes", "WARN"),
+    ("In-Memory OLTP (Memory-Optimized Tables)", "WARN"),
+    ("Stretch Database", "WARN"),
+    ("External Scripts (ML Services / R / Python)", "NO"),
+    ("Online Index Operations / Parallel Rebuild", "WARN"),
+    ("Change Data Capture (CDC)", "WARN"),
+)
+ALWAYS_WARN_FEATURES = ("Online Index Operations / Parallel Rebuild",)
+
+
+def edition_blockers(instances: DataFrame, feature_objects: DataFrame) -> DataFrame:
+    """Per server and each of twelve edition-bound features: in use, by which objects, and whether
+    a downgrade is blocked (YES), degraded (WARN) or unaffected (NO).
+
+    ``feature_objects``: server_name, feature, object_name.  Objects are
+    counted and listed per feature before the join; the list is sorted.
+    """
+    servers = instances.select("server_name", "edition").dropDuplicates(["server_name"])
+    features = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(e).alias("downgrade_effect"))
+                         for f, e in EDITION_FEATURES])
+    grid = servers.select("server_name", "edition", F.inline(features))
+    used = feature_objects.groupBy("server_name", "feature").agg(
+        F.count("*").alias("objects"),
+        F.array_join(F.array_sort(F.collect_set("object_name")), ", ").alias("object_list"))
+    out = grid.join(used, ["server_name", "feature"], "left").withColumn("objects", F.coalesce("objects", F.lit(0)))
+    return out.select("server_name", "edition", "feature", (F.col("objects") > 0).alias("in_use"), "objects",
+                      "object_list",
+                      F.when(F.col("feature").isin(*ALWAYS_WARN_FEATURES), "WARN")
+                      .when(F.col("objects") > 0, F.col("downgrade_effect")).otherwise("NO")
+                      .alias("blocks_downgrade"))
+
+
+EDITION_RANK = {"Express": 1, "Web": 2, "Standard": 3, "Developer": 4, "Enterprise": 4}
+
+
+def _edition_rank(col: str):
+    expr = None
+    for name, rank in EDITION_RANK.items():
+        cond = F.col(col).startswith(name)
+        expr = F.when(cond, rank) if expr is None else expr.when(cond, rank)
+    return expr.otherwise(0)
+
+
+def pair_preflight(pairs: DataFrame, instances: DataFrame, files: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Pre-flight checks per (source_server, target_server) pair, graded FAIL or WARN.
+
+    FAIL if the target's version is older.  WARN on a lower edition, another
+    collation, an unset memory cap on the target, fewer temp data files than
+    the source, or a smallest free target volume below the source's data size.
+    """
+    inst = instances.dropDuplicates(["server_name"]).select(
+        "server_name", F.transform(F.split("version", r"\."), lambda x: x.cast("int")).alias("ver"),
+        "edition", "collation", "max_server_memory_mb")
+    from fleetlens.functions.common import latest_day_rows
+    latest = latest_day_rows(files)
+    data = latest.filter(F.col("file_type") == "ROWS").groupBy("server_name").agg(
+        (F.sum("size_pages") * 8.0 / 1024.0 / 1024.0).alias("data_gb"),
+        F.count_if(F.col("database_id") == 2).alias("temp_files"))
+    free = (volumes.dropDuplicates(["server_name", "mount_point"]).groupBy("server_name")
+            .agg((F.min("free_bytes") / 1024.0 ** 3).alias("min_free_gb")))
+
+    def side(prefix: str):
+        d = inst.join(data, "server_name", "left").join(free, "server_name", "left")
+        return d.select(*[F.col(c).alias(f"{prefix}_{c}") for c in d.columns])
+
+    j = (pairs.join(side("src"), F.col("source_server") == F.col("src_server_name"))
+         .join(side("tgt"), F.col("target_server") == F.col("tgt_server_name")))
+    checks = F.array(
+        F.struct(F.lit("VERSION").alias("check"),
+                 F.when(F.col("tgt_ver") < F.col("src_ver"), "FAIL").otherwise("PASS").alias("status")),
+        F.struct(F.lit("EDITION").alias("check"),
+                 F.when(_edition_rank("tgt_edition") < _edition_rank("src_edition"), "WARN").otherwise("PASS")
+                 .alias("status")),
+        F.struct(F.lit("COLLATION").alias("check"),
+                 F.when(~F.col("tgt_collation").eqNullSafe(F.col("src_collation")), "WARN").otherwise("PASS")
+                 .alias("status")),
+        F.struct(F.lit("MEMORY_CAP").alias("check"),
+                 F.when(F.col("tgt_max_server_memory_mb") >= 2147483647, "WARN").otherwise("PASS").alias("status")),
+        F.struct(F.lit("TEMP_FILES").alias("check"),
+                 F.when(F.col("tgt_temp_files") < F.col("src_temp_files"), "WARN").otherwise("PASS")
+                 .alias("status")),
+        F.struct(F.lit("FREE_SPACE").alias("check"),
+                 F.when(F.col("tgt_min_free_gb") < F.col("src_data_gb"), "WARN").otherwise("PASS").alias("status")))
+    return j.select("source_server", "target_server", F.inline(checks))
+
+
+def reconcile_migration(pairs: DataFrame, instances: DataFrame, db_props: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Facts per server (database, job and online-database counts, version, edition, collation,
+    memory cap, parallelism, cost threshold) set side by side for each source and target pair."""
+    inst = instances.dropDuplicates(["server_name"])
+    dbs = latest_databases(db_props, user_only=False).groupBy("server_name").agg(
+        F.count_if(F.col("database_id") > 4).alias("user_databases"),
+        F.count_if((F.col("database_id") > 4) & (F.col("state") == "ONLINE")).alias("online_databases"))
+    job_counts = jobs.dropDuplicates(["job_id"]).groupBy("server_name").agg(
+        F.count("*").alias("jobs"), F.count_if("enabled").alias("enabled_jobs"))
+    facts = inst.join(dbs, "server_name", "left").join(job_counts, "server_name", "left")
+    names = ["user_databases", "online_databases", "jobs", "enabled_jobs", "version", "edition", "collation",
+             "max_server_memory_mb", "max_dop", "cost_threshold", "cpu_count"]
+    long = facts.select("server_name", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("fact"), F.col(n).cast("string").alias("value")) for n in names])))
+    src = long.select(F.col("server_name").alias("source_server"), "fact", F.col("value").alias("source_value"))
+    tgt = long.select(F.col("server_name").alias("target_server"), "fact", F.col("value").alias("target_value"))
+    out = pairs.join(src, "source_server").join(tgt, ["target_server", "fact"], "full_outer")
+    return out.select("source_server", "target_server", "fact", "source_value", "target_value",
+                      F.col("source_value").eqNullSafe(F.col("target_value")).alias("matches"))

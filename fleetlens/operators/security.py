@@ -104,3 +104,65 @@ def role_membership(role_members: DataFrame, logins: DataFrame, db_users: DataFr
                .select("server_name", "database_name", "role_name", "member_name"))
     out = server_rows.unionByName(db_rows).filter(~is_built_in(F.col("member_name")))
     return out if role is None else out.filter(F.col("role_name") == role)
+
+
+def explicit_permissions(permissions: DataFrame, logins: DataFrame, db_users: DataFrame) -> DataFrame:
+    """Explicit grants and denies for principals that are not roles or built-ins.
+
+    ``permissions``: server_name, database_name (empty at server scope),
+    grantee_id, class (DATABASE, SCHEMA, OBJECT_OR_COLUMN, SERVER), object_name,
+    column_name, permission, state (GRANT, DENY, GRANT_WITH_GRANT_OPTION), grantor_id.
+    At server scope plain grants are left out (only denies and grants with
+    grant option are listed).
+    """
+    server_scope = F.coalesce("database_name", F.lit("")) == ""
+    users = db_users.select("server_name", "database_name", F.col("principal_id").alias("grantee_id"),
+                            F.col("name").alias("grantee"), F.col("type").alias("grantee_type"))
+    logs = logins.select("server_name", F.col("principal_id").alias("grantee_id"), F.col("name").alias("grantee"),
+                         F.col("type").alias("grantee_type"))
+    db_rows = permissions.filter(~server_scope).join(users, ["server_name", "database_name", "grantee_id"])
+    srv_rows = (permissions.filter(server_scope & (F.col("state") != "GRANT"))
+                .join(logs, ["server_name", "grantee_id"]))
+    out = db_rows.unionByName(srv_rows.select(*db_rows.columns))
+    return out.filter(~F.col("grantee_type").isin("DATABASE_ROLE", "SERVER_ROLE", "APPLICATION_ROLE")
+                      & ~is_built_in(F.col("grantee")))
+
+
+# Audit action groups a server audit must cover, with the severity of a gap.
+REQUIRED_AUDIT_GROUPS = (
+    ("FAILED_LOGIN_GROUP", "CRITICAL"),
+    ("SERVER_ROLE_MEMBER_CHANGE_GROUP", "CRITICAL"),
+    ("SUCCESSFUL_LOGIN_GROUP", "HIGH"),
+    ("AUDIT_CHANGE_GROUP", "HIGH"),
+    ("DATABASE_PERMISSION_CHANGE_GROUP", "MEDIUM"),
+    ("SERVER_PERMISSION_CHANGE_GROUP", "MEDIUM"),
+)
+
+
+def audit_gaps(instances: DataFrame, audits: DataFrame) -> DataFrame:
+    """Per server: required action groups no enabled server specification covers, stopped audits,
+    disabled specifications and servers without any audit.
+
+    ``audits``: server_name, audit_name, specification, database_name (null for
+    server specifications), action_group, audit_enabled, spec_enabled, on_failure.
+    """
+    servers = instances.select("server_name").distinct()
+    required = F.array(*[F.struct(F.lit(g).alias("action_group"), F.lit(s).alias("severity"))
+                         for g, s in REQUIRED_AUDIT_GROUPS])
+    grid = servers.select("server_name", F.inline(required))
+    covered = (audits.filter(F.col("database_name").isNull() & F.col("audit_enabled") & F.col("spec_enabled"))
+               .select("server_name", "action_group").distinct())
+    gaps = (grid.join(covered, ["server_name", "action_group"], "left_anti")
+            .select("server_name", F.lit("UNCOVERED_GROUP").alias("issue"), F.col("action_group").alias("subject"),
+                    "severity"))
+    stopped = (audits.filter(~F.col("audit_enabled")).select("server_name", "audit_name").distinct()
+               .select("server_name", F.lit("AUDIT_STOPPED").alias("issue"), F.col("audit_name").alias("subject"),
+                       F.lit("HIGH").alias("severity")))
+    disabled = (audits.filter(F.col("audit_enabled") & ~F.col("spec_enabled"))
+                .select("server_name", "specification").distinct()
+                .select("server_name", F.lit("SPECIFICATION_DISABLED").alias("issue"),
+                        F.col("specification").alias("subject"), F.lit("MEDIUM").alias("severity")))
+    none = (servers.join(audits.select("server_name").distinct(), "server_name", "left_anti")
+            .select("server_name", F.lit("NO_AUDIT").alias("issue"), F.lit(None).cast("string").alias("subject"),
+                    F.lit("CRITICAL").alias("severity")))
+    return gaps.unionByName(stopped).unionByName(disabled).unionByName(none)

@@ -201,3 +201,57 @@ def login_activity(sessions: DataFrame) -> DataFrame:
             .select("server_name", "login_name", "sessions", "first_login", "last_login",
                     F.col("last.host_name").alias("last_host"),
                     F.col("last.program_name").alias("last_program")))
+
+
+# Transaction type and state codes.
+TRANSACTION_TYPES = {1: "READ_WRITE", 2: "READ_ONLY", 3: "SYSTEM", 4: "DISTRIBUTED"}
+TRANSACTION_STATES = {0: "NOT_INITIALIZED", 1: "INITIALIZED", 2: "ACTIVE", 3: "ENDED", 4: "COMMIT_STARTED",
+                      5: "PREPARED", 6: "COMMITTED", 7: "ROLLING_BACK", 8: "ROLLED_BACK"}
+
+
+def _decode(col: str, mapping: dict[int, str]):
+    expr = None
+    for code, name in mapping.items():
+        expr = F.when(F.col(col) == code, name) if expr is None else expr.when(F.col(col) == code, name)
+    return expr.otherwise("UNKNOWN")
+
+
+def open_transactions(transactions: DataFrame, sessions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per snapshot, open user transactions with age in seconds, decoded type and state, and log MB, oldest first.
+
+    ``transactions``: server_name, collection_time, session_id, transaction_id,
+    database_name, begin_time, type, state, log_bytes.  Rank 1 is the oldest.
+    """
+    users = dedupe_sessions(sessions).filter(F.col("is_user")).select(*SESSION_KEY, "login_name", "host_name",
+                                                                      "program_name")
+    reqs = dedupe_requests(requests).select(*SESSION_KEY, F.col("status").alias("request_status"))
+    out = (transactions.join(users, SESSION_KEY).join(reqs, SESSION_KEY, "left")
+           .withColumn("age_s", F.unix_seconds("collection_time") - F.unix_seconds("begin_time")))
+    w = Window.partitionBy(*SNAP).orderBy(F.col("begin_time"), F.col("transaction_id"))
+    return out.select(*SESSION_KEY, "transaction_id", "database_name", "login_name", "host_name", "program_name",
+                      F.coalesce("request_status", F.lit("idle")).alias("request_status"), "begin_time", "age_s",
+                      _decode("type", TRANSACTION_TYPES).alias("type"), _decode("state", TRANSACTION_STATES)
+                      .alias("state"), (F.col("log_bytes") / 1048576.0).alias("log_mb"),
+                      F.row_number().over(w).cast("int").alias("rank"))
+
+
+def temp_consumers(session_space: DataFrame, sessions: DataFrame, requests: DataFrame, top: int | None = None,
+                   min_session_id: int = 50) -> DataFrame:
+    """Sessions over id 50 that allocated temp pages, ranked by gross MB per snapshot.
+
+    ``session_space``: server_name, collection_time, session_id, user_alloc,
+    user_dealloc, internal_alloc, internal_dealloc (pages).  With ``top`` (the
+    collector uses 10) only that many per snapshot are kept; ``net_mb`` is
+    the space net of deallocations.
+    """
+    mb = 8.0 / 1024.0
+    gross = F.col("user_alloc") + F.col("internal_alloc")
+    net = gross - F.col("user_dealloc") - F.col("internal_dealloc")
+    space = session_space.filter((F.col("session_id") > min_session_id) & (gross > 0))
+    out = (space.join(dedupe_sessions(sessions).select(*SESSION_KEY, "login_name", "host_name", "program_name"),
+                      SESSION_KEY, "left")
+           .join(dedupe_requests(requests).select(*SESSION_KEY, "command", "database_name"), SESSION_KEY, "left")
+           .withColumn("gross_mb", gross * mb).withColumn("net_mb", net * mb))
+    w = Window.partitionBy(*SNAP).orderBy(F.col("gross_mb").desc(), F.col("session_id"))
+    ranked = out.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked if top is None else ranked.filter(F.col("rank") <= top)

@@ -183,3 +183,68 @@ def query_variance(qs_runtime: DataFrame, qs_plans: DataFrame, n: int = 30, min_
                                            F.col("query_id")], n)
     return ranked.select("server_name", "database_name", "query_id", "executions", "min_duration_us",
                          "max_duration_us", "ratio", "variance_us", F.col("rank").cast("int"))
+
+
+# Plan-cache reports over ``query_stats`` (server_name, collection_time, plan_handle, start_offset,
+# end_offset, sql_handle, executions, cpu_us, elapsed_us, min_elapsed_us, max_elapsed_us,
+# logical_reads, physical_reads, logical_writes, spills, grant_kb, used_grant_kb, ideal_grant_kb),
+# ``sql_texts`` (server_name, sql_handle, database_name, object_name, text), ``plans``
+# (server_name, plan_handle, plan_xml), ``procedure_stats`` and ``cached_plans``.
+
+def procedure_profile(procedure_stats: DataFrame, n: int = 50) -> DataFrame:
+    """User procedures with per-execution elapsed time, CPU and I/O, ranked by total elapsed time."""
+    per = procedure_stats.filter(F.col("executions") > 0).select(
+        "*", F.expr("elapsed_us div executions").alias("avg_elapsed_us"),
+        F.expr("cpu_us div executions").alias("avg_cpu_us"),
+        F.expr("logical_reads div executions").alias("avg_logical_reads"),
+        F.expr("logical_writes div executions").alias("avg_logical_writes"))
+    return top_n(per, ["server_name", "collection_time"], [F.col("elapsed_us").desc(), F.col("name")], n)
+
+
+def grant_spills(query_stats: DataFrame, sql_texts: DataFrame, n: int = 30) -> DataFrame:
+    """Spilling statements with grant efficiency and deficit.
+
+    CRITICAL above 1,000 spills per execution; otherwise WARN, graded HIGH
+    when the ideal grant is over twice the granted memory, MEDIUM over 1.2
+    times, else LOW.
+    """
+    spilled = query_stats.filter((F.col("spills") > 0) & (F.col("executions") > 0))
+    per_exec = F.col("spills") / F.col("executions")
+    ratio = F.try_divide(F.col("ideal_grant_kb").cast("double"), F.col("grant_kb").cast("double"))
+    out = spilled.select(
+        "*", per_exec.alias("spills_per_exec"),
+        F.try_divide(F.col("used_grant_kb") * 100.0, F.col("grant_kb")).alias("grant_efficiency_pct"),
+        (F.col("ideal_grant_kb") - F.col("grant_kb")).alias("grant_deficit_kb"),
+        F.when(per_exec > 1000, "CRITICAL").otherwise("WARN").alias("severity"),
+        F.when(ratio > 2, "HIGH").when(ratio > 1.2, "MEDIUM").otherwise("LOW").alias("grade"))
+    out = out.join(sql_texts.select("server_name", "sql_handle", "database_name", "text"),
+                   ["server_name", "sql_handle"], "left")
+    return top_n(out, ["server_name", "collection_time"], [F.col("spills").desc(), F.col("plan_handle")], n)
+
+
+def implicit_conversions(query_stats: DataFrame, sql_texts: DataFrame, plans: DataFrame, n: int = 50) -> DataFrame:
+    """User statements whose cached plan holds a plan-affecting type conversion, ranked by logical reads.
+
+    Plans are filtered on the marker before they are joined, so only
+    matching plan documents travel through the shuffle.
+    """
+    flagged = plans.filter(F.col("plan_xml").contains("PlanAffectingConvert")).select("server_name", "plan_handle")
+    out = (query_stats.join(flagged, ["server_name", "plan_handle"], "left_semi")
+           .join(sql_texts.select("server_name", "sql_handle", "database_name", "object_name", "text"),
+                 ["server_name", "sql_handle"], "left")
+           .filter(F.coalesce("database_name", F.lit("")) != "master"))
+    return top_n(out, ["server_name", "collection_time"], [F.col("logical_reads").desc(), F.col("plan_handle")], n)
+
+
+def plan_cache_health(cached_plans: DataFrame, adhoc_warn_pct: float = 60.0) -> DataFrame:
+    """Per server snapshot and plan type: count, uses, MB and single-use share (1 dp).
+
+    WARN when ad hoc plans are over 60% single-use.
+    """
+    from fleetlens.functions.common import pct
+    agg = cached_plans.groupBy("server_name", "collection_time", "plan_type").agg(
+        F.count("*").alias("plans"), F.sum("uses").alias("uses"), (F.sum("bytes") / 1048576.0).alias("mb"),
+        F.count_if(F.col("uses") == 1).alias("single_use"))
+    share = pct(F.col("single_use"), F.col("plans"), 1, 5)
+    return agg.withColumn("single_use_pct", share).withColumn(
+        "status", F.when((F.lower("plan_type") == "adhoc") & (share > adhoc_warn_pct), "WARN").otherwise("OK"))

@@ -1,0 +1,76 @@
+import datetime as dt
+
+from fleetlens.operators import features, jobs, migration, replication, security
+
+CT = dt.datetime(2024, 3, 31)
+
+
+def test_cross_database_edges_split_from_the_right(spark):
+    deps = spark.createDataFrame(
+        [("s", "sales", "dbo.v1", "[hq].[ledger].[dbo].[accounts]", "REFERENCE"),
+         ("s", "sales", "dbo.v2", "ledger.dbo.accounts", "REFERENCE"),
+         ("s", "sales", "dbo.v3", "sales.dbo.orders", "REFERENCE"),
+         ("s", "sales", "dbo.syn", "sales.dbo.orders", "SYNONYM"),
+         ("s", "sales", "dbo.v4", "dbo.local", "REFERENCE")],
+        "server_name string, database_name string, source_object string, target_name string, kind string")
+    out = {r.source_object: r for r in features.cross_database_edges(deps).collect()}
+    assert set(out) == {"dbo.v1", "dbo.v2", "dbo.syn"}
+    assert (out["dbo.v1"].target_server, out["dbo.v1"].target_database, out["dbo.v1"].target_object) == \
+        ("hq", "ledger", "accounts")
+    assert out["dbo.v2"].target_server is None and out["dbo.v2"].target_database == "ledger"
+
+
+def test_alert_coverage_grades_missing_severities(spark):
+    inst = spark.createDataFrame([("s",)], "server_name string")
+    alerts = spark.createDataFrame([("s", 1, "sev19", 19, True), ("s", 2, "sev20", 20, False)],
+                                   "server_name string, alert_id int, name string, severity int, enabled boolean")
+    routes = spark.createDataFrame([("s", 2, "dba", True)], "server_name string, alert_id int, recipient string, "
+                                                            "enabled boolean")
+    out = {(r.issue, r.subject): r.severity for r in jobs.alert_coverage(inst, alerts, routes).collect()}
+    assert out[("MISSING_SEVERITY", "severity 17")] == "WARN"
+    assert out[("MISSING_SEVERITY", "severity 20")] == "CRITICAL"
+    assert ("MISSING_SEVERITY", "severity 19") not in out
+    assert out[("DISABLED_ALERT", "sev20")] == "INFO" and out[("NO_RECIPIENT", "sev19")] == "WARN"
+    assert sum(1 for k in out if k[0] == "MISSING_SEVERITY") == 8
+
+
+def test_replication_backlog_counts_pending_commands(spark):
+    subs = spark.createDataFrame([("s", "pub", "sub1", "db1", 0, 0, 2), ("s", "pub", "sub2", "db2", 0, 0, 2)],
+                                 "server_name string, publication string, subscriber string, subscriber_db string, "
+                                 "publication_type int, subscription_type int, status int")
+    pending = spark.createDataFrame([("s", "pub", "db1", i) for i in range(3)],
+                                    "server_name string, publication string, subscriber_db string, command_id long")
+    out = {r.subscriber: r.pending_commands for r in replication.replication_backlog(subs, pending).collect()}
+    assert out == {"sub1": 3, "sub2": 0}
+
+
+def test_audit_gaps_and_edition_blockers(spark):
+    inst = spark.createDataFrame([("s", "Enterprise Edition"), ("t", "Standard Edition")],
+                                 "server_name string, edition string")
+    audits = spark.createDataFrame(
+        [("s", "a1", "spec", None, "FAILED_LOGIN_GROUP", True, True, "CONTINUE"),
+         ("s", "a2", "spec2", None, "AUDIT_CHANGE_GROUP", False, True, "CONTINUE")],
+        "server_name string, audit_name string, specification string, database_name string, action_group string, "
+        "audit_enabled boolean, spec_enabled boolean, on_failure string")
+    gaps = {(r.server_name, r.issue, r.subject) for r in security.audit_gaps(inst, audits).collect()}
+    assert ("s", "UNCOVERED_GROUP", "FAILED_LOGIN_GROUP") not in gaps
+    assert ("s", "UNCOVERED_GROUP", "AUDIT_CHANGE_GROUP") in gaps and ("s", "AUDIT_STOPPED", "a2") in gaps
+    assert ("t", "NO_AUDIT", None) in gaps
+    objs = spark.createDataFrame([("s", "Transparent Data Encryption (TDE)", "db1"),
+                                  ("s", "Stretch Database", "t1")], "server_name string, feature string, "
+                                                                      "object_name string")
+    out = {(r.server_name, r.feature): r.blocks_downgrade for r in migration.edition_blockers(inst, objs).collect()}
+    assert len(out) == 24
+    assert out[("s", "Transparent Data Encryption (TDE)")] == "YES" and out[("t", "Transparent Data Encryption (TDE)")] == "NO"
+    assert out[("s", "Stretch Database")] == "WARN" and out[("t", "Online Index Operations / Parallel Rebuild")] == "WARN"
+
+
+def test_broker_health_grades(spark):
+    dbs = spark.createDataFrame([("s", "a", True), ("s", "b", False), ("s", "c", True)],
+                                "server_name string, database_name string, broker_enabled boolean")
+    objs = spark.createDataFrame([("s", "a", "MESSAGE", i, "queued", None, None) for i in range(3)]
+                                 + [("s", "c", "MESSAGE", 9, "queued", "timeout", None)],
+                                 "server_name string, database_name string, kind string, object_id long, state string, "
+                                 "error string, expires_at timestamp")
+    out = {r.database_name: r.status for r in features.broker_health(dbs, objs).collect()}
+    assert out == {"a": "OK", "b": "INFO", "c": "WARN"}
