@@ -40,9 +40,14 @@ def apply_retention(spark: SparkSession, root: str, as_of=None, table: str | Non
 QS_CAPTURE_KEY = ["server_name", "database_name", "interval_start", "plan_id"]
 
 
-def capture_top_plans_to(spark: SparkSession, root: str, table: str, as_of=None) -> DataFrame:
-    """Append the latest interval's top plans to a stored table; an interval is never appended twice."""
+def capture_top_plans(spark: SparkSession, root: str, table: str | None = None, as_of=None) -> DataFrame:
+    """Append the latest interval's top plans to a stored table and return the table.
+
+    One row per (server, database, interval, plan): an interval already
+    stored is not appended again when the job runs twice.
+    """
     t = Tables(spark, root)
+    table = table or new_run_dir(spark, "top_plans")
     top = workload.capture_top_plans(t.qs_runtime, t.qs_plans, as_of)
     if store.path_exists(spark, table) and store.list_children(spark, table):
         stored = spark.read.schema(top.schema).parquet(table).select(*QS_CAPTURE_KEY)
