@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The DuckDB statement of one report."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
