@@ -33,9 +33,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one stream batch's rows as its own part; a replay overwrites the same part."""
-    df.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{base}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None) -> DataFrame:
