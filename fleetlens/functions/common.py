@@ -132,3 +132,21 @@ def latest_day_rows(df: DataFrame, keys: Sequence[str] = ("server_name",),
     tagged = df.withColumn("_snapshot_day", day)
     latest = tagged.groupBy(*keys).agg(F.max("_snapshot_day").alias("_snapshot_day"))
     return tagged.join(latest, [*keys, "_snapshot_day"], "left_semi").drop("_snapshot_day")
+
+
+def statement_text(text: Column, start_offset: Column, end_offset: Column) -> Column:
+    """The statement a request is running, cut from its batch text.
+
+    Offsets count bytes of the UTF-16 text (two per code unit); an end of -1
+    means the end of the batch.  The text is encoded, sliced and decoded, so
+    characters outside the basic plane are cut where the server cuts them.
+    """
+    raw = F.encode(text, "UTF-16LE")
+    start = F.coalesce(start_offset, F.lit(0))
+    length = F.when(F.coalesce(end_offset, F.lit(-1)) == -1, F.length(raw) - start) \
+        .otherwise(end_offset - start + 2)
+    return F.decode(_byte_slice(raw, start, length), "UTF-16LE")
+
+
+def _byte_slice(raw: Column, start: Column, length: Column) -> Column:
+    return F.call_function("substr", raw, start + 1, length)

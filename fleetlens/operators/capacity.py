@@ -266,3 +266,33 @@ def temp_usage(db_files: DataFrame, temp_space: DataFrame, temp_database_id: int
                       (F.col("internal_pages") * mb).alias("internal_mb"),
                       (F.col("version_pages") * mb).alias("version_store_mb"),
                       pct(used, F.col("size_pages"), 2, 5).alias("used_pct"))
+
+
+def free_space_trend(series: DataFrame, as_of=None, days: int = 30, min_points: int = 3,
+                     critical_days: int = 14, warn_days: int = 30) -> DataFrame:
+    """Least-squares trend of each database's size or each drive's free space, with days to full.
+
+    ``series``: server_name, collection_time, kind (DATABASE or DRIVE), name,
+    size_mb, free_mb.  The slope is per day over fractional day offsets from
+    the first point (0 when all points share one time).  For a drive whose
+    free space shrinks, days to full = latest free / -slope, rounded half to
+    even; CRITICAL up to 14 days, WARN up to 30.
+    """
+    now = ts_lit(as_of)
+    recent = series.filter((F.col("collection_time") >= now - F.expr(f"INTERVAL {days} DAYS"))
+                           & (F.col("collection_time") <= now))
+    y = F.when(F.col("kind") == "DRIVE", F.col("free_mb")).otherwise(F.col("size_mb"))
+    first = recent.groupBy("server_name", "kind", "name").agg(F.min("collection_time").alias("t0"))
+    xy = (recent.join(first, ["server_name", "kind", "name"])
+          .withColumn("x", (F.unix_micros("collection_time") - F.unix_micros("t0")) / F.lit(86_400_000_000))
+          .withColumn("y", y))
+    agg = (xy.groupBy("server_name", "kind", "name")
+           .agg(F.count("*").alias("points"), F.max_by("y", "collection_time").alias("latest"),
+                F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope_per_day"))
+           .filter(F.col("points") >= min_points))
+    shrinking = (F.col("kind") == "DRIVE") & (F.col("slope_per_day") < 0)
+    to_full = F.when(shrinking, F.bround(F.col("latest") / -F.col("slope_per_day"), 0).cast("bigint"))
+    out = agg.withColumn("days_to_full", to_full)
+    status = first_match((F.col("days_to_full") <= critical_days, "CRITICAL"),
+                         (F.col("days_to_full") <= warn_days, "WARN"))
+    return out.withColumn("status", status)

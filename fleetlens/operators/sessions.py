@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.common import statement_text
 from fleetlens.session import storage_dir
 
 SNAP = ["server_name", "collection_time"]
@@ -30,8 +31,12 @@ def blocker_ids(requests: DataFrame) -> DataFrame:
             .select(*SNAP, F.col("blocking_session_id").alias("session_id")).distinct())
 
 
-def active_requests(requests: DataFrame, sessions: DataFrame) -> DataFrame:
-    """User requests with their session, ranked blockers first, then blocked, then by elapsed time."""
+def active_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame | None = None) -> DataFrame:
+    """User requests with their session, ranked blockers first, then blocked, then by elapsed time.
+
+    With ``sql_texts`` (server_name, sql_handle, text) each request also gets
+    the statement it is running, cut from its batch at its UTF-16 offsets.
+    """
     reqs = dedupe_requests(requests)
     users = dedupe_sessions(sessions).filter(F.col("is_user")).select(*SESSION_KEY, "login_name", "host_name")
     blockers = blocker_ids(reqs).withColumn("is_blocker", F.lit(True))
@@ -41,9 +46,14 @@ def active_requests(requests: DataFrame, sessions: DataFrame) -> DataFrame:
            .withColumn("is_blocked", F.col("blocking_session_id") != 0))
     group = F.when(F.col("is_blocker"), 0).when(F.col("is_blocked"), 1).otherwise(2)
     w = Window.partitionBy(*SNAP).orderBy(group, F.col("elapsed_ms").desc(), F.col("session_id"))
+    extra = []
+    if sql_texts is not None:
+        texts = sql_texts.dropDuplicates(["server_name", "sql_handle"]).select("server_name", "sql_handle", "text")
+        out = out.join(texts, ["server_name", "sql_handle"], "left")
+        extra = [statement_text(F.col("text"), F.col("start_offset"), F.col("end_offset")).alias("statement")]
     return out.select(*SESSION_KEY, "login_name", "host_name", "database_name", "status", "command",
                       "wait_type", "wait_ms", "elapsed_ms", "blocking_session_id", "is_blocker",
-                      "is_blocked", F.row_number().over(w).cast("int").alias("rank"))
+                      "is_blocked", F.row_number().over(w).cast("int").alias("rank"), *extra)
 
 
 def active_sessions(sessions: DataFrame, requests: DataFrame) -> DataFrame:
