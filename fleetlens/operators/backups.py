@@ -18,8 +18,9 @@ DB_KEY = ["server_name", "database_name"]
 
 def latest_databases(db_props: DataFrame, user_only: bool = True) -> DataFrame:
     """Databases of each server's latest daily property snapshot (user databases have id > 4)."""
-    props = db_props.dropDuplicates(["server_name", "collection_time", "database_id"])
-    dbs = latest_day_rows(props)
+    # The latest day is found on the raw rows (copies do not change it); only that
+    # day's rows are deduplicated, so the history is never shuffled for copies.
+    dbs = latest_day_rows(db_props).dropDuplicates(["server_name", "collection_time", "database_id"])
     return dbs.filter(F.col("database_id") > 4) if user_only else dbs
 
 

@@ -60,7 +60,7 @@ def database_space(db_files: DataFrame) -> DataFrame:
 
 def file_headroom(db_files: DataFrame, near_mb: int = 1024) -> DataFrame:
     """Per file of each server's latest snapshot: drive, size, limit, growth and headroom status."""
-    files = latest_day_rows(dedupe_files(db_files))
+    files = dedupe_files(latest_day_rows(db_files))
     drive = F.when(F.col("path").contains(":"),
                    F.upper(F.concat(F.substring_index(F.col("path"), ":", 1), F.lit(":"))))
     growth_text = F.when(F.col("is_percent_growth"), F.concat(F.col("growth").cast("string"), F.lit("%"))) \
@@ -78,7 +78,7 @@ def file_headroom(db_files: DataFrame, near_mb: int = 1024) -> DataFrame:
 
 def filegroup_space(db_files: DataFrame, temp_database_id: int = 2) -> DataFrame:
     """Per filegroup of each server's latest snapshot (temp database excluded): files and space."""
-    files = (latest_day_rows(dedupe_files(db_files))
+    files = (dedupe_files(latest_day_rows(db_files))
              .filter(F.col("filegroup").isNotNull() & (F.col("database_id") != temp_database_id)))
     used = F.coalesce(F.col("used_pages"), F.col("size_pages"))
     agg = (files.groupBy("server_name", "database_id", "filegroup")
@@ -96,7 +96,7 @@ def growth_risk(db_files: DataFrame, near_pct: float = 85.0) -> DataFrame:
     An unlimited file adds to the size but not to the limit, so such a
     database can look AT_LIMIT; ``has_unlimited_file`` marks that case.
     """
-    files = latest_day_rows(dedupe_files(db_files))
+    files = dedupe_files(latest_day_rows(db_files))
     agg = (files.groupBy("server_name", "database_id")
            .agg(F.max("database_name").alias("database_name"),
                 F.sum("size_pages").alias("size"),
@@ -131,7 +131,7 @@ def capacity_trend(db_files: DataFrame, as_of=None, days: int = 30, min_points:
 def temp_balance(db_files: DataFrame, instances: DataFrame, temp_database_id: int = 2,
                  max_target: int = 8) -> DataFrame:
     """Temp data-file count against min(CPUs, 8), and uneven sizes or growth settings."""
-    temp = (latest_day_rows(dedupe_files(db_files))
+    temp = (dedupe_files(latest_day_rows(db_files))
             .filter((F.col("database_id") == temp_database_id) & (F.col("file_type") == "ROWS")))
     agg = (temp.groupBy("server_name")
            .agg(F.count("*").alias("files"),

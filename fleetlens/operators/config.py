@@ -100,7 +100,7 @@ def baseline_drift(db_props: DataFrame, baseline_date: str = "2024-03-01") -> Da
     ``baseline_date``.  Removed databases are not reported.
     """
     props = db_props.dropDuplicates(["server_name", "collection_time", "database_id"])
-    current = latest_day_rows(props)
+    current = latest_day_rows(db_props).dropDuplicates(["server_name", "collection_time", "database_id"])
     day = F.to_date("collection_time")
     after = props.filter(day >= F.lit(baseline_date).cast("date")).withColumn("_d", day)
     first = after.groupBy("server_name").agg(F.min("_d").alias("_d"))
@@ -185,7 +185,7 @@ def config_checks(instances: DataFrame, db_props: DataFrame, db_files: DataFrame
         F.count_if(online & (F.col("page_verify") != "CHECKSUM")).alias("no_checksum"),
         F.count_if(~online).alias("offline"),
         F.count_if(online & (F.col("compatibility_level") < F.col("native"))).alias("compat_behind"))
-    files = latest_day_rows(db_files.dropDuplicates(["server_name", "collection_time", "database_id", "file_id"]))
+    files = latest_day_rows(db_files).dropDuplicates(["server_name", "collection_time", "database_id", "file_id"])
     pct_growth = (files.filter(F.col("is_percent_growth") & (F.col("file_type") == "ROWS")
                                & (F.col("database_id") > 4))
                   .groupBy("server_name").agg(F.countDistinct("database_id").alias("pct_growth")))
@@ -406,7 +406,7 @@ def surface_area(instances: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def latest_rows_sessions(sessions: DataFrame) -> DataFrame:
     from fleetlens.functions.common import latest_rows
-    return latest_rows(sessions.dropDuplicates(["server_name", "collection_time", "session_id"]))
+    return latest_rows(sessions).dropDuplicates(["server_name", "collection_time", "session_id"])
 
 
 def object_inventory(jobs: DataFrame) -> DataFrame:

@@ -61,15 +61,14 @@ def collector_alerts(wait_stats: DataFrame, requests: DataFrame, db_files: DataF
     restart_rows = (deltas.filter(F.col("status") == "RESTART")
                     .select("server_name", F.lit("restart").alias("rule"), F.lit("restart").alias("subject"),
                             F.lit("INFO").alias("severity"), F.lit(None).cast("double").alias("value")))
-    blocked = (requests.dropDuplicates(["server_name", "collection_time", "session_id"])
-               .filter((F.col("blocking_session_id") != 0)
-                       & (F.col("collection_time") > now - F.expr(f"INTERVAL {blocking_hours} HOURS")))
+    blocked = (requests.filter((F.col("blocking_session_id") != 0)
+                               & (F.col("collection_time") > now - F.expr(f"INTERVAL {blocking_hours} HOURS")))
                .groupBy("server_name").agg(F.max("wait_ms").alias("max_wait_ms")))
     blocking_rows = blocked.select(
         "server_name", F.lit("blocking").alias("rule"), F.lit("blocking").alias("subject"),
         F.when(F.col("max_wait_ms") > blocking_critical_ms, "CRITICAL").otherwise("WARNING").alias("severity"),
         F.col("max_wait_ms").cast("double").alias("value"))
-    files = (latest_day_rows(db_files.dropDuplicates(["server_name", "collection_time", "database_id", "file_id"]))
+    files = (latest_day_rows(db_files).dropDuplicates(["server_name", "collection_time", "database_id", "file_id"])
              .filter(F.col("max_pages") > 0))
     left_mb = (F.col("max_pages") - F.col("size_pages")) * 8.0 / 1024.0
     file_sev = (F.when(F.col("size_pages") >= F.col("max_pages"), "CRITICAL")
@@ -109,7 +108,7 @@ def server_vitals(db_props: DataFrame, backups: DataFrame, requests: DataFrame,
         F.bool_or(F.col("last_full").isNull()).alias("missing_full"),
         F.max(boundaries_crossed(F.col("last_check"), now, "day")).alias("check_age_d"),
         F.bool_or(F.col("last_check").isNull()).alias("missing_check"))
-    reqs = latest_rows(requests.dropDuplicates(["server_name", "collection_time", "session_id"]))
+    reqs = latest_rows(requests).dropDuplicates(["server_name", "collection_time", "session_id"])
     blocked = reqs.groupBy("server_name").agg(F.bool_or(F.col("blocking_session_id") != 0).alias("blocked"))
     out = agg.join(blocked, "server_name", "left").withColumn("blocked", F.coalesce("blocked", F.lit(False)))
 
@@ -297,5 +296,5 @@ def security_findings(reports: dict[str, DataFrame]) -> DataFrame:
 
 def ntlm_sessions(sessions: DataFrame) -> DataFrame:
     """Per server, distinct sessions authenticated by NTLM in its latest session snapshot."""
-    latest = latest_rows(sessions.dropDuplicates(["server_name", "collection_time", "session_id"]))
+    latest = latest_rows(sessions).dropDuplicates(["server_name", "collection_time", "session_id"])
     return latest.groupBy("server_name").agg(F.count_if(F.col("auth_scheme") == "NTLM").alias("ntlm_sessions"))

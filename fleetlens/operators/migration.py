@@ -25,7 +25,7 @@ def _rule(level: Column | str, category: str, finding: Column) -> Column:
 
 def database_sizes_gb(db_files: DataFrame) -> DataFrame:
     """Data and log size in GB of every database in each server's latest file snapshot."""
-    files = latest_day_rows(db_files.dropDuplicates(["server_name", "collection_time", "database_id", "file_id"]))
+    files = latest_day_rows(db_files).dropDuplicates(["server_name", "collection_time", "database_id", "file_id"])
     gb = F.col("size_pages") * 8.0 / 1024.0 / 1024.0
     return files.groupBy("server_name", "database_id").agg(
         F.coalesce(F.sum(F.when(F.col("file_type") == "ROWS", gb)), F.lit(0.0)).alias("data_gb"),

@@ -179,8 +179,8 @@ def blocking_chains(requests: DataFrame, sessions: DataFrame, max_depth: int = 1
 def operation_progress(requests: DataFrame) -> DataFrame:
     """Running backups, restores and file shrinks with percent done and expected finish."""
     cmd = F.upper(F.col("command"))
-    reqs = dedupe_requests(requests).filter(
-        cmd.startswith("BACKUP") | cmd.startswith("RESTORE") | cmd.startswith("DBCCFILESCOMPACT"))
+    reqs = dedupe_requests(requests.filter(
+        cmd.startswith("BACKUP") | cmd.startswith("RESTORE") | cmd.startswith("DBCCFILESCOMPACT")))
     remaining_us = (F.col("elapsed_ms").cast("double") * 100.0 / F.col("percent_complete") * 1000.0)
     finish = F.when(F.col("percent_complete") > 0,
                     F.timestamp_micros(F.unix_micros("start_time") + remaining_us.cast("bigint")))
