@@ -91,7 +91,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, root).wait_stats`` reads that table."""
+    """Lazy accessor: ``Tables(spark, root).wait_stats`` reads that table.
+
+    Each table is opened once per accessor, so reports built together share
+    one file listing and one analysed scan per table.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -100,4 +104,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        setattr(self, name, df)
+        return df
