@@ -253,13 +253,25 @@ def log_fragment_counts(vlfs: DataFrame) -> DataFrame:
     return agg.withColumn("status", status)
 
 
-def temp_usage(db_files: DataFrame, temp_space: DataFrame, temp_database_id: int = 2) -> DataFrame:
-    """Per temp database file: free, used, user, internal and version-store MB, and % used."""
+def temp_usage(db_files: DataFrame, temp_space: DataFrame | None = None, temp_database_id: int = 2) -> DataFrame:
+    """Per temp database file and snapshot: size, free, used, user, internal and version-store MB, and % used.
+
+    ``temp_space`` (server_name, collection_time, file_id, free_pages,
+    user_pages, internal_pages, version_pages) splits the used space by
+    consumer.  Without it, used space is the file's ``used_pages`` from the
+    file snapshot and the split columns are null; a file whose used pages are
+    unknown has null free and used space.
+    """
     files = dedupe_files(db_files).filter(F.col("database_id") == temp_database_id).select(
-        "server_name", "collection_time", "file_id", "logical_name", "size_pages")
+        "server_name", "collection_time", "file_id", "logical_name", "size_pages", "used_pages")
+    if temp_space is None:
+        split = [F.lit(None).cast("bigint").alias(c) for c in ("user_pages", "internal_pages", "version_pages")]
+        out = files.select("*", (F.col("size_pages") - F.col("used_pages")).alias("free_pages"), *split)
+        used = F.col("used_pages")
+    else:
+        out = files.join(temp_space, ["server_name", "collection_time", "file_id"], "left")
+        used = F.col("size_pages") - F.coalesce("free_pages", F.lit(0))
     mb = 8.0 / 1024.0
-    out = files.join(temp_space, ["server_name", "collection_time", "file_id"], "left")
-    used = F.col("size_pages") - F.coalesce("free_pages", F.lit(0))
     return out.select("server_name", "collection_time", "file_id", "logical_name",
                       (F.col("size_pages") * mb).alias("size_mb"), (F.col("free_pages") * mb).alias("free_mb"),
                       (used * mb).alias("used_mb"), (F.col("user_pages") * mb).alias("user_mb"),

@@ -15,7 +15,7 @@ inside the generated code of each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.common import top_n, ts_lit, whole_units_between
@@ -63,18 +63,43 @@ def trace_activity(xml_events: DataFrame) -> DataFrame:
     def action(name: str):
         return F.expr(f"nullif(xpath_string(xml, '/event/action[@name=\"{name}\"]/value'), '')")
 
-    events = xml_events.select(
+    return event_activity(xml_events.select(
         "server_name", "event_time",
         F.expr("xpath_string(xml, '/event/@name')").alias("event_name"),
         action("database_name").alias("database_name"),
         F.coalesce(action("nt_username"), action("username")).alias("user_name"),
         action("client_hostname").alias("host_name"),
-        action("client_app_name").alias("application"))
+        action("client_app_name").alias("application")))
+
+
+def event_activity(events: DataFrame) -> DataFrame:
+    """Events (server_name, event_time, event_name, database_name, user_name, host_name, application)
+    grouped by all but the time: count, first and last seen and span in hours.
+
+    The count, min and max are combined map-side, so a busy server's events
+    are reduced before the shuffle.
+    """
     agg = events.groupBy("server_name", "event_name", "database_name", "user_name", "host_name", "application").agg(
         F.count("*").alias("events"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
     return agg.withColumn("span_h", (F.unix_seconds("last_seen") - F.unix_seconds("first_seen")) / 3600.0)
 
 
+def login_events(sessions: DataFrame) -> DataFrame:
+    """One ``login`` event per user session seen in the session snapshots.
+
+    A session is identified by (server, session id, login time); it is seen in
+    every snapshot it lives through, so it counts once, with the database,
+    host and application of its first snapshot.
+    """
+    users = sessions.filter(F.col("is_user"))
+    first = (users.groupBy("server_name", "session_id", "login_time")
+             .agg(F.min_by(F.struct("database_name", "login_name", "host_name", "program_name"),
+                           "collection_time").alias("s")))
+    return first.select("server_name", F.col("login_time").alias("event_time"), F.lit("login").alias("event_name"),
+                        F.col("s.database_name").alias("database_name"), F.col("s.login_name").alias("user_name"),
+                        F.col("s.host_name").alias("host_name"), F.col("s.program_name").alias("application"))
+
+
 # Trace event classes of object changes.
 SCHEMA_CHANGE_CLASSES = {46: "CREATE", 47: "DROP", 164: "ALTER"}
 # Trace event classes of automatic file growth.
@@ -96,6 +121,62 @@ def schema_changes(trace_events: DataFrame) -> DataFrame:
                     "database_name", "object_name", "login_name", "host_name", "application", "text"))
 
 
+# Database properties compared between consecutive daily snapshots for ALTER events.
+DATABASE_PROPERTIES = ["state", "recovery_model", "compatibility_level", "collation", "page_verify", "owner_sid",
+                       "read_only", "auto_shrink", "auto_close", "is_encrypted"]
+
+
+def database_changes(db_props: DataFrame) -> DataFrame:
+    """CREATE, DROP and ALTER events of databases, from consecutive daily property snapshots.
+
+    Output has the columns of ``schema_changes``.  A server's snapshot is its
+    UTC day; each day is compared with the server's previous snapshot day (a
+    missed day is bridged).  A database (id and name) present now but not
+    before is a CREATE at its creation time when that falls after the
+    previous snapshot, else at the snapshot; one present before but not now
+    is a DROP at the snapshot; each changed property is an ALTER whose text
+    reads ``property: old -> new``.  The first snapshot of a server is the
+    baseline and emits nothing.  The actor of a CREATE is the owner.
+    """
+    key = ["server_name", "database_id", "database_name"]
+    rows = (db_props.dropDuplicates(["server_name", "collection_time", "database_id"])
+            .withColumn("day", F.to_date("collection_time")))
+    days = rows.groupBy("server_name", "day").agg(F.max("collection_time").alias("snapshot_time"))
+    w = Window.partitionBy("server_name").orderBy("day")
+    days = days.select("*", F.lag("day").over(w).alias("prev_day"), F.lag("snapshot_time").over(w).alias("prev_time"))
+    days = days.filter(F.col("prev_day").isNotNull())
+    props = [F.col(c).cast("string").alias(c) for c in DATABASE_PROPERTIES]
+    cur = rows.select(*key, "day", "created_at", "collection_time", *props)
+    prev = rows.select(*key, F.col("day").alias("prev_day"),
+                       *[F.col(c).cast("string").alias("prev_" + c) for c in DATABASE_PROPERTIES])
+    now = cur.join(days, ["server_name", "day"])
+    before = prev.join(days, ["server_name", "prev_day"])
+    paired = now.join(before, key + ["day", "prev_day", "snapshot_time", "prev_time"], "full_outer")
+    created = F.col("prev_state").isNull()
+    dropped = F.col("state").isNull()
+    create_time = F.when(F.col("created_at") > F.col("prev_time"), F.col("created_at")) \
+        .otherwise(F.col("collection_time"))
+    alters = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("prev_" + c)),
+                                       F.concat_ws("", F.lit(c + ": "), F.coalesce(F.col("prev_" + c), F.lit("null")),
+                                                   F.lit(" -> "), F.coalesce(F.col(c), F.lit("null"))))
+                                for c in DATABASE_PROPERTIES]), lambda x: x.isNotNull())
+    events = F.when(created, F.array(F.struct(F.lit("CREATE").alias("change"), create_time.alias("start_time"),
+                                              F.col("owner_sid").alias("login_name"), F.lit(None).cast("string")
+                                              .alias("text")))) \
+        .when(dropped, F.array(F.struct(F.lit("DROP").alias("change"), F.col("snapshot_time").alias("start_time"),
+                                        F.lit(None).cast("string").alias("login_name"),
+                                        F.lit(None).cast("string").alias("text")))) \
+        .otherwise(F.transform(alters, lambda a: F.struct(F.lit("ALTER").alias("change"),
+                                                          F.col("collection_time").alias("start_time"),
+                                                          F.lit(None).cast("string").alias("login_name"),
+                                                          a.alias("text"))))
+    out = paired.select("server_name", "database_name", F.explode(events).alias("e"))
+    return out.select("server_name", F.lit(None).cast("bigint").alias("event_id"), F.col("e.start_time"),
+                      F.col("e.change"), "database_name", F.col("database_name").alias("object_name"),
+                      F.col("e.login_name"), F.lit(None).cast("string").alias("host_name"),
+                      F.lit(None).cast("string").alias("application"), F.col("e.text"))
+
+
 def trace_growth_events(trace_events: DataFrame) -> DataFrame:
     """Automatic data and log file growths from trace events: MB grown, duration, weekday and hour."""
     return (trace_events.filter(F.col("event_class").isin(*GROWTH_CLASSES))

@@ -51,6 +51,28 @@ def login_audit(logins: DataFrame) -> DataFrame:
                         migration.alias("migration_risk"))
 
 
+def logins_from_sessions(sessions: DataFrame) -> DataFrame:
+    """The ``logins`` rows that session snapshots reveal: every login seen on a user session.
+
+    A login that authenticated with SQL is a SQL_LOGIN, one that used NTLM or
+    Kerberos a WINDOWS_LOGIN.  It was enabled when it connected; its policy,
+    expiration and lock flags are not in the snapshots and stay null, so no
+    password rule fires on them.  Each login gives one row per server,
+    reduced map-side before the shuffle.
+    """
+    users = sessions.filter(F.col("is_user") & F.col("login_name").isNotNull())
+    agg = users.groupBy("server_name", "login_name").agg(
+        F.max(F.col("auth_scheme") == "SQL").alias("sql_auth"),
+        F.max(F.col("auth_scheme").isin("NTLM", "KERBEROS")).alias("domain_auth"),
+        F.max("collection_time").alias("collection_time"))
+    kind = (F.when(F.col("sql_auth"), "SQL_LOGIN").when(F.col("domain_auth"), "WINDOWS_LOGIN")
+            .otherwise("UNKNOWN"))
+    unknown = F.lit(None).cast("boolean")
+    return agg.select("server_name", "collection_time", F.col("login_name").alias("name"), kind.alias("type"),
+                      F.lit(False).alias("disabled"), unknown.alias("policy_checked"),
+                      unknown.alias("expiration_checked"), unknown.alias("locked"))
+
+
 def orphaned_users(db_users: DataFrame, logins: DataFrame) -> DataFrame:
     """Non-built-in database users whose security id matches no login, and whether a login of the
     same name could take them over."""

@@ -245,6 +245,91 @@ def open_transactions(transactions: DataFrame, sessions: DataFrame, requests: Da
                       F.row_number().over(w).cast("int").alias("rank"))
 
 
+def transactions_from_sessions(sessions: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``transactions`` rows that session snapshots reveal: user sessions with open transactions.
+
+    A session (server, id, login time) is followed through its snapshots.
+    Its transaction has been open at least since the first snapshot of the
+    current run of snapshots in which it held an open transaction, and at
+    least since the start of the request it is running; ``begin_time`` is
+    the earlier of the two, so ages are lower bounds.  Id, type, state and
+    log use are not in the snapshots and stay null.  The run is found with a
+    window per session, bounded by that session's snapshots.
+    """
+    sess = dedupe_sessions(sessions).filter(F.col("is_user"))
+    per_session = Window.partitionBy("server_name", "session_id", "login_time").orderBy("collection_time")
+    closed = F.when(F.coalesce(F.col("open_transactions"), F.lit(0)) <= 0, 1).otherwise(0)
+    runs = sess.select(*SESSION_KEY, "database_name", "open_transactions", "login_time",
+                       F.sum(closed).over(per_session.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                       .alias("run"))
+    open_rows = runs.filter(F.col("open_transactions") > 0)
+    per_run = Window.partitionBy("server_name", "session_id", "login_time", "run")
+    started = dedupe_requests(requests).select(*SESSION_KEY, F.col("start_time").alias("request_start"))
+    out = (open_rows.withColumn("open_since", F.min("collection_time").over(per_run))
+           .join(started, SESSION_KEY, "left"))
+    return out.select(*SESSION_KEY, F.lit(None).cast("bigint").alias("transaction_id"), "database_name",
+                      F.least("open_since", "request_start").alias("begin_time"),
+                      F.lit(None).cast("int").alias("type"), F.lit(None).cast("int").alias("state"),
+                      F.lit(None).cast("bigint").alias("log_bytes"))
+
+
+def blocking_cycles(requests: DataFrame, sessions: DataFrame, max_length: int | None = None) -> DataFrame:
+    """Blocking cycles per snapshot: sessions that wait on each other in a ring, i.e. a deadlock in progress.
+
+    Each waiting session has one blocker, so per snapshot the wait edges form
+    a functional graph; every session either leads to an unblocked root or
+    into exactly one ring.  The walk doubles its stride each step
+    (pointer jumping) and carries the smallest session id passed, so after
+    ``k`` steps every session knows the session ``2**k`` hops ahead and the
+    least id on the way.  With ``2**k`` above the number of waiting
+    sessions of the busiest snapshot (computed, or ``max_length``), a
+    session whose walk has not ended at a root lies in a ring or on a tail
+    into one, and the session ``2**k`` hops ahead is on the ring.  Ring
+    members are the sessions reached that way; the ring is named by its
+    least member.  Each step is one join keyed by snapshot and session and
+    is checkpointed.
+
+    One row per ring: snapshot, ``cycle_id`` (least member), member count,
+    sorted members, and a victim: the member with the least CPU used, which
+    is the cheapest to roll back, with its login and command.
+    """
+    reqs = dedupe_requests(requests)
+    edges = (reqs.filter((F.col("blocking_session_id") != 0)
+                         & (F.col("blocking_session_id") != F.col("session_id")))
+             .select(*SNAP, "session_id", F.col("blocking_session_id").alias("ahead")))
+    if max_length is None:
+        biggest = edges.groupBy(*SNAP).count().agg(F.max("count")).first()[0] or 0
+    else:
+        biggest = max_length
+    storage_dir(reqs.sparkSession)
+    # A walk that reaches a session with no blocker ends there (ahead = null).
+    state = edges.select(*SESSION_KEY, "ahead", F.least("session_id", "ahead").alias("low")).checkpoint()
+    stride = 1
+    while stride <= biggest:
+        nxt = state.select(*SNAP, F.col("session_id").alias("ahead"), F.col("ahead").alias("ahead2"),
+                           F.col("low").alias("low2"))
+        state = (state.join(nxt, SNAP + ["ahead"], "left")
+                 .select(*SESSION_KEY, F.col("ahead2").alias("ahead"),
+                         F.when(F.col("ahead2").isNull() & F.col("low2").isNull(), F.col("low"))
+                         .otherwise(F.least("low", "low2")).alias("low"))
+                 .checkpoint())
+        stride *= 2
+    on_ring = state.filter(F.col("ahead").isNotNull()).select(*SNAP, F.col("ahead").alias("session_id")).distinct()
+    # Walking 2**k from a ring member covers its whole ring, so ``low`` is the ring's least member.
+    ring = on_ring.join(state.select(*SESSION_KEY, F.col("low").alias("cycle_id")), SESSION_KEY)
+    who = (ring.join(reqs.select(*SESSION_KEY, "cpu_ms", "command", "wait_type"), SESSION_KEY, "left")
+           .join(dedupe_sessions(sessions).select(*SESSION_KEY, "login_name"), SESSION_KEY, "left"))
+    return (who.groupBy(*SNAP, "cycle_id")
+            .agg(F.count("*").alias("processes"), F.sort_array(F.collect_list("session_id")).alias("members"),
+                 F.min_by(F.struct("session_id", "login_name", "command", "wait_type"),
+                          F.struct(F.coalesce("cpu_ms", F.lit(0)), "session_id")).alias("victim"))
+            .select(*SNAP, F.col("cycle_id").cast("int"), F.col("processes").cast("int"), "members",
+                    F.col("victim.session_id").cast("int").alias("victim_session_id"),
+                    F.col("victim.login_name").alias("victim_login"),
+                    F.col("victim.command").alias("victim_command"),
+                    F.col("victim.wait_type").alias("victim_wait_type")))
+
+
 def temp_consumers(session_space: DataFrame, sessions: DataFrame, requests: DataFrame, top: int | None = None,
                    min_session_id: int = 50) -> DataFrame:
     """Sessions over id 50 that allocated temp pages, ranked by gross MB per snapshot.

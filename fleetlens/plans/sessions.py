@@ -57,3 +57,15 @@ def approx_distinct_clients(spark: SparkSession, root: str) -> DataFrame:
 def login_activity(spark: SparkSession, root: str) -> DataFrame:
     """Session counts and latest client of every login."""
     return ops.login_activity(Tables(spark, root).sessions)
+
+
+def open_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """User sessions holding open transactions per snapshot, oldest first, with lower-bound ages."""
+    t = Tables(spark, root)
+    return ops.open_transactions(ops.transactions_from_sessions(t.sessions, t.requests), t.sessions, t.requests)
+
+
+def deadlock_events(spark: SparkSession, root: str) -> DataFrame:
+    """Deadlocks caught in progress: blocking rings in each request snapshot, with a victim."""
+    t = Tables(spark, root)
+    return ops.blocking_cycles(t.requests, t.sessions)
