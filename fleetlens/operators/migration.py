@@ -169,12 +169,15 @@ def _edition_rank(col: str):
     return expr.otherwise(0)
 
 
-def pair_preflight(pairs: DataFrame, instances: DataFrame, files: DataFrame, volumes: DataFrame) -> DataFrame:
+def pair_preflight(pairs: DataFrame, instances: DataFrame, files: DataFrame,
+                   volumes: DataFrame | None = None) -> DataFrame:
     """Pre-flight checks per (source_server, target_server) pair, graded FAIL or WARN.
 
     FAIL if the target's version is older.  WARN on a lower edition, another
     collation, an unset memory cap on the target, fewer temp data files than
     the source, or a smallest free target volume below the source's data size.
+    Without ``volumes`` (server_name, mount_point, free_bytes) the free-space
+    check is UNKNOWN.
     """
     inst = instances.dropDuplicates(["server_name"]).select(
         "server_name", F.transform(F.split("version", r"\."), lambda x: x.cast("int")).alias("ver"),
@@ -184,11 +187,14 @@ def pair_preflight(pairs: DataFrame, instances: DataFrame, files: DataFrame, vol
     data = latest.filter(F.col("file_type") == "ROWS").groupBy("server_name").agg(
         (F.sum("size_pages") * 8.0 / 1024.0 / 1024.0).alias("data_gb"),
         F.count_if(F.col("database_id") == 2).alias("temp_files"))
-    free = (volumes.dropDuplicates(["server_name", "mount_point"]).groupBy("server_name")
-            .agg((F.min("free_bytes") / 1024.0 ** 3).alias("min_free_gb")))
-
     def side(prefix: str):
-        d = inst.join(data, "server_name", "left").join(free, "server_name", "left")
+        d = inst.join(data, "server_name", "left")
+        if volumes is None:
+            d = d.withColumn("min_free_gb", F.lit(None).cast("double"))
+        else:
+            free = (volumes.dropDuplicates(["server_name", "mount_point"]).groupBy("server_name")
+                    .agg((F.min("free_bytes") / 1024.0 ** 3).alias("min_free_gb")))
+            d = d.join(free, "server_name", "left")
         return d.select(*[F.col(c).alias(f"{prefix}_{c}") for c in d.columns])
 
     j = (pairs.join(side("src"), F.col("source_server") == F.col("src_server_name"))
@@ -208,7 +214,8 @@ def pair_preflight(pairs: DataFrame, instances: DataFrame, files: DataFrame, vol
                  F.when(F.col("tgt_temp_files") < F.col("src_temp_files"), "WARN").otherwise("PASS")
                  .alias("status")),
         F.struct(F.lit("FREE_SPACE").alias("check"),
-                 F.when(F.col("tgt_min_free_gb") < F.col("src_data_gb"), "WARN").otherwise("PASS").alias("status")))
+                 F.when(F.col("tgt_min_free_gb").isNull(), "UNKNOWN")
+                 .when(F.col("tgt_min_free_gb") < F.col("src_data_gb"), "WARN").otherwise("PASS").alias("status")))
     return j.select("source_server", "target_server", F.inline(checks))
 
 
@@ -228,6 +235,6 @@ def reconcile_migration(pairs: DataFrame, instances: DataFrame, db_props: DataFr
         F.struct(F.lit(n).alias("fact"), F.col(n).cast("string").alias("value")) for n in names])))
     src = long.select(F.col("server_name").alias("source_server"), "fact", F.col("value").alias("source_value"))
     tgt = long.select(F.col("server_name").alias("target_server"), "fact", F.col("value").alias("target_value"))
-    out = pairs.join(src, "source_server").join(tgt, ["target_server", "fact"], "full_outer")
+    out = pairs.join(src, "source_server").join(tgt, ["target_server", "fact"], "left")
     return out.select("source_server", "target_server", "fact", "source_value", "target_value",
                       F.col("source_value").eqNullSafe(F.col("target_value")).alias("matches"))
