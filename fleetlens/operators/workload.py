@@ -8,7 +8,7 @@ of interval averages, as the query store reports them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.common import first_match, top_n, ts_lit
@@ -191,6 +191,75 @@ def query_variance(qs_runtime: DataFrame, qs_plans: DataFrame, n: int = 30, min_
 # ``sql_texts`` (server_name, sql_handle, database_name, object_name, text), ``plans``
 # (server_name, plan_handle, plan_xml), ``procedure_stats`` and ``cached_plans``.
 
+def _plan_totals(qs_runtime: DataFrame) -> DataFrame:
+    """Per plan: executions and execution-weighted totals of elapsed time, CPU and reads over all intervals.
+
+    Aggregated per plan before any join, so the runtime rows are reduced
+    map-side and only one row per plan is shuffled.
+    """
+    return dedupe_runtime(qs_runtime).groupBy(*PLAN_KEY).agg(
+        F.sum("executions").alias("executions"),
+        F.sum(F.col("executions") * F.col("avg_duration_us")).cast("bigint").alias("elapsed_us"),
+        F.sum(F.col("executions") * F.col("avg_cpu_us")).cast("bigint").alias("cpu_us"),
+        F.sum(F.col("executions") * F.col("avg_reads")).cast("bigint").alias("logical_reads"),
+        F.max("collection_time").alias("collection_time"))
+
+
+# A batch that calls a stored procedure: EXEC or EXECUTE, then the (possibly schema-qualified) name.
+PROCEDURE_CALL = r"^\s*(?i:EXEC(?:UTE)?)\s+([^\s@;(]+)"
+
+
+def _server_times(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("server_name").agg(F.max("collection_time").alias("collection_time"))
+
+
+def procedures_from_query_store(qs_plans: DataFrame, qs_runtime: DataFrame) -> DataFrame:
+    """The ``procedure_stats`` rows that query store reveals: batches that call a stored procedure.
+
+    The procedure name is taken from the call (``EXEC schema.name ...``);
+    its executions and totals are summed over every plan of those calls in
+    a database.  All rows of a server carry its latest query-store
+    collection time, so one ranking covers the server.  Writes are not
+    recorded and stay null.
+    """
+    calls = (dedupe_plans(qs_plans).filter(~F.col("is_internal"))
+             .select(*PLAN_KEY, F.regexp_extract("query_text", PROCEDURE_CALL, 1).alias("name"))
+             .filter(F.col("name") != ""))
+    totals = _plan_totals(qs_runtime)
+    per_proc = (totals.drop("collection_time").join(calls, PLAN_KEY)
+                .groupBy("server_name", "database_name", "name")
+                .agg(F.sum("executions").alias("executions"), F.sum("elapsed_us").alias("elapsed_us"),
+                     F.sum("cpu_us").alias("cpu_us"), F.sum("logical_reads").alias("logical_reads")))
+    return (per_proc.join(_server_times(totals), "server_name")
+            .withColumn("logical_writes", F.lit(None).cast("bigint")))
+
+
+def plan_type(text: Column) -> Column:
+    """Plan type of a query-store batch: Proc for a procedure call, Prepared for a parameterised batch
+    (it starts with its parameter list), else Adhoc."""
+    return (F.when(F.regexp_like(text, F.lit(PROCEDURE_CALL)), "Proc")
+            .when(F.ltrim(text).startswith("(@"), "Prepared").otherwise("Adhoc"))
+
+
+def plans_from_query_store(qs_plans: DataFrame, qs_runtime: DataFrame) -> DataFrame:
+    """The ``cached_plans`` rows that query store reveals: one per plan with its type and uses.
+
+    Uses are the plan's executions over every recorded interval (0 when it
+    never ran); plan sizes are not recorded and stay null.  All rows of a
+    server carry its latest query-store collection time.
+    """
+    plans = dedupe_plans(qs_plans).select(*PLAN_KEY, plan_type(F.col("query_text")).alias("plan_type"),
+                                          F.col("collection_time").alias("plan_time"))
+    totals = _plan_totals(qs_runtime)
+    used = plans.join(totals.select(*PLAN_KEY, "executions"), PLAN_KEY, "left")
+    times = (plans.groupBy("server_name").agg(F.max("plan_time").alias("plan_time"))
+             .join(_server_times(totals), "server_name", "left")
+             .select("server_name", F.greatest("plan_time", "collection_time").alias("collection_time")))
+    return used.join(times, "server_name").select(
+        "server_name", "collection_time", "database_name", "plan_id", "plan_type",
+        F.coalesce("executions", F.lit(0)).alias("uses"), F.lit(None).cast("bigint").alias("bytes"))
+
+
 def procedure_profile(procedure_stats: DataFrame, n: int = 50) -> DataFrame:
     """User procedures with per-execution elapsed time, CPU and I/O, ranked by total elapsed time."""
     per = procedure_stats.filter(F.col("executions") > 0).select(

@@ -42,3 +42,15 @@ def query_variance(spark: SparkSession, root: str) -> DataFrame:
     """Queries with widely varying elapsed time."""
     t = Tables(spark, root)
     return workload.query_variance(t.qs_runtime, t.qs_plans)
+
+
+def procedure_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Stored procedures called in query-store batches, ranked by total elapsed time."""
+    t = Tables(spark, root)
+    return workload.procedure_profile(workload.procedures_from_query_store(t.qs_plans, t.qs_runtime))
+
+
+def plan_cache_health(spark: SparkSession, root: str) -> DataFrame:
+    """Query-store plans per type with their uses and single-use share."""
+    t = Tables(spark, root)
+    return workload.plan_cache_health(workload.plans_from_query_store(t.qs_plans, t.qs_runtime))

@@ -163,3 +163,40 @@ def test_temp_usage_from_file_snapshots(spark):
     assert (out[1].size_mb, out[1].used_mb, out[1].free_mb, float(out[1].used_pct)) == (8.0, 2.0, 6.0, 25.0)
     assert out[1].user_mb is None and out[1].version_store_mb is None
     assert out[2].used_mb is None and out[2].free_mb is None and out[2].used_pct is None
+
+
+def qs_plan(db, plan_id, text, internal=False):
+    return ("s", t(30), db, plan_id, plan_id * 10, text, internal, False, 0, t(1), t(29))
+
+
+def qs_run(db, plan_id, hour, executions, cpu, duration, reads):
+    return ("s", t(30), db, plan_id, t(29, hour), t(29, hour + 1), executions, cpu, int(cpu), duration,
+            int(duration), reads, 1.0)
+
+
+def test_procedures_and_plan_usage_from_query_store(spark):
+    from fleetlens.operators import workload
+    plans = frame(spark, "qs_plans", [
+        qs_plan("a", 1, "  exec dbo.usp_load @day = @p0"),
+        qs_plan("a", 2, "EXECUTE dbo.usp_load;"),
+        qs_plan("a", 3, "(@p0 int)SELECT * FROM t WHERE id = @p0"),
+        qs_plan("a", 4, "SELECT 1 -- mentions EXEC dbo.usp_load"),
+        qs_plan("a", 5, "EXEC sys.sp_internal", internal=True),
+        qs_plan("a", 1, "  exec dbo.usp_load @day = @p0"),                   # a re-sent copy
+    ])
+    runtime = frame(spark, "qs_runtime", [
+        qs_run("a", 1, 1, 10, 100.0, 1000.0, 5.0), qs_run("a", 1, 2, 30, 200.0, 3000.0, 7.0),
+        qs_run("a", 1, 2, 30, 200.0, 3000.0, 7.0),                              # a re-sent copy
+        qs_run("a", 2, 1, 1, 50.0, 500.0, 1.0), qs_run("a", 3, 1, 1, 10.0, 10.0, 1.0),
+        qs_run("a", 5, 1, 9, 10.0, 10.0, 1.0)])
+    procs = workload.procedure_profile(workload.procedures_from_query_store(plans, runtime)).collect()
+    assert len(procs) == 1
+    p = procs[0]
+    assert (p.name, p.executions, p.elapsed_us, p.cpu_us, p.logical_reads) == ("dbo.usp_load", 41, 100500, 7050, 10 * 5 + 30 * 7 + 1 * 1)
+    assert p.avg_elapsed_us == 100500 // 41 and p.logical_writes is None and p.rank == 1
+    health = {r.plan_type: r for r in workload.plan_cache_health(
+        workload.plans_from_query_store(plans, runtime)).collect()}
+    assert (health["Proc"].plans, health["Proc"].uses) == (3, 50)
+    assert (health["Prepared"].plans, health["Prepared"].single_use) == (1, 1)
+    assert (health["Adhoc"].plans, health["Adhoc"].uses, health["Adhoc"].single_use) == (1, 0, 0)
+    assert health["Adhoc"].status == "OK" and health["Prepared"].status == "OK"
