@@ -136,12 +136,16 @@ EDITION_FEATURES = (
 ALWAYS_WARN_FEATURES = ("Online Index Operations / Parallel Rebuild",)
 
 
-def edition_blockers(instances: DataFrame, feature_objects: DataFrame) -> DataFrame:
+def edition_blockers(instances: DataFrame, feature_objects: DataFrame,
+                     observed: tuple[str, ...] | None = None) -> DataFrame:
     """Per server and each of twelve edition-bound features: in use, by which objects, and whether
     a downgrade is blocked (YES), degraded (WARN) or unaffected (NO).
 
     ``feature_objects``: server_name, feature, object_name.  Objects are
     counted and listed per feature before the join; the list is sorted.
+    ``observed`` names the features whose use ``feature_objects`` can show;
+    the others have unknown use (null) and an UNKNOWN effect unless they
+    always warn.  By default every feature is observed.
     """
     servers = instances.select("server_name", "edition").dropDuplicates(["server_name"])
     features = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(e).alias("downgrade_effect"))
@@ -150,14 +154,34 @@ def edition_blockers(instances: DataFrame, feature_objects: DataFrame) -> DataFr
     used = feature_objects.groupBy("server_name", "feature").agg(
         F.count("*").alias("objects"),
         F.array_join(F.array_sort(F.collect_set("object_name")), ", ").alias("object_list"))
-    out = grid.join(used, ["server_name", "feature"], "left").withColumn("objects", F.coalesce("objects", F.lit(0)))
+    seen = F.lit(True) if observed is None else F.col("feature").isin(*observed)
+    out = (grid.join(used, ["server_name", "feature"], "left")
+           .withColumn("objects", F.when(seen, F.coalesce("objects", F.lit(0)))))
     return out.select("server_name", "edition", "feature", (F.col("objects") > 0).alias("in_use"), "objects",
                       "object_list",
                       F.when(F.col("feature").isin(*ALWAYS_WARN_FEATURES), "WARN")
+                      .when(~seen, "UNKNOWN")
                       .when(F.col("objects") > 0, F.col("downgrade_effect")).otherwise("NO")
                       .alias("blocks_downgrade"))
 
 
+TDE = "Transparent Data Encryption (TDE)"
+
+
+def features_from_snapshots(db_props: DataFrame) -> DataFrame:
+    """Edition-bound features whose use the database snapshots show, as ``feature_objects`` rows.
+
+    Encryption at rest: a user database of the server's latest snapshot day
+    that is encrypted or being encrypted, re-keyed or decrypted (states 2 to
+    5).  The temp database, encrypted along with any user database, is left
+    out.
+    """
+    dbs = latest_databases(db_props, user_only=True)
+    tde = F.coalesce(F.col("is_encrypted"), F.lit(False)) | F.col("encryption_state").between(2, 5)
+    return dbs.filter(tde).select("server_name", F.lit(TDE).alias("feature"),
+                                  F.col("database_name").alias("object_name"))
+
+
 EDITION_RANK = {"Express": 1, "Web": 2, "Standard": 3, "Developer": 4, "Enterprise": 4}
 
 

@@ -84,3 +84,11 @@ def upgrade_readiness(spark: SparkSession, root: str) -> DataFrame:
     from fleetlens.operators import migration
     t = Tables(spark, root)
     return migration.upgrade_readiness(t.instances, t.db_props, t.db_files)
+
+
+def edition_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """Edition-bound features per server; encryption at rest is read from the database snapshots."""
+    from fleetlens.operators import migration
+    t = Tables(spark, root)
+    return migration.edition_blockers(t.instances, migration.features_from_snapshots(t.db_props),
+                                      observed=(migration.TDE,))
