@@ -281,10 +281,10 @@ def blocking_cycles(requests: DataFrame, sessions: DataFrame, max_length: int |
     into exactly one ring.  The walk doubles its stride each step
     (pointer jumping) and carries the smallest session id passed, so after
     ``k`` steps every session knows the session ``2**k`` hops ahead and the
-    least id on the way.  With ``2**k`` above the number of waiting
-    sessions of the busiest snapshot (computed, or ``max_length``), a
-    session whose walk has not ended at a root lies in a ring or on a tail
-    into one, and the session ``2**k`` hops ahead is on the ring.  Ring
+    least id on the way; sessions whose walk ends at a root drop out.  With
+    ``2**k`` above the number of waiting sessions of the busiest snapshot
+    (computed, or ``max_length``), the sessions left lie in a ring or on a
+    tail into one, and the session ``2**k`` hops ahead is on the ring.  Ring
     members are the sessions reached that way; the ring is named by its
     least member.  Each step is one join keyed by snapshot and session and
     is checkpointed.
@@ -302,19 +302,19 @@ def blocking_cycles(requests: DataFrame, sessions: DataFrame, max_length: int |
     else:
         biggest = max_length
     storage_dir(reqs.sparkSession)
-    # A walk that reaches a session with no blocker ends there (ahead = null).
+    # A walk that reaches a session with no blocker, or one already known to
+    # reach one, ends; the inner join drops such sessions, so the state
+    # shrinks to the ring components as the stride grows.
     state = edges.select(*SESSION_KEY, "ahead", F.least("session_id", "ahead").alias("low")).checkpoint()
     stride = 1
-    while stride <= biggest:
+    while stride <= biggest and not state.isEmpty():
         nxt = state.select(*SNAP, F.col("session_id").alias("ahead"), F.col("ahead").alias("ahead2"),
                            F.col("low").alias("low2"))
-        state = (state.join(nxt, SNAP + ["ahead"], "left")
-                 .select(*SESSION_KEY, F.col("ahead2").alias("ahead"),
-                         F.when(F.col("ahead2").isNull() & F.col("low2").isNull(), F.col("low"))
-                         .otherwise(F.least("low", "low2")).alias("low"))
+        state = (state.join(nxt, SNAP + ["ahead"])
+                 .select(*SESSION_KEY, F.col("ahead2").alias("ahead"), F.least("low", "low2").alias("low"))
                  .checkpoint())
         stride *= 2
-    on_ring = state.filter(F.col("ahead").isNotNull()).select(*SNAP, F.col("ahead").alias("session_id")).distinct()
+    on_ring = state.select(*SNAP, F.col("ahead").alias("session_id")).distinct()
     # Walking 2**k from a ring member covers its whole ring, so ``low`` is the ring's least member.
     ring = on_ring.join(state.select(*SESSION_KEY, F.col("low").alias("cycle_id")), SESSION_KEY)
     who = (ring.join(reqs.select(*SESSION_KEY, "cpu_ms", "command", "wait_type"), SESSION_KEY, "left")
