@@ -230,14 +230,15 @@ def open_transactions(transactions: DataFrame, sessions: DataFrame, requests: Da
     """Per snapshot, open user transactions with age in seconds, decoded type and state, and log MB, oldest first.
 
     ``transactions``: server_name, collection_time, session_id, transaction_id,
-    database_name, begin_time, type, state, log_bytes.  Rank 1 is the oldest.
+    database_name, begin_time, type, state, log_bytes.  Rank 1 is the oldest
+    (ties: transaction id, then session id).
     """
     users = dedupe_sessions(sessions).filter(F.col("is_user")).select(*SESSION_KEY, "login_name", "host_name",
                                                                       "program_name")
     reqs = dedupe_requests(requests).select(*SESSION_KEY, F.col("status").alias("request_status"))
     out = (transactions.join(users, SESSION_KEY).join(reqs, SESSION_KEY, "left")
            .withColumn("age_s", F.unix_seconds("collection_time") - F.unix_seconds("begin_time")))
-    w = Window.partitionBy(*SNAP).orderBy(F.col("begin_time"), F.col("transaction_id"))
+    w = Window.partitionBy(*SNAP).orderBy(F.col("begin_time"), F.col("transaction_id"), F.col("session_id"))
     return out.select(*SESSION_KEY, "transaction_id", "database_name", "login_name", "host_name", "program_name",
                       F.coalesce("request_status", F.lit("idle")).alias("request_status"), "begin_time", "age_s",
                       _decode("type", TRANSACTION_TYPES).alias("type"), _decode("state", TRANSACTION_STATES)
