@@ -137,40 +137,54 @@ def database_changes(db_props: DataFrame) -> DataFrame:
     is a DROP at the snapshot; each changed property is an ALTER whose text
     reads ``property: old -> new``.  The first snapshot of a server is the
     baseline and emits nothing.  The actor of a CREATE is the owner.
+
+    The rows are shuffled once, by database: re-sent copies are dropped and
+    each database's previous and next snapshot days are read with one window
+    over its own days.  The server's snapshot days (one row per server and
+    day) come from a map-side aggregate and are joined on (server, day).
     """
     key = ["server_name", "database_id", "database_name"]
-    rows = (db_props.dropDuplicates(["server_name", "collection_time", "database_id"])
-            .withColumn("day", F.to_date("collection_time")))
-    days = rows.groupBy("server_name", "day").agg(F.max("collection_time").alias("snapshot_time"))
-    w = Window.partitionBy("server_name").orderBy("day")
-    days = days.select("*", F.lag("day").over(w).alias("prev_day"), F.lag("snapshot_time").over(w).alias("prev_time"))
-    days = days.filter(F.col("prev_day").isNotNull())
-    props = [F.col(c).cast("string").alias(c) for c in DATABASE_PROPERTIES]
-    cur = rows.select(*key, "day", "created_at", "collection_time", *props)
-    prev = rows.select(*key, F.col("day").alias("prev_day"),
-                       *[F.col(c).cast("string").alias("prev_" + c) for c in DATABASE_PROPERTIES])
-    now = cur.join(days, ["server_name", "day"])
-    before = prev.join(days, ["server_name", "prev_day"])
-    paired = now.join(before, key + ["day", "prev_day", "snapshot_time", "prev_time"], "full_outer")
-    created = F.col("prev_state").isNull()
-    dropped = F.col("state").isNull()
+    # Both windows are partitioned by database, so they share one shuffle; a
+    # copy sits next to its original in time order and is dropped.
+    by_time = Window.partitionBy(*key).orderBy("collection_time")
+    per_db = Window.partitionBy(*key).orderBy("day")
+    rows = (db_props.withColumn("day", F.to_date("collection_time"))
+            .withColumn("copy", F.lag("collection_time").over(by_time).eqNullSafe(F.col("collection_time")))
+            .filter(~F.col("copy")))
+    props = [F.col(c).cast("string") for c in DATABASE_PROPERTIES]
+    rows = rows.select(*key, "day", "collection_time", "created_at",
+                       *[c.alias(n) for c, n in zip(props, DATABASE_PROPERTIES)],
+                       F.lag("day").over(per_db).alias("db_prev_day"), F.lead("day").over(per_db).alias("db_next_day"),
+                       *[F.lag(c).over(per_db).alias("prev_" + n) for c, n in zip(props, DATABASE_PROPERTIES)])
+    per_server = Window.partitionBy("server_name").orderBy("day")
+    days = (db_props.groupBy("server_name", F.to_date("collection_time").alias("day"))
+            .agg(F.max("collection_time").alias("snapshot_time")))
+    days = days.select("server_name", "day", F.lag("day").over(per_server).alias("prev_day"),
+                       F.lag("snapshot_time").over(per_server).alias("prev_time"),
+                       F.lead("day").over(per_server).alias("next_day"),
+                       F.lead("snapshot_time").over(per_server).alias("next_time"))
+    dated = rows.join(days, ["server_name", "day"])
+    compared = F.col("prev_day").isNotNull() & F.col("db_prev_day").eqNullSafe(F.col("prev_day"))
+    created = F.col("prev_day").isNotNull() & ~F.col("db_prev_day").eqNullSafe(F.col("prev_day"))
+    dropped = F.col("next_day").isNotNull() & ~F.col("db_next_day").eqNullSafe(F.col("next_day"))
+    none = F.lit(None).cast("string")
+
+    def event(change: str, at, actor, text):
+        return F.struct(F.lit(change).alias("change"), at.alias("start_time"), actor.alias("login_name"),
+                        text.alias("text"))
+
     create_time = F.when(F.col("created_at") > F.col("prev_time"), F.col("created_at")) \
         .otherwise(F.col("collection_time"))
     alters = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("prev_" + c)),
                                        F.concat_ws("", F.lit(c + ": "), F.coalesce(F.col("prev_" + c), F.lit("null")),
                                                    F.lit(" -> "), F.coalesce(F.col(c), F.lit("null"))))
                                 for c in DATABASE_PROPERTIES]), lambda x: x.isNotNull())
-    events = F.when(created, F.array(F.struct(F.lit("CREATE").alias("change"), create_time.alias("start_time"),
-                                              F.col("owner_sid").alias("login_name"), F.lit(None).cast("string")
-                                              .alias("text")))) \
-        .when(dropped, F.array(F.struct(F.lit("DROP").alias("change"), F.col("snapshot_time").alias("start_time"),
-                                        F.lit(None).cast("string").alias("login_name"),
-                                        F.lit(None).cast("string").alias("text")))) \
-        .otherwise(F.transform(alters, lambda a: F.struct(F.lit("ALTER").alias("change"),
-                                                          F.col("collection_time").alias("start_time"),
-                                                          F.lit(None).cast("string").alias("login_name"),
-                                                          a.alias("text"))))
-    out = paired.select("server_name", "database_name", F.explode(events).alias("e"))
+    empty = F.array().cast("array<struct<change:string,start_time:timestamp,login_name:string,text:string>>")
+    before = (F.when(created, F.array(event("CREATE", create_time, F.col("owner_sid"), none)))
+              .when(compared, F.transform(alters, lambda a: event("ALTER", F.col("collection_time"), none, a)))
+              .otherwise(empty))
+    after = F.when(dropped, F.array(event("DROP", F.col("next_time"), none, none))).otherwise(empty)
+    out = dated.select("server_name", "database_name", F.explode(F.concat(before, after)).alias("e"))
     return out.select("server_name", F.lit(None).cast("bigint").alias("event_id"), F.col("e.start_time"),
                       F.col("e.change"), "database_name", F.col("database_name").alias("object_name"),
                       F.col("e.login_name"), F.lit(None).cast("string").alias("host_name"),
