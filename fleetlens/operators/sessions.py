@@ -236,8 +236,11 @@ def open_transactions(transactions: DataFrame, sessions: DataFrame, requests: Da
     users = dedupe_sessions(sessions).filter(F.col("is_user")).select(*SESSION_KEY, "login_name", "host_name",
                                                                       "program_name")
     reqs = dedupe_requests(requests).select(*SESSION_KEY, F.col("status").alias("request_status"))
-    out = (transactions.join(users, SESSION_KEY).join(reqs, SESSION_KEY, "left")
-           .withColumn("age_s", F.unix_seconds("collection_time") - F.unix_seconds("begin_time")))
+    return _ranked_transactions(transactions.join(users, SESSION_KEY).join(reqs, SESSION_KEY, "left"))
+
+
+def _ranked_transactions(out: DataFrame) -> DataFrame:
+    out = out.withColumn("age_s", F.unix_seconds("collection_time") - F.unix_seconds("begin_time"))
     w = Window.partitionBy(*SNAP).orderBy(F.col("begin_time"), F.col("transaction_id"), F.col("session_id"))
     return out.select(*SESSION_KEY, "transaction_id", "database_name", "login_name", "host_name", "program_name",
                       F.coalesce("request_status", F.lit("idle")).alias("request_status"), "begin_time", "age_s",
@@ -254,24 +257,42 @@ def transactions_from_sessions(sessions: DataFrame, requests: DataFrame) -> Data
     current run of snapshots in which it held an open transaction, and at
     least since the start of the request it is running; ``begin_time`` is
     the earlier of the two, so ages are lower bounds.  Id, type, state and
-    log use are not in the snapshots and stay null.  The run is found with a
-    window per session, bounded by that session's snapshots.
+    log use are not in the snapshots and stay null.  Rows also carry the
+    session's login, host and program and the request's status.
+
+    The sessions are shuffled once, by session: a re-sent copy sits next to
+    its original in time order and is dropped, and the run is found with
+    windows over that same partitioning, bounded by one session's snapshots.
     """
-    sess = dedupe_sessions(sessions).filter(F.col("is_user"))
     per_session = Window.partitionBy("server_name", "session_id", "login_time").orderBy("collection_time")
+    sess = (sessions.filter(F.col("is_user"))
+            .withColumn("copy", F.lag("collection_time").over(per_session).eqNullSafe(F.col("collection_time")))
+            .filter(~F.col("copy")))
     closed = F.when(F.coalesce(F.col("open_transactions"), F.lit(0)) <= 0, 1).otherwise(0)
-    runs = sess.select(*SESSION_KEY, "database_name", "open_transactions", "login_time",
+    runs = sess.select(*SESSION_KEY, "database_name", "open_transactions", "login_time", "login_name", "host_name",
+                       "program_name",
                        F.sum(closed).over(per_session.rowsBetween(Window.unboundedPreceding, Window.currentRow))
                        .alias("run"))
     open_rows = runs.filter(F.col("open_transactions") > 0)
     per_run = Window.partitionBy("server_name", "session_id", "login_time", "run")
-    started = dedupe_requests(requests).select(*SESSION_KEY, F.col("start_time").alias("request_start"))
+    started = dedupe_requests(requests).select(*SESSION_KEY, F.col("start_time").alias("request_start"),
+                                               F.col("status").alias("request_status"))
     out = (open_rows.withColumn("open_since", F.min("collection_time").over(per_run))
            .join(started, SESSION_KEY, "left"))
     return out.select(*SESSION_KEY, F.lit(None).cast("bigint").alias("transaction_id"), "database_name",
                       F.least("open_since", "request_start").alias("begin_time"),
                       F.lit(None).cast("int").alias("type"), F.lit(None).cast("int").alias("state"),
-                      F.lit(None).cast("bigint").alias("log_bytes"))
+                      F.lit(None).cast("bigint").alias("log_bytes"), "login_name", "host_name", "program_name",
+                      "request_status")
+
+
+def open_transactions_from_snapshots(sessions: DataFrame, requests: DataFrame) -> DataFrame:
+    """``open_transactions`` over the transactions that the session snapshots reveal.
+
+    The derived rows already carry their session and request details, so
+    the snapshots are not joined a second time.
+    """
+    return _ranked_transactions(transactions_from_sessions(sessions, requests))
 
 
 def blocking_cycles(requests: DataFrame, sessions: DataFrame, max_length: int | None = None) -> DataFrame:

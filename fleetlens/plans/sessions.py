@@ -62,7 +62,7 @@ def login_activity(spark: SparkSession, root: str) -> DataFrame:
 def open_transactions(spark: SparkSession, root: str) -> DataFrame:
     """User sessions holding open transactions per snapshot, oldest first, with lower-bound ages."""
     t = Tables(spark, root)
-    return ops.open_transactions(ops.transactions_from_sessions(t.sessions, t.requests), t.sessions, t.requests)
+    return ops.open_transactions_from_snapshots(t.sessions, t.requests)
 
 
 def deadlock_events(spark: SparkSession, root: str) -> DataFrame:

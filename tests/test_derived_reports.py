@@ -87,7 +87,11 @@ def test_open_transactions_age_is_the_start_of_the_open_run(spark):
     ]
     req_rows = [req("s", snaps[0], 51, 0, start=snaps[0] - dt.timedelta(minutes=30))]
     s, r = frame(spark, "sessions", sess_rows), frame(spark, "requests", req_rows)
-    out = sessions.open_transactions(sessions.transactions_from_sessions(s, r), s, r).collect()
+    out = sessions.open_transactions_from_snapshots(s, r).collect()
+    tx_columns = ["server_name", "collection_time", "session_id", "transaction_id", "database_name", "begin_time",
+                  "type", "state", "log_bytes"]
+    generic = sessions.open_transactions(sessions.transactions_from_sessions(s, r).select(*tx_columns), s, r)
+    assert sorted(map(tuple, generic.collect())) == sorted(map(tuple, out))
     got = {(row.collection_time, row.session_id): row for row in out}
     assert set(got) == {(snaps[0], 51), (snaps[2], 51), (snaps[3], 51)}
     assert got[(snaps[0], 51)].age_s == 1800 and got[(snaps[0], 51)].request_status == "suspended"
