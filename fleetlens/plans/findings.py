@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import (backups, capacity, config, counters, findings, jobs, logs,
                                  sessions)
+from fleetlens.functions.common import latest_rows
 from fleetlens.sources.tables import Tables
 
 
@@ -27,18 +29,27 @@ def server_vitals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def health_reports(spark: SparkSession, root: str, as_of=None) -> dict[str, DataFrame]:
-    """Every report the health rules read, built from one telemetry folder."""
+    """Every report the health rules read, built from one telemetry folder.
+
+    The rules read only the latest snapshot of the wait profile (per
+    server), of database space (per database) and of active sessions (per
+    server), so those reports are built from that snapshot alone rather than
+    from the whole history.  Each latest snapshot is chosen among the rows
+    the report keeps (non-idle waits with tasks, user sessions), so it is the
+    one the report's own latest row would come from.
+    """
     t = Tables(spark, root)
+    kept_waits = t.wait_stats.filter(counters.not_idle() & (F.col("waiting_tasks_count") != 0))
     return {
         "database_inventory": config.database_inventory(t.db_props, t.db_files, t.backups, t.instances, as_of),
         "backup_coverage": backups.backup_coverage(t.db_props, t.backups, as_of),
-        "database_space": capacity.database_space(t.db_files),
+        "database_space": capacity.database_space(latest_rows(t.db_files, ["server_name", "database_id"])),
         "file_headroom": capacity.file_headroom(t.db_files),
         "job_failures": jobs.job_failures(t.jobs, t.job_runs, as_of),
-        "active_sessions": sessions.active_sessions(t.sessions, t.requests),
+        "active_sessions": sessions.active_sessions(latest_rows(t.sessions.filter(F.col("is_user"))), t.requests),
         "recent_log": logs.clean_log(t.error_log, as_of, preset="recent"),
         "integrity_status": backups.integrity_status(t.db_props, t.backups, as_of),
-        "wait_profile": counters.wait_profile(t.wait_stats),
+        "wait_profile": counters.wait_profile(latest_rows(kept_waits)),
         "instance_profile": config.instance_profile(t.instances, as_of),
         "temp_balance": capacity.temp_balance(t.db_files, t.instances),
         "job_status": jobs.job_status(t.jobs, t.job_runs),

@@ -167,3 +167,28 @@ def test_free_space_trend_days_to_full(spark):
     assert abs(out["E:"].slope_per_day + 50.0) < 1e-9 and out["E:"].days_to_full == 17 and out["E:"].status == "WARN"
     assert abs(out["db"].slope_per_day - 1.0) < 1e-9 and out["db"].days_to_full is None
     assert out["flat"].slope_per_day == 0.0
+
+
+def test_health_findings_from_latest_snapshots_equal_those_from_full_history(spark, root):
+    from fleetlens.operators import backups, capacity, config, counters, findings, jobs, logs, sessions
+    from fleetlens.plans import findings as finding_plans
+    from fleetlens.sources.tables import Tables
+    t = Tables(spark, root)
+    full = {
+        "database_inventory": config.database_inventory(t.db_props, t.db_files, t.backups, t.instances, None),
+        "backup_coverage": backups.backup_coverage(t.db_props, t.backups, None),
+        "database_space": capacity.database_space(t.db_files),
+        "file_headroom": capacity.file_headroom(t.db_files),
+        "job_failures": jobs.job_failures(t.jobs, t.job_runs, None),
+        "active_sessions": sessions.active_sessions(t.sessions, t.requests),
+        "recent_log": logs.clean_log(t.error_log, None, preset="recent"),
+        "integrity_status": backups.integrity_status(t.db_props, t.backups, None),
+        "wait_profile": counters.wait_profile(t.wait_stats),
+        "instance_profile": config.instance_profile(t.instances, None),
+        "temp_balance": capacity.temp_balance(t.db_files, t.instances),
+        "job_status": jobs.job_status(t.jobs, t.job_runs),
+        "failed_logins": logs.failed_logins(t.error_log),
+    }
+    want = sorted(map(tuple, findings.health_findings(full).collect()), key=repr)
+    got = sorted(map(tuple, finding_plans.health_findings(spark, root).collect()), key=repr)
+    assert got == want and got
