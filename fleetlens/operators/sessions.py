@@ -38,7 +38,7 @@ def active_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFra
     the statement it is running, cut from its batch at its UTF-16 offsets.
     """
     reqs = dedupe_requests(requests)
-    users = dedupe_sessions(sessions).filter(F.col("is_user")).select(*SESSION_KEY, "login_name", "host_name")
+    users = dedupe_sessions(sessions.filter(F.col("is_user"))).select(*SESSION_KEY, "login_name", "host_name")
     blockers = blocker_ids(reqs).withColumn("is_blocker", F.lit(True))
     out = (reqs.join(users, SESSION_KEY)
            .join(blockers, SESSION_KEY, "left")
@@ -59,7 +59,7 @@ def active_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFra
 def active_sessions(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """All user sessions, idle ones included, with their request's wait and elapsed seconds."""
     reqs = dedupe_requests(requests).select(*SESSION_KEY, "command", "wait_ms", "elapsed_ms")
-    users = dedupe_sessions(sessions).filter(F.col("is_user"))
+    users = dedupe_sessions(sessions.filter(F.col("is_user")))
     out = users.join(reqs, SESSION_KEY, "left")
     return out.select(*SESSION_KEY, "login_name", "host_name", "program_name", "database_name", "status",
                       "open_transactions", "command",
@@ -71,7 +71,7 @@ def connections_by_database(sessions: DataFrame, requests: DataFrame) -> DataFra
     """Per snapshot and database: user sessions in total, running, in a transaction, blocked."""
     reqs = dedupe_requests(requests).select(
         *SESSION_KEY, F.col("status").alias("request_status"), "blocking_session_id")
-    users = dedupe_sessions(sessions).filter(F.col("is_user"))
+    users = dedupe_sessions(sessions.filter(F.col("is_user")))
     out = users.join(reqs, SESSION_KEY, "left")
     return (out.groupBy(*SNAP, "database_name")
             .agg(F.count("*").alias("total"),
@@ -233,7 +233,7 @@ def open_transactions(transactions: DataFrame, sessions: DataFrame, requests: Da
     database_name, begin_time, type, state, log_bytes.  Rank 1 is the oldest
     (ties: transaction id, then session id).
     """
-    users = dedupe_sessions(sessions).filter(F.col("is_user")).select(*SESSION_KEY, "login_name", "host_name",
+    users = dedupe_sessions(sessions.filter(F.col("is_user"))).select(*SESSION_KEY, "login_name", "host_name",
                                                                       "program_name")
     reqs = dedupe_requests(requests).select(*SESSION_KEY, F.col("status").alias("request_status"))
     return _ranked_transactions(transactions.join(users, SESSION_KEY).join(reqs, SESSION_KEY, "left"))

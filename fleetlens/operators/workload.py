@@ -33,10 +33,10 @@ def flatten_text(col: str, max_chars: int = 500):
 def capture_top_plans(qs_runtime: DataFrame, qs_plans: DataFrame, as_of=None, n: int = 50) -> DataFrame:
     """Per database, the non-internal plans with the highest mean CPU in its latest closed interval."""
     now = ts_lit(as_of)
-    rt = dedupe_runtime(qs_runtime).filter(F.col("interval_end") <= now)
+    rt = dedupe_runtime(qs_runtime.filter(F.col("interval_end") <= now))
     latest = rt.groupBy(*DB).agg(F.max("interval_end").alias("interval_end"))
     last = rt.join(latest, DB + ["interval_end"], "left_semi")
-    plans = dedupe_plans(qs_plans).filter(~F.col("is_internal")).select(*PLAN_KEY, "query_id", "query_text")
+    plans = dedupe_plans(qs_plans.filter(~F.col("is_internal"))).select(*PLAN_KEY, "query_id", "query_text")
     ranked = top_n(last.join(plans, PLAN_KEY), DB, [F.col("avg_cpu_us").desc(), F.col("plan_id")], n)
     return ranked.select(*DB, "interval_start", "plan_id", "query_id",
                          flatten_text("query_text").alias("query_text"), "executions", "avg_cpu_us",
@@ -222,7 +222,7 @@ def procedures_from_query_store(qs_plans: DataFrame, qs_runtime: DataFrame) -> D
     collection time, so one ranking covers the server.  Writes are not
     recorded and stay null.
     """
-    calls = (dedupe_plans(qs_plans).filter(~F.col("is_internal"))
+    calls = (dedupe_plans(qs_plans.filter(~F.col("is_internal")))
              .select(*PLAN_KEY, F.regexp_extract("query_text", PROCEDURE_CALL, 1).alias("name"))
              .filter(F.col("name") != ""))
     totals = _plan_totals(qs_runtime)
