@@ -315,10 +315,10 @@ def blocking_cycles(requests: DataFrame, sessions: DataFrame, max_length: int |
     sorted members, and a victim: the member with the least CPU used, which
     is the cheapest to roll back, with its login and command.
     """
-    reqs = dedupe_requests(requests)
-    edges = (reqs.filter((F.col("blocking_session_id") != 0)
-                         & (F.col("blocking_session_id") != F.col("session_id")))
-             .select(*SNAP, "session_id", F.col("blocking_session_id").alias("ahead")))
+    # Ring members all wait, so only waiting requests are deduplicated and shuffled.
+    reqs = dedupe_requests(requests.filter((F.col("blocking_session_id") != 0)
+                                           & (F.col("blocking_session_id") != F.col("session_id"))))
+    edges = reqs.select(*SNAP, "session_id", F.col("blocking_session_id").alias("ahead"))
     if max_length is None:
         biggest = edges.groupBy(*SNAP).count().agg(F.max("count")).first()[0] or 0
     else:
