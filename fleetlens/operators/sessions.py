@@ -352,6 +352,21 @@ def blocking_cycles(requests: DataFrame, sessions: DataFrame, max_length: int |
                     F.col("victim.wait_type").alias("victim_wait_type")))
 
 
+def ring_trend(rings: DataFrame) -> DataFrame:
+    """Blocking rings per server and UTC hour of day over the whole history.
+
+    ``rings`` is the output of ``blocking_cycles``.  Per (server, hour):
+    rings seen, snapshots with at least one ring, sessions caught in rings,
+    the largest ring, and the first and last time one was seen, so the hours
+    prone to deadlocks stand out.  Ring rows are few, and each group's
+    counts combine map-side.
+    """
+    return (rings.groupBy("server_name", F.hour("collection_time").alias("hour"))
+            .agg(F.count("*").alias("rings"), F.count_distinct("collection_time").alias("snapshots"),
+                 F.sum("processes").alias("sessions"), F.max("processes").alias("largest"),
+                 F.min("collection_time").alias("first_seen"), F.max("collection_time").alias("last_seen")))
+
+
 def temp_consumers(session_space: DataFrame, sessions: DataFrame, requests: DataFrame, top: int | None = None,
                    min_session_id: int = 50) -> DataFrame:
     """Sessions over id 50 that allocated temp pages, ranked by gross MB per snapshot.

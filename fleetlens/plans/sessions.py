@@ -69,3 +69,9 @@ def deadlock_events(spark: SparkSession, root: str) -> DataFrame:
     """Deadlocks caught in progress: blocking rings in each request snapshot, with a victim."""
     t = Tables(spark, root)
     return ops.blocking_cycles(t.requests, t.sessions)
+
+
+def deadlock_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Blocking rings per server and hour of day, to show when deadlocks tend to happen."""
+    t = Tables(spark, root)
+    return ops.ring_trend(ops.blocking_cycles(t.requests, t.sessions))

@@ -204,3 +204,15 @@ def test_procedures_and_plan_usage_from_query_store(spark):
     assert (health["Prepared"].plans, health["Prepared"].single_use) == (1, 1)
     assert (health["Adhoc"].plans, health["Adhoc"].uses, health["Adhoc"].single_use) == (1, 0, 0)
     assert health["Adhoc"].status == "OK" and health["Prepared"].status == "OK"
+
+
+def test_ring_trend_groups_rings_by_server_and_hour(spark):
+    rings = spark.createDataFrame(
+        [("s", t(3, 9, 5), 1, 2), ("s", t(3, 9, 5), 7, 3), ("s", t(4, 9, 40), 2, 2), ("s", t(4, 17), 4, 2),
+         ("u", t(4, 9), 1, 5)],
+        "server_name string, collection_time timestamp, cycle_id int, processes int")
+    out = {(r.server_name, r.hour): r for r in sessions.ring_trend(rings).collect()}
+    assert set(out) == {("s", 9), ("s", 17), ("u", 9)}
+    r = out[("s", 9)]
+    assert (r.rings, r.snapshots, r.sessions, r.largest) == (3, 2, 7, 3)
+    assert (r.first_seen, r.last_seen) == (t(3, 9, 5), t(4, 9, 40))
