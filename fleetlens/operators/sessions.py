@@ -339,8 +339,11 @@ def blocking_cycles(requests: DataFrame, sessions: DataFrame, max_length: int |
     on_ring = state.select(*SNAP, F.col("ahead").alias("session_id")).distinct()
     # Walking 2**k from a ring member covers its whole ring, so ``low`` is the ring's least member.
     ring = on_ring.join(state.select(*SESSION_KEY, F.col("low").alias("cycle_id")), SESSION_KEY)
+    # Only ring members' sessions are looked up: the semi join runs before copy removal, so the
+    # session table is not shuffled whole (the ring keys are broadcast when their measured size allows).
+    members = dedupe_sessions(sessions.join(ring.select(*SESSION_KEY), SESSION_KEY, "left_semi"))
     who = (ring.join(reqs.select(*SESSION_KEY, "cpu_ms", "command", "wait_type"), SESSION_KEY, "left")
-           .join(dedupe_sessions(sessions).select(*SESSION_KEY, "login_name"), SESSION_KEY, "left"))
+           .join(members.select(*SESSION_KEY, "login_name"), SESSION_KEY, "left"))
     return (who.groupBy(*SNAP, "cycle_id")
             .agg(F.count("*").alias("processes"), F.sort_array(F.collect_list("session_id")).alias("members"),
                  F.min_by(F.struct("session_id", "login_name", "command", "wait_type"),
