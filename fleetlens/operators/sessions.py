@@ -295,6 +295,24 @@ def open_transactions_from_snapshots(sessions: DataFrame, requests: DataFrame) -
     return _ranked_transactions(transactions_from_sessions(sessions, requests))
 
 
+def transaction_offenders(open_tx: DataFrame) -> DataFrame:
+    """Per server and login: who holds transactions open longest.
+
+    ``open_tx`` is the output of ``open_transactions``.  Per (server, login):
+    the longest age seen, the session and snapshot it was seen in, the
+    number of snapshots with an open transaction, the distinct sessions
+    involved, and the last time one was open.  Ties on the age go to the
+    later snapshot, then the higher session id.
+    """
+    worst = F.struct("age_s", "collection_time", "session_id")
+    return (open_tx.groupBy("server_name", "login_name")
+            .agg(F.max(worst).alias("w"), F.count("*").alias("open_snapshots"),
+                 F.count_distinct("session_id").alias("sessions"), F.max("collection_time").alias("last_seen"))
+            .select("server_name", "login_name", F.col("w.age_s").alias("max_age_s"),
+                    F.col("w.session_id").alias("max_age_session_id"),
+                    F.col("w.collection_time").alias("max_age_seen_at"), "open_snapshots", "sessions", "last_seen"))
+
+
 def blocking_cycles(requests: DataFrame, sessions: DataFrame, max_length: int | None = None) -> DataFrame:
     """Blocking cycles per snapshot: sessions that wait on each other in a ring, i.e. a deadlock in progress.
 

@@ -75,3 +75,9 @@ def deadlock_trend(spark: SparkSession, root: str) -> DataFrame:
     """Blocking rings per server and hour of day, to show when deadlocks tend to happen."""
     t = Tables(spark, root)
     return ops.ring_trend(ops.blocking_cycles(t.requests, t.sessions))
+
+
+def open_transaction_offenders(spark: SparkSession, root: str) -> DataFrame:
+    """Logins that hold transactions open longest, from the session snapshots."""
+    t = Tables(spark, root)
+    return ops.transaction_offenders(ops.open_transactions_from_snapshots(t.sessions, t.requests))

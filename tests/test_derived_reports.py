@@ -216,3 +216,15 @@ def test_ring_trend_groups_rings_by_server_and_hour(spark):
     r = out[("s", 9)]
     assert (r.rings, r.snapshots, r.sessions, r.largest) == (3, 2, 7, 3)
     assert (r.first_seen, r.last_seen) == (t(3, 9, 5), t(4, 9, 40))
+
+
+def test_transaction_offenders_keep_the_longest_age_per_login(spark):
+    rows = spark.createDataFrame(
+        [("s", t(2, 0), 51, "ann", 600), ("s", t(2, 4), 51, "ann", 15000), ("s", t(2, 8), 52, "ann", 15000),
+         ("s", t(2, 8), 60, "bob", 5), ("u", t(2, 8), 51, "ann", 1)],
+        "server_name string, collection_time timestamp, session_id int, login_name string, age_s long")
+    out = {(r.server_name, r.login_name): r for r in sessions.transaction_offenders(rows).collect()}
+    ann = out[("s", "ann")]
+    assert (ann.max_age_s, ann.max_age_session_id, ann.max_age_seen_at) == (15000, 52, t(2, 8))
+    assert (ann.open_snapshots, ann.sessions, ann.last_seen) == (3, 2, t(2, 8))
+    assert out[("u", "ann")].max_age_s == 1 and out[("s", "bob")].sessions == 1
