@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,29 +39,21 @@ def build_session(master: str | None = None, app_name: str = "fleetlens",
 def storage_dir(spark: SparkSession) -> str:
     """Folder for stored tables and stream checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir`` (a shared file system path).
-    Only a local-mode session without that setting gets a fresh folder under
-    the system temp directory, which is then recorded as the setting.
+    Uses the cluster's ``spark.checkpoint.dir``, which must be a path that all
+    executors share.  Only a local-mode session without that setting gets a
+    fresh folder under the system temp directory, kept for the session.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    context_dir = spark.sparkContext.getCheckpointDir()
-    if conf_dir and not context_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-    conf_dir = conf_dir or context_dir
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
-    local = tempfile.mkdtemp(prefix="fleetlens-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not conf_dir:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
+        conf_dir = tempfile.mkdtemp(prefix="fleetlens-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(conf_dir)
+    return conf_dir.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the storage folder for one run of a stateful job."""
-    path = f"{storage_dir(spark)}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh sub-folder of the storage folder for one run of a stateful job; its first writer creates it."""
+    return f"{storage_dir(spark)}/{name}/{uuid.uuid4().hex}"
