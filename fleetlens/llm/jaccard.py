@@ -41,7 +41,7 @@ BAND = 1.5
 SMALL = 24
 BLOCK = 2000
 
-SKETCH = "doc_id long, version long, n long, digest1 long, digest2 long, bits binary, keys array<long>"
+SKETCH = "doc_id long, version long, row_key long, n long, digest1 long, digest2 long, bits binary, keys array<long>"
 
 
 def _difference(sizes, percent: int):
@@ -83,11 +83,11 @@ def sketches(docs: DataFrame, percent: int) -> DataFrame:
                 rows.append((len(hashes), *digests, bits.tobytes(), sketch_keys(hashes, percent).view(np.int64)))
             n, one, two, bits, keys = zip(*rows) if rows else ([],) * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("version"), *(pa.array(x, pa.int64()) for x in (n, one, two)),
+                [batch.column("doc_id"), batch.column("version"), batch.column("row_key"), *(pa.array(x, pa.int64()) for x in (n, one, two)),
                  pa.array(bits, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "version", "n", "digest1", "digest2", "bits", "keys"])
+                names=["doc_id", "version", "row_key", "n", "digest1", "digest2", "bits", "keys"])
 
-    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(sketch, SKETCH)
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.xxhash64("doc_id", "text").alias("row_key"), "text").mapInArrow(sketch, SKETCH)
 
 
 def _bits(column) -> np.ndarray:
@@ -113,9 +113,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
     """The pairs (a, b) whose shingle sets are similar enough."""
     pairs = stored(pairs, "jaccard-candidates")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = stored(sets.select("node", F.col("doc_id").alias("id"), F.col("version").alias("text_version")).join(wanted, "node"), "jaccard-wanted")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    found = texts.join(wanted, (F.col("version") == F.col("text_version")) & F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text")
+    wanted = stored(sets.select("node", "row_key", "version").join(wanted, "node"), "jaccard-wanted")
+    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("version"))
+    found = texts.join(wanted, ["row_key", "version"]).select("node", "text")
 
     def hashed(batches):
         for batch in batches:
@@ -141,7 +141,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
 
 
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """Group documents by similar text: doc_id, n_shingles and component_id for every row.
+    """Group documents by similar text: doc_id, n_shingles, component_id, row_key, version and is_first for every row.
 
     Two documents are linked if their sets of five-word shingles have at least
     ``percent`` hundredths of their union in common (70 or more).  component_id is
@@ -149,17 +149,20 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     in lower case.  A text with fewer than five words has one shingle, all of it.
     A null text or one without words has none and is linked with nothing.
     Equal sets are compared once, so many copies of a text cost no more than one.
+    is_first marks the document of each group that comes first by doc_id (null last) and then text;
+    row_key and version are hashes of (doc_id, text) and of text.
     """
     if not 70 <= percent <= 100:
         raise ValueError("similarity must be 70 to 100 percent")
     table = stored(sketches(docs, percent), "jaccard-sketches")
     digests = ["digest1", "digest2", "n"]
     # A set's first document stands for all that have the same set.
-    nodes = stored(table.filter("n > 0").groupBy(*digests).agg(F.min(F.struct("doc_id", "version")).alias("first"), F.min("doc_id").alias("smallest"))
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "version", "row_key")
+    nodes = stored(table.filter("n > 0").groupBy(*digests).agg(F.min(place).alias("first"))
                    .withColumn("node", F.monotonically_increasing_id()), "jaccard-nodes")
-    firsts = nodes.select("node", *digests, F.col("first.doc_id").alias("first_id"), F.col("first.version").alias("first_version"))
-    sets = stored(table.join(firsts, digests).filter(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("version") == F.col("first_version")))
-                  .dropDuplicates(["node"]).select("node", "doc_id", "version", "n", "bits", "keys"), "jaccard-nodes")
+    firsts = nodes.select("node", F.col("first.row_key").alias("row_key"), F.col("first.version").alias("version"))
+    sets = stored(table.join(firsts, ["row_key", "version"]).dropDuplicates(["node"])
+                  .select("node", "row_key", "version", "n", "bits", "keys"), "jaccard-nodes")
 
     light = sets.select("node", "n", "bits")
     groups = stored(_groups(sets).join(light, "node"), "jaccard-groups")
@@ -202,9 +205,11 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     more = _verified(rest.mapInArrow(across, "a long, b long").distinct(), sets, docs, percent)
     components = connected_components(links.union(more))
 
-    found = stored(nodes.select("node", *digests, "smallest").join(components, "node", "left")
+    found = stored(nodes.select("node", *digests, "first").join(components, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")), "jaccard-components")
-    smallest = found.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = found.join(smallest, "component").select(*digests, "component_id")
-    return table.select("doc_id", *digests).join(named, digests, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    firsts = found.groupBy("component").agg(F.min("first").alias("group_first"))
+    named = found.join(firsts, "component").select(*digests, "group_first")
+    first = F.col("group_first")
+    return table.select("doc_id", "row_key", "version", *digests).join(named, digests, "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce(first["doc_id"], "doc_id").alias("component_id"), "row_key", "version",
+        (first.isNull() | (first["row_key"] == F.col("row_key")) & (first["version"] == F.col("version"))).alias("is_first"))

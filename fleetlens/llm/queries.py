@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import exact, jaccard, language, lines, mixing, sentence_pieces, token_counts, token_files, urls
+from fleetlens.llm import exact, jaccard, language, lines, mixing, neighbours, sentence_pieces, token_counts, token_files, urls
 from fleetlens.llm.workspace import stored
 from fleetlens.session import new_run_dir
 from fleetlens.sources.tables import table_path
@@ -41,9 +41,14 @@ def write_token_files(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
 def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share three quarters or more of their five-word shingles."""
-    return jaccard.similar_documents(_table(spark, root, "documents"))
+    return jaccard.similar_documents(_table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
