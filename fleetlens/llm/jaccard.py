@@ -41,7 +41,7 @@ BAND = 1.5
 SMALL = 24
 BLOCK = 2000
 
-SKETCH = "doc_id long, version long, row_key long, n long, digest1 long, digest2 long, bits binary, keys array<long>"
+SKETCH = "doc_id long, version long, row_key long, node long, n long, bits binary, keys array<long>"
 
 
 def _difference(sizes, percent: int):
@@ -72,20 +72,20 @@ def sketch_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, percent: int) -> DataFrame:
-    """Size, digest, bit sketch and cell keys of every document's set of five-word shingles."""
+    """Every document's set of five-word shingles: its number ``node`` (a hash, so equal sets are one node), size, bit sketch and cell keys."""
     def sketch(batches):
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 hashes = shingle_hashes(text.as_py() or "")
                 bits = np.packbits(np.bincount((hashes >> np.uint64(8) & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1)
-                digests = [int(np.sum(mixed(hashes + np.uint64(i)), dtype=np.uint64).astype(np.int64)) for i in (0, 1)]
-                rows.append((len(hashes), *digests, bits.tobytes(), sketch_keys(hashes, percent).view(np.int64)))
-            n, one, two, bits, keys = zip(*rows) if rows else ([],) * 5
+                node = int(np.sum(mixed(hashes), dtype=np.uint64).astype(np.int64))
+                rows.append((node, len(hashes), bits.tobytes(), sketch_keys(hashes, percent).view(np.int64)))
+            node, n, bits, keys = zip(*rows) if rows else ([],) * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("version"), batch.column("row_key"), *(pa.array(x, pa.int64()) for x in (n, one, two)),
+                [batch.column("doc_id"), batch.column("version"), batch.column("row_key"), *(pa.array(x, pa.int64()) for x in (node, n)),
                  pa.array(bits, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "version", "row_key", "n", "digest1", "digest2", "bits", "keys"])
+                names=["doc_id", "version", "row_key", "node", "n", "bits", "keys"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("version"), F.xxhash64("doc_id", "text").alias("row_key"), "text").mapInArrow(sketch, SKETCH)
 
@@ -94,26 +94,25 @@ def _bits(column) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=np.uint64).reshape(-1, BITS // 64)
 
 
-def _groups(sets: DataFrame) -> DataFrame:
+def _groups(table: DataFrame) -> DataFrame:
     """(pivot, node) for all sets with an equal cell, the pivot being the smallest node of the cell.
 
     A similar pair has about twenty equal cells at least where all CELLS are in use, so
     each set can do without its two most common ones; those are mostly cells with
     one line that very many texts have.
     """
-    keys = sets.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    band = F.shiftleft(F.lit(1), 6).cast("long") - 1
-    common = W.partitionBy("node", F.col("key").bitwiseAND(band)).orderBy(F.desc("members"), "key")
-    ranked = keys.join(shared, "key").join(sets.select("node", "n"), "node").withColumn("place", F.row_number().over(common))
+    keys = table.select("node", "n", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
+    shared = shared.filter("pivot != last").drop("last")
+    ranked = keys.join(shared, "key").distinct()
+    common = W.partitionBy("node", F.col("key").bitwiseAND(F.lit(63).cast("long"))).orderBy(F.desc("members"), "key")
+    ranked = ranked.withColumn("place", F.row_number().over(common))
     return ranked.filter(f"place > 2 or n < {4 * CELLS}").select("pivot", "node").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    pairs = stored(pairs, "jaccard-candidates")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = stored(sets.select("node", "row_key", "version").join(wanted, "node"), "jaccard-wanted")
+def _hashes(nodes: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingle hashes of the given nodes (node, hashes), from the text of each one's first document."""
+    wanted = stored(firsts.select("node", "first.row_key", "first.version").join(nodes, "node"), "jaccard-wanted")
     texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("version"))
     found = texts.join(wanted, ["row_key", "version"]).select("node", "text")
 
@@ -122,8 +121,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
             hashes = [shingle_hashes(text.as_py()).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(hashes, pa.binary())], names=["node", "hashes"])
 
-    hashes = stored(found.dropDuplicates(["node"]).mapInArrow(hashed, "node long, hashes binary"), "jaccard-sets")
+    return stored(found.mapInArrow(hashed, "node long, hashes binary").dropDuplicates(["node"]), "jaccard-sets")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
 
+
+def _verified(pairs: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough."""
     def compare(batches):
         for batch in batches:
             similar = []
@@ -155,17 +161,10 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     if not 70 <= percent <= 100:
         raise ValueError("similarity must be 70 to 100 percent")
     table = stored(sketches(docs, percent), "jaccard-sketches")
-    digests = ["digest1", "digest2", "n"]
-    # A set's first document stands for all that have the same set.
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "version", "row_key")
-    nodes = stored(table.filter("n > 0").groupBy(*digests).agg(F.min(place).alias("first"))
-                   .withColumn("node", F.monotonically_increasing_id()), "jaccard-nodes")
-    firsts = nodes.select("node", F.col("first.row_key").alias("row_key"), F.col("first.version").alias("version"))
-    sets = stored(table.join(firsts, ["row_key", "version"]).dropDuplicates(["node"])
-                  .select("node", "row_key", "version", "n", "bits", "keys"), "jaccard-nodes")
-
-    light = sets.select("node", "n", "bits")
-    groups = stored(_groups(sets).join(light, "node"), "jaccard-groups")
+    firsts = stored(table.filter("n > 0").groupBy("node").agg(F.min(place).alias("first")), "jaccard-firsts")
+    light = stored(table.filter("n > 0").select("node", "n", "bits").dropDuplicates(["node"]), "jaccard-bits")
+    groups = stored(_groups(table), "jaccard-groups")
 
     def near_pivot(batches):
         for pdf in batches:
@@ -173,15 +172,16 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
             yield pdf.loc[apart <= _difference(pdf["n"] + pdf["pivot_n"], percent), ["pivot", "node"]].set_axis(["a", "b"], axis=1)
 
     pivots = light.select(F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("bits").alias("pivot_bits"))
-    stars = groups.filter("pivot != node").join(pivots, "pivot").mapInPandas(near_pivot, "a long, b long")
-    links = _verified(stars, sets, docs, percent)
+    stars = stored(groups.filter("pivot != node").join(light, "node").join(pivots, "pivot").mapInPandas(near_pivot, "a long, b long"), "jaccard-stars")
+    hashes = _hashes(_ends(stars), firsts, docs)
+    links = _verified(stars, hashes, percent)
 
     components = connected_components(links)
     labelled = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_groups = labelled.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.min("component").alias("low"),
                                                 F.max("component").alias("high")).filter("low != high").select("pivot", "blocks")
     member = F.struct("node", "component", "n", "bits")
-    blocks = stored(labelled.join(open_groups, "pivot").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    blocks = stored(labelled.join(open_groups, "pivot").join(light, "node").withColumn("block", F.pmod(F.hash("node"), "blocks"))
                     .groupBy("pivot", "block").agg(F.collect_list(member).alias("members")), "jaccard-blocks")
 
     def across(batches):
@@ -202,14 +202,14 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     others = blocks.select(F.col("pivot").alias("same"), F.col("block").alias("other_block"), F.col("members").alias("others"))
     rest = blocks.join(others, (F.col("pivot") == F.col("same")) & (F.col("block") <= F.col("other_block"))).select("members", "others")
-    more = _verified(rest.mapInArrow(across, "a long, b long").distinct(), sets, docs, percent)
+    pairs = stored(rest.mapInArrow(across, "a long, b long").distinct(), "jaccard-pairs")
+    new = _hashes(_ends(pairs).join(hashes, "node", "left_anti"), firsts, docs)
+    more = _verified(pairs, hashes.union(new), percent)
     components = connected_components(links.union(more))
 
-    found = stored(nodes.select("node", *digests, "first").join(components, "node", "left")
-                   .withColumn("component", F.coalesce("component", "node")), "jaccard-components")
-    firsts = found.groupBy("component").agg(F.min("first").alias("group_first"))
-    named = found.join(firsts, "component").select(*digests, "group_first")
+    found = stored(firsts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "jaccard-components")
+    named = found.join(found.groupBy("component").agg(F.min("first").alias("group_first")), "component").select("node", "group_first")
     first = F.col("group_first")
-    return table.select("doc_id", "row_key", "version", *digests).join(named, digests, "left").select(
+    return table.select("doc_id", "row_key", "version", "node", "n").join(named, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce(first["doc_id"], "doc_id").alias("component_id"), "row_key", "version",
         (first.isNull() | (first["row_key"] == F.col("row_key")) & (first["version"] == F.col("version"))).alias("is_first"))
