@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.shingles import mixed, shingle_hashes
-from fleetlens.llm.workspace import stored
+from fleetlens.llm.workspace import stored, with_maybe
 
 CELLS = 64
 BITS = 2048
@@ -114,6 +114,7 @@ def _hashes(nodes: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """The shingle hashes of the given nodes (node, hashes), from the text of each one's first document."""
     wanted = stored(firsts.select("node", "first.row_key", "first.version").join(nodes, "node"), "jaccard-wanted")
     texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("version"))
+    texts = with_maybe(texts, "row_key", wanted).filter("maybe")
     found = texts.join(wanted, ["row_key", "version"]).select("node", "text")
 
     def hashed(batches):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.workspace import stored
+from fleetlens.llm.workspace import stored, with_maybe
 
 QUARTERS = 4
 
@@ -55,8 +55,8 @@ def repeated_lines(docs: DataFrame, shortest: int = 20) -> DataFrame:
     probes = distinct.select(F.explode("keys").alias("key"), F.col("hash").alias("probe"))
     pairs = stored(indexed.join(probes, "key").filter("indexed != probe")
                    .select(F.least("indexed", "probe").alias("one"), F.greatest("indexed", "probe").alias("other")).distinct(), "line-pairs")
-    wanted = pairs.select(F.col("one").alias("hash")).union(pairs.select("other")).distinct()
-    texts = stored(lines.join(wanted, "hash").groupBy("hash").agg(F.min("line").alias("line"), F.min("place").alias("first")), "line-texts")
+    wanted = stored(pairs.select(F.col("one").alias("hash")).union(pairs.select("other")).distinct(), "line-wanted")
+    texts = stored(with_maybe(lines, "hash", wanted).filter("maybe").join(wanted, "hash").groupBy("hash").agg(F.min("line").alias("line"), F.min("place").alias("first")), "line-texts")
     one = texts.select(F.col("hash").alias("one"), F.col("line").alias("line1"), F.col("first").alias("first1"))
     other = texts.select(F.col("hash").alias("other"), F.col("line").alias("line2"), F.col("first").alias("first2"))
     near = (pairs.join(one, "one").join(other, "other").filter(F.levenshtein("line1", "line2", 1) >= 0)
@@ -74,9 +74,13 @@ def without_repeated_lines(docs: DataFrame, shortest: int = 20) -> DataFrame:
 
     Texts without such lines, empty and null ones stay as they are (a null text has 0 lines).
     """
-    gone = repeated_lines(docs, shortest).select(F.col("doc_id").alias("id"), "version", "numbers")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64("text").alias("text_version"))
-    joined = rows.join(gone, (F.col("text_version") == F.col("version")) & F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
+    gone = stored(repeated_lines(docs, shortest).select(F.col("doc_id").alias("id"), "version", "numbers"), "lines-gone")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64("text").alias("version"))
+    rows = with_maybe(rows, "version", gone)
+    whole = rows.filter("not maybe").select("doc", F.lit(None).cast("array<int>").alias("numbers"))
+    cut = rows.filter("maybe").withColumnRenamed("version", "text_version")
+    joined = cut.join(gone, (F.col("text_version") == F.col("version")) & F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
+    joined = whole.union(joined.select("doc", "numbers"))
     lines = F.split("doc.text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("numbers", i)), "\n")
     return joined.select(
