@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIGESTS_PER_SHARD = 50_000
-ROWS_PER_LOOKUP = 200_000
+DIGESTS_PER_SHARD = 5_000
+ROWS_PER_LOOKUP = 20_000
 
 SHARD = "shard int, levels array<binary>, digests binary, batches array<string>, rows array<long>, ids array<long>, sizes array<long>"
 FOUND = "batch string, row long, doc_id long, n_chars long, digest binary, keep_batch string, keep_row long, keep_id long, group_size long"

@@ -35,7 +35,7 @@ class PieceModel:
     dummy leading space and byte fallback are taken; others raise ValueError.
     """
 
-    def __init__(self, content: bytes, kind: str = "bpe", cached_words: int = 400_000):
+    def __init__(self, content: bytes, kind: str = "bpe", cached_words: int = 800_000):
         if kind not in ("bpe", "unigram"):
             raise ValueError(f"unknown model kind {kind!r}")
         sp = sentencepiece.SentencePieceProcessor(model_proto=content)

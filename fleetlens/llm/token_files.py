@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
 SLICE_CHARS = 1_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 SEGMENT = "part int, segment int, n_ids long, doc_ids array<long>, sizes array<long>, planes array<binary>"
 INDEX = "part int, segment int, start long, n_ids long"
