@@ -28,9 +28,9 @@ TREES = 8
 LEAF = 200
 ROUNDS = 3
 #: The walk expands so many vectors of each query at a time, and ends with the best so many all expanded.
-STEP = 48
+STEP = 100
 WIDTH = 400
-STEPS = 9
+STEPS = 5
 
 EDGES = "node long, other long, near float"
 
@@ -155,8 +155,9 @@ def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
         for _ in range(STEPS):
             state = seen.withColumn("open", F.sum(F.when(F.col("done"), 0).otherwise(1)).over(best.rowsBetween(W.unboundedPreceding, 0)))
             state = state.withColumn("next", ~F.col("done") & (F.col("open") <= STEP))
-            limits = seen.groupBy("query").agg(F.when(F.count(F.lit(1)) < WIDTH, F.lit(-2.0)).otherwise(F.min("near")).cast("float").alias("limit"))
-            frontier = state.filter("next").select("query", "node").join(vectors, "query").join(limits, "query")
+            every = W.partitionBy("query")
+            limit = F.when(F.count(F.lit(1)).over(every) < WIDTH, F.lit(-2.0)).otherwise(F.min("near").over(every)).cast("float")
+            frontier = state.withColumn("limit", limit).filter("next").select("query", "node", "limit").join(vectors, "query")
             found = frontier.join(lists, "node").select("query", "query_vector", "limit", "others", "vectors").mapInArrow(
                 visit, "query long, node long, near float")
             merged = (state.select("query", "node", "near", (F.col("done") | F.col("next")).alias("done"))

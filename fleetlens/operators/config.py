@@ -179,7 +179,7 @@ def config_checks(instances: DataFrame, db_props: DataFrame, db_files: DataFrame
               .join(natives, "server_name", "left"))
     db_counts = per_db.groupBy("server_name").agg(
         F.count_if(online & F.col("has_recent_full").isNull()).alias("no_backup"),
-        F.count_if(online & (F.col("last_check") < now - F.expr("INTERVAL 7 DAYS"))).alias("no_check"),
+        F.count_if(online & (F.col("last_check").isNull() | (F.col("last_check") < now - F.expr("INTERVAL 7 DAYS")))).alias("no_check"),
         F.count_if(F.col("auto_shrink")).alias("auto_shrink"),
         F.count_if(F.col("auto_close")).alias("auto_close"),
         F.count_if(online & (F.col("page_verify") != "CHECKSUM")).alias("no_checksum"),

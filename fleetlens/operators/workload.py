@@ -159,7 +159,7 @@ def top_queries(qs_runtime: DataFrame, qs_plans: DataFrame, by: str = "cpu", n:
     ranked = top_n(agg, ["server_name"], [F.col(metric).desc(), F.col("database_name"), F.col("query_id")], n)
     return ranked.select("server_name", "database_name", "query_id", "executions", "total_cpu_us", "avg_cpu_us",
                          "total_reads", "avg_reads", "avg_duration_us",
-                         flatten_text("query_text", 4000).alias("query_text"), F.col("rank").cast("int"))
+                         flatten_text("query_text", 2**31 - 1).alias("query_text"), F.col("rank").cast("int"))
 
 
 def query_variance(qs_runtime: DataFrame, qs_plans: DataFrame, n: int = 30, min_executions: int = 5,

@@ -70,7 +70,20 @@ def job_status(spark: SparkSession, root: str) -> DataFrame:
     return jobs.job_status(t.jobs, t.job_runs)
 
 
+#: The maintenance jobs that every server of the fleet should run.
+MAINTENANCE_JOBS = (
+    "Maint - Diff Backup",
+    "Maint - Full Backup - User DBs",
+    "Maint - History Cleanup",
+    "Maint - Index Optimize",
+    "Maint - Integrity Check",
+    "Maint - Log Backup - User DBs",
+    "Maint - Output File Cleanup",
+    "Maint - Statistics Update",
+)
+
+
 def job_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Expected maintenance jobs missing, disabled or failing on each server."""
     t = Tables(spark, root)
-    return jobs.job_coverage(t.instances, t.jobs, t.job_runs)
+    return jobs.job_coverage(t.instances, t.jobs, t.job_runs, MAINTENANCE_JOBS)

@@ -47,7 +47,7 @@ def health_reports(spark: SparkSession, root: str, as_of=None) -> dict[str, Data
         "file_headroom": capacity.file_headroom(t.db_files),
         "job_failures": jobs.job_failures(t.jobs, t.job_runs, as_of),
         "active_sessions": sessions.active_sessions(latest_rows(t.sessions.filter(F.col("is_user"))), t.requests),
-        "recent_log": logs.clean_log(t.error_log, as_of, preset="recent"),
+        "recent_log": logs.clean_log(t.error_log, as_of, preset="recent", n=2**31 - 1),
         "integrity_status": backups.integrity_status(t.db_props, t.backups, as_of),
         "wait_profile": counters.wait_profile(latest_rows(kept_waits)),
         "instance_profile": config.instance_profile(t.instances, as_of),

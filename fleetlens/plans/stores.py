@@ -67,4 +67,4 @@ def write_report(spark: SparkSession, root: str, path: str | None = None) -> Dat
     docs = config.config_baseline(t.instances, t.db_props)
     store.write_report(docs, path, fmt="json")
     back = spark.read.schema(docs.schema).json(path)
-    return back.select("server_name", "database_count", F.to_json("settings").alias("settings"))
+    return back.select("server_name", "database_count", F.to_json("settings", {"ignoreNullFields": "false"}).alias("settings"))

@@ -38,6 +38,16 @@ def top_queries(spark: SparkSession, root: str, by: str = "cpu") -> DataFrame:
     return workload.top_queries(t.qs_runtime, t.qs_plans, by)
 
 
+def top_queries_by_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Top statements by total logical reads."""
+    return top_queries(spark, root, "reads")
+
+
+def top_queries_by_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Top statements by mean elapsed time."""
+    return top_queries(spark, root, "duration")
+
+
 def query_variance(spark: SparkSession, root: str) -> DataFrame:
     """Queries with widely varying elapsed time."""
     t = Tables(spark, root)

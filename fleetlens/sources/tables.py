@@ -86,7 +86,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one exported table with its declared schema."""
+    """Read one exported table with its declared schema; its times are UTC, so the session is set to that."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
