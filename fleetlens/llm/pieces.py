@@ -242,7 +242,7 @@ class PieceModel:
         before, at = 0, -1
         for word, n in zip(self.words(text), self.word_counts(text)):
             if before + n > limit:
-                return max([0, *(at + k for k, c in enumerate(self._inside(word), 1) if before + c <= limit)])
+                return max([at, 0, *(at + k for k, c in enumerate(self._inside(word), 1) if before + c <= limit)])
             before += n
             at += len(word) + 1
         return len(text)
