@@ -23,14 +23,13 @@ from __future__ import annotations
 from math import ceil, log
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.shingles import mixed, shingle_hashes
+from fleetlens.llm.shingles import changes, mixed, shingle_hashes
 from fleetlens.llm.workspace import stored, with_maybe
 
 CELLS = 64
@@ -65,7 +64,7 @@ def sketch_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
             if most > cells:
                 used = hashes[(hashes & np.uint64(0xFFFFFFFF)) < np.uint64(cells / most * (1 << 32))]
             cell = (used >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)
-            begins = np.flatnonzero(np.diff(cell, prepend=np.uint64(CELLS + 1)))
+            begins = np.flatnonzero(changes(cell))
             used = np.bitwise_xor.reduceat(used, begins) + cell[begins] if len(used) else used
         keys.append(mixed(used) << np.uint64(6) | np.uint64(band & 63))
     return np.concatenate(keys)
@@ -94,6 +93,12 @@ def _bits(column) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=np.uint64).reshape(-1, BITS // 64)
 
 
+def _members(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    """The nodes, components, sizes and bit sketches of one block."""
+    rows = block.values
+    return *(rows.field(k).to_numpy() for k in ("node", "component", "n")), _bits(rows.field("bits").to_pylist())
+
+
 def _groups(table: DataFrame) -> DataFrame:
     """(pivot, node) for all sets with an equal cell, the pivot being the smallest node of the cell.
 
@@ -188,16 +193,16 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     def across(batches):
         for batch in batches:
             for x, y in zip(batch.column("members"), batch.column("others")):
-                x, y = (pd.DataFrame({k: v.values.field(k).to_pylist() for k in ("node", "component", "n", "bits")}) for v in (x, y))
-                bits, other_bits = _bits(x["bits"]), _bits(y["bits"])
+                nodes, components, sizes, bits = _members(x)
+                other_nodes, other_components, other_sizes, other_bits = _members(y)
                 a, b = [], []
-                for at in range(0, len(x), 32):
+                for at in range(0, len(nodes), 32):
                     rows = slice(at, at + 32)
                     apart = np.bitwise_count(bits[rows, None] ^ other_bits[None]).sum(axis=2)
-                    most = _difference(x["n"].to_numpy()[rows, None] + y["n"].to_numpy()[None], percent)
-                    i, j = np.nonzero((apart <= most) & (x["component"].to_numpy()[rows, None] != y["component"].to_numpy()[None]))
-                    a.append(x["node"].to_numpy()[at + i])
-                    b.append(y["node"].to_numpy()[j])
+                    most = _difference(sizes[rows, None] + other_sizes[None], percent)
+                    i, j = np.nonzero((apart <= most) & (components[rows, None] != other_components[None]))
+                    a.append(nodes[at + i])
+                    b.append(other_nodes[j])
                 a, b = np.concatenate(a), np.concatenate(b)
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
