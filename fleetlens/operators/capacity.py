@@ -6,7 +6,7 @@ to MB (pages / 128) at the end, so rounding happens once and exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.common import dec_round, first_match, latest_day_rows, pct, top_n, ts_lit
@@ -158,9 +158,9 @@ def _path_parts(col: str = "path") -> Column:
     return F.filter(F.split(F.col(col), r"[\\/]+"), lambda p: p != "")
 
 
-def folder_sizes(file_listing: DataFrame, depth: int = 3, n: int = 10, min_gb: float = 1.0,
+def folder_sizes(file_listing: DataFrame, depth: int = 3, min_gb: float = 1.0,
                  child_min_gb: float = 0.1, children: int = 5) -> DataFrame:
-    """Per server, the largest folders at ``depth`` from 1 GB with their share of the listed total,
+    """Per server, all folders at ``depth`` from 1 GB with their share of the listed total,
     and each one's largest children (the entries one level down) from 0.1 GB.
 
     ``kind`` is FOLDER or CHILD; child rows name their folder in ``folder``.
@@ -174,7 +174,8 @@ def folder_sizes(file_listing: DataFrame, depth: int = 3, n: int = 10, min_gb: f
     per_folder = (files.groupBy("server_name", "folder").agg(gb.alias("gb"), F.count("*").alias("files"))
                   .join(totals, "server_name")
                   .filter(F.col("gb") >= min_gb))
-    top = top_n(per_folder, ["server_name"], [F.col("gb").desc(), F.col("folder")], n)
+    largest_first = Window.partitionBy("server_name").orderBy(F.col("gb").desc(), "folder")
+    top = per_folder.withColumn("rank", F.row_number().over(largest_first))
     folder_rows = top.select("server_name", F.lit("FOLDER").alias("kind"), "folder",
                              F.col("folder").alias("entry"), "gb", "files",
                              (F.col("gb") * 100.0 / F.col("listed_gb")).alias("share_pct"),

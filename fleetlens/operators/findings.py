@@ -150,7 +150,8 @@ def health_findings(reports: dict[str, DataFrame]) -> DataFrame:
     """Applies the health rules to the reports present in ``reports`` and unions the findings.
 
     Recognised report names: database_inventory, backup_coverage,
-    database_space, file_headroom, job_failures, active_sessions, recent_log,
+    database_space, file_headroom, job_failures, active_sessions,
+    blocking_participants (of the current snapshot), recent_log,
     integrity_status, wait_profile, instance_profile, temp_balance,
     job_status, failed_logins.  Missing reports are skipped.
     """
@@ -203,9 +204,12 @@ def health_findings(reports: dict[str, DataFrame]) -> DataFrame:
         parts.append(emit(latest,
                           (c("open_transactions") > 0,
                            finding("INFO", "Open Transactions", c("session_id"),
-                                   F.concat(c("open_transactions").cast("string"), F.lit(" open")))),
-                          (c("wait_s") > 0, finding("INFO", "Waiting Sessions", c("session_id"),
-                                                    F.concat(c("wait_s").cast("string"), F.lit(" s waiting"))))))
+                                   F.concat(c("open_transactions").cast("string"), F.lit(" open"))))))
+    r = reports.get("blocking_participants")
+    if r is not None:
+        parts.append(emit(r, (c("blocked_by") != 0,
+                              finding("INFO", "Blocking", c("session_id"),
+                                      F.concat(F.lit("blocked by session "), c("blocked_by").cast("string"))))))
     r = reports.get("recent_log")
     if r is not None:
         per_server = r.groupBy("server_name").agg(F.count("*").alias("lines"))

@@ -40,13 +40,17 @@ def health_reports(spark: SparkSession, root: str, as_of=None) -> dict[str, Data
     """
     t = Tables(spark, root)
     kept_waits = t.wait_stats.filter(counters.not_idle() & (F.col("waiting_tasks_count") != 0))
+    current_sessions = latest_rows(t.sessions.filter(F.col("is_user")))
+    snapshot = ["server_name", "collection_time"]
+    current_requests = t.requests.join(current_sessions.select(*snapshot).distinct(), snapshot, "left_semi")
     return {
         "database_inventory": config.database_inventory(t.db_props, t.db_files, t.backups, t.instances, as_of),
         "backup_coverage": backups.backup_coverage(t.db_props, t.backups, as_of),
         "database_space": capacity.database_space(latest_rows(t.db_files, ["server_name", "database_id"])),
         "file_headroom": capacity.file_headroom(t.db_files),
         "job_failures": jobs.job_failures(t.jobs, t.job_runs, as_of),
-        "active_sessions": sessions.active_sessions(latest_rows(t.sessions.filter(F.col("is_user"))), t.requests),
+        "active_sessions": sessions.active_sessions(current_sessions, current_requests),
+        "blocking_participants": sessions.blocking_participants(current_requests, current_sessions),
         "recent_log": logs.clean_log(t.error_log, as_of, preset="recent", n=2**31 - 1),
         "integrity_status": backups.integrity_status(t.db_props, t.backups, as_of),
         "wait_profile": counters.wait_profile(latest_rows(kept_waits)),

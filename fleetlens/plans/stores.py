@@ -59,12 +59,15 @@ def capture_top_plans(spark: SparkSession, root: str, table: str | None = None,
 def write_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write each server's configuration baseline as nested JSON and return its summary rows.
 
-    The summary holds the server, its database count and its instance
-    settings as JSON text; it is read back from the written documents.
+    The documents go to ``path``/baseline.  The summary holds the server, its
+    database count and its instance settings as JSON text; it is made from the
+    written documents, written as CSV to ``path``/summary and read back.
     """
     t = Tables(spark, root)
     path = path or new_run_dir(spark, "config_baseline")
     docs = config.config_baseline(t.instances, t.db_props)
-    store.write_report(docs, path, fmt="json")
-    back = spark.read.schema(docs.schema).json(path)
-    return back.select("server_name", "database_count", F.to_json("settings", {"ignoreNullFields": "false"}).alias("settings"))
+    store.write_report(docs, f"{path}/baseline", fmt="json")
+    back = spark.read.schema(docs.schema).json(f"{path}/baseline")
+    summary = back.select("server_name", "database_count", F.to_json("settings", {"ignoreNullFields": "false"}).alias("settings"))
+    store.write_report(summary, f"{path}/summary", fmt="csv")
+    return store.read_report(spark, f"{path}/summary", summary.schema)

@@ -91,11 +91,21 @@ def append_snapshots(df: DataFrame, base: str, keys: list[str], ts: str = "colle
     staged.write.mode("append").partitionBy("day").parquet(base)
 
 
+#: Quotes are doubled, and spaces and line breaks kept, so that any text reads back as it was.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> None:
     """Write a report as CSV with a header (overwrite or append) or as JSON documents."""
     if fmt == "csv":
-        df.write.mode(mode).option("header", True).csv(path)
+        df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         df.write.mode(mode).json(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
+
+
+def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a report that ``write_report`` wrote as CSV."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)

@@ -174,6 +174,8 @@ def test_health_findings_from_latest_snapshots_equal_those_from_full_history(spa
     from fleetlens.plans import findings as finding_plans
     from fleetlens.sources.tables import Tables
     t = Tables(spark, root)
+    newest = t.sessions.filter("is_user").groupBy("server_name").agg({"collection_time": "max"}).toDF("server_name", "collection_time")
+    latest_blocking = sessions.blocking_participants(t.requests, t.sessions).join(newest, ["server_name", "collection_time"])
     full = {
         "database_inventory": config.database_inventory(t.db_props, t.db_files, t.backups, t.instances, None),
         "backup_coverage": backups.backup_coverage(t.db_props, t.backups, None),
@@ -181,6 +183,7 @@ def test_health_findings_from_latest_snapshots_equal_those_from_full_history(spa
         "file_headroom": capacity.file_headroom(t.db_files),
         "job_failures": jobs.job_failures(t.jobs, t.job_runs, None),
         "active_sessions": sessions.active_sessions(t.sessions, t.requests),
+        "blocking_participants": latest_blocking,
         "recent_log": logs.clean_log(t.error_log, None, preset="recent"),
         "integrity_status": backups.integrity_status(t.db_props, t.backups, None),
         "wait_profile": counters.wait_profile(t.wait_stats),
