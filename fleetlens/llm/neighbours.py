@@ -33,6 +33,9 @@ WIDTH = 400
 STEPS = 5
 
 EDGES = "node long, other long, near float"
+#: A query's row in the walk: the nodes seen, nearest first, which are expanded, which come next, and how near a new one must be.
+SEEN = {"query": "long", "vector": "binary", "nodes": "array<long>", "near": "array<float>", "done": "array<boolean>",
+        "next": "array<long>", "limit": "float"}
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -128,8 +131,43 @@ def build_graph(nodes: DataFrame, size: int) -> DataFrame:
     return graph
 
 
+def _ahead(batches):
+    """Merge what each query has seen: its best WIDTH nodes, and which of them to expand next."""
+    for batch in batches:
+        rows = []
+        for parts in batch.column("parts"):
+            nodes, near, done = (parts.values.field(k).flatten().to_numpy(zero_copy_only=False) for k in ("nodes", "near", "done"))
+            order = np.lexsort((~done, nodes, -near))
+            _, first = np.unique(nodes[order], return_index=True)
+            best = order[np.sort(first)[:WIDTH]]
+            nodes, near, done = nodes[best], near[best], done[best]
+            following = np.flatnonzero(~done)[:STEP]
+            done[following] = True
+            rows.append((nodes, near, done, nodes[following], near[-1] if len(nodes) == WIDTH else -2.0))
+        if rows:
+            types = (pa.list_(pa.int64()), pa.list_(pa.float32()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.float32())
+            columns = [pa.array(list(column), kind) for column, kind in zip(zip(*rows), types)]
+            yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("vector"), *columns], names=[*SEEN])
+
+
+def _visit(batches):
+    """Compare each query with the neighbours of a node that it expands."""
+    for batch in batches:
+        nodes, near = [], []
+        for vector, limit, others, vectors in zip(*(batch.column(c) for c in ("vector", "limit", "others", "vectors"))):
+            found = _coarse(vectors.as_py()) @ _coarse([vector.as_py()])[0]
+            good = found > limit.as_py()
+            nodes.append(others.values.to_numpy()[good])
+            near.append(found[good])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("query"), pa.array(nodes, pa.list_(pa.int64())), pa.array(near, pa.list_(pa.float32()))], names=["query", "nodes", "near"])
+
+
 def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
-    """The nearest nodes seen by a walk from each query node: query, node and near."""
+    """The nearest nodes seen by a walk from each query node: query, node and near.
+
+    All that a query has seen is one row, so a step deals out only the nodes to expand and what they lead to.
+    """
     spark = graph.sparkSession
     table = f"neighbour_lists_{uuid.uuid4().hex}"
     # Kept in buckets by node, the lists are not shuffled again in each step.
@@ -137,36 +175,21 @@ def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
     _around(graph, nodes).select("node", "others", "vectors").write.bucketBy(buckets, "node").saveAsTable(table)
     try:
         lists = spark.table(table)
-        seen = queries.select(F.col("node").alias("query"), "node", F.lit(1.0).cast("float").alias("near"), F.lit(False).alias("done"))
-        vectors = queries.select(F.col("node").alias("query"), F.col("vector").alias("query_vector"))
-
-        def visit(batches):
-            for batch in batches:
-                found = []
-                for query, vector, limit, others, lists in zip(*(batch.column(c) for c in ("query", "query_vector", "limit", "others", "vectors"))):
-                    near = _coarse(lists.as_py()) @ _coarse([vector.as_py()])[0]
-                    good = near > limit.as_py()
-                    ids = others.values.to_numpy()[good]
-                    found.append((np.full(len(ids), query.as_py()), ids, near[good]))
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query", "node", "near"])
-
-        best = W.partitionBy("query").orderBy(F.desc("near"), "node")
+        start = F.array("node")
+        seen = stored(queries.select(
+            F.col("node").alias("query"), "vector", start.alias("nodes"), F.array(F.lit(1.0).cast("float")).alias("near"),
+            F.array(F.lit(True)).alias("done"), start.alias("next"), F.lit(-2.0).cast("float").alias("limit")), "vector-walk")
         for _ in range(STEPS):
-            state = seen.withColumn("open", F.sum(F.when(F.col("done"), 0).otherwise(1)).over(best.rowsBetween(W.unboundedPreceding, 0)))
-            state = state.withColumn("next", ~F.col("done") & (F.col("open") <= STEP))
-            every = W.partitionBy("query")
-            limit = F.when(F.count(F.lit(1)).over(every) < WIDTH, F.lit(-2.0)).otherwise(F.min("near").over(every)).cast("float")
-            frontier = state.withColumn("limit", limit).filter("next").select("query", "node", "limit").join(vectors, "query")
-            found = frontier.join(lists, "node").select("query", "query_vector", "limit", "others", "vectors").mapInArrow(
-                visit, "query long, node long, near float")
-            merged = (state.select("query", "node", "near", (F.col("done") | F.col("next")).alias("done"))
-                      .union(found.withColumn("done", F.lit(False))).repartition("query")
-                      .groupBy("query", "node").agg(F.max("near").alias("near"), F.max("done").alias("done")))
-            seen = stored(merged.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= WIDTH).drop("place"), "vector-walk")
-            if seen.filter("not done").isEmpty():
+            frontier = seen.select("query", "vector", "limit", F.explode("next").alias("node"))
+            found = frontier.join(lists, "node").select("query", "vector", "limit", "others", "vectors").mapInArrow(
+                _visit, "query long, nodes array<long>, near array<float>")
+            parts = seen.select("query", "vector", "nodes", "near", "done").unionByName(
+                found.withColumn("done", F.transform("nodes", lambda _: F.lit(False))), allowMissingColumns=True)
+            merged = parts.groupBy("query").agg(F.max("vector").alias("vector"), F.collect_list(F.struct("nodes", "near", "done")).alias("parts"))
+            seen = stored(merged.mapInArrow(_ahead, ", ".join(f"{c} {kind}" for c, kind in SEEN.items())), "vector-walk")
+            if seen.filter(F.size("next") > 0).isEmpty():
                 break
-        return seen.select("query", "node", "near")
+        return seen.select("query", F.explode(F.arrays_zip("nodes", "near")).alias("found")).select("query", "found.nodes", "found.near").toDF("query", "node", "near")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
