@@ -8,6 +8,8 @@ reports are unioned, so the whole health check is one Spark plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ def severity_rank(col: Column) -> Column:
     return expr.otherwise(9)
 
 
+def file_limit_alerts(db_files: DataFrame, near_mb: int = 1024, keep: Sequence[str] = ()) -> DataFrame:
+    """Files that are full or have less than ``near_mb`` left to their size limit, with the columns ``keep`` of the snapshot."""
+    files = (db_files.dropDuplicates(["server_name", "collection_time", "database_id", "file_id"])
+             .filter(F.col("max_pages") > 0))
+    left_mb = (F.col("max_pages") - F.col("size_pages")) * 8.0 / 1024.0
+    severity = F.when(F.col("size_pages") >= F.col("max_pages"), "CRITICAL").when(left_mb < near_mb, "WARNING")
+    return (files.withColumn("severity", severity).filter(F.col("severity").isNotNull())
+            .select("server_name", *keep, F.lit("file_limit").alias("rule"),
+                    F.concat_ws("/", F.col("database_name"), F.col("file_id").cast("string")).alias("subject"),
+                    "severity", left_mb.alias("value")))
+
+
 def collector_alerts(wait_stats: DataFrame, requests: DataFrame, db_files: DataFrame, as_of=None,
                      blocking_hours: int = 2, blocking_critical_ms: int = 60_000,
                      file_near_mb: int = 1024) -> DataFrame:
@@ -68,15 +82,7 @@ def collector_alerts(wait_stats: DataFrame, requests: DataFrame, db_files: DataF
         "server_name", F.lit("blocking").alias("rule"), F.lit("blocking").alias("subject"),
         F.when(F.col("max_wait_ms") > blocking_critical_ms, "CRITICAL").otherwise("WARNING").alias("severity"),
         F.col("max_wait_ms").cast("double").alias("value"))
-    files = (latest_day_rows(db_files).dropDuplicates(["server_name", "collection_time", "database_id", "file_id"])
-             .filter(F.col("max_pages") > 0))
-    left_mb = (F.col("max_pages") - F.col("size_pages")) * 8.0 / 1024.0
-    file_sev = (F.when(F.col("size_pages") >= F.col("max_pages"), "CRITICAL")
-                .when(left_mb < file_near_mb, "WARNING"))
-    file_rows = (files.withColumn("severity", file_sev).filter(F.col("severity").isNotNull())
-                 .select("server_name", F.lit("file_limit").alias("rule"),
-                         F.concat_ws("/", F.col("database_name"), F.col("file_id").cast("string")).alias("subject"),
-                         "severity", left_mb.alias("value")))
+    file_rows = file_limit_alerts(latest_day_rows(db_files), file_near_mb)
     return wait_rows.unionByName(restart_rows).unionByName(blocking_rows).unionByName(file_rows)
 
 
