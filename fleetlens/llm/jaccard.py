@@ -36,8 +36,8 @@ CELLS = 64
 BITS = 2048
 #: Sizes of one band are within this factor.
 BAND = 1.5
-#: Sets up to this size use each shingle as a cell of its own.
-SMALL = 24
+#: In bands of sets up to this size each shingle is a cell of its own.
+SMALL = 26
 BLOCK = 2000
 
 SKETCH = "doc_id long, version long, row_key long, node long, n long, bits binary, keys array<long>"
@@ -52,7 +52,8 @@ def sketch_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's cells: similar sets have one in common.  The last six bits tell the size band.
 
     The band is that of the larger set of a pair, so a set has keys for its own
-    size and for each band that a similar larger set can be in.
+    size and for each band that a similar larger set can be in.  The band alone
+    tells how its keys are made, so both sets of a pair have the same kind there.
     """
     n, keys = len(hashes), []
     if not n:
@@ -60,7 +61,7 @@ def sketch_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     for band in range(ceil(log(n, BAND) - 1e-9), ceil(log(n * 100 / percent, BAND) - 1e-9) + 1):
         most = 2 * BAND ** band * (100 - percent) / (100 + percent)
         used, cells = hashes, min(CELLS, int(most) + 8)
-        if n > SMALL:
+        if BAND ** band > SMALL:
             if most > cells:
                 used = hashes[(hashes & np.uint64(0xFFFFFFFF)) < np.uint64(cells / most * (1 << 32))]
             cell = (used >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)

@@ -83,6 +83,29 @@ def test_similar_documents_against_all_pairs(spark):
     assert sum(r.is_first for r in got) == len(set(group))
 
 
+def test_similar_sets_of_any_size_share_a_key():
+    rng = np.random.default_rng(4)
+    for small in range(1, 60):
+        for large in range(small, small * 100 // 75 + 1):
+            common = -(-75 * (small + large) // 175)
+            hashes = rng.integers(0, 1 << 63, small + large - common).astype(np.uint64)
+            one, other = (jaccard.sketch_keys(np.sort(part), 75) for part in (hashes[:small], hashes[small - common:]))
+            assert np.intersect1d(one, other).size, (small, large)
+
+
+def test_similar_short_documents_against_all_pairs(spark):
+    rnd = random.Random(6)
+    docs = []
+    for small in range(19, 25):
+        for large in range(25, 33):
+            words = [f"w{rnd.random()}" for _ in range(large + 4)]
+            docs += [(len(docs), " ".join(words[:small + 4])), (len(docs) + 1, " ".join(words))]
+    sets = [shingles(t) for _, t in docs]
+    expected = {d: d - d % 2 if 100 * len(sets[d] & sets[d ^ 1]) >= 75 * len(sets[d] | sets[d ^ 1]) else d for d, _ in docs}
+    got = jaccard.similar_documents(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected
+
+
 def test_exact_duplicates(spark):
     rows = [(1, "a b"), (2, "a  b"), (3, "ab\n "), (3, "ab\n "), (4, None), (5, ""), (6, "other"), (None, "ab")]
     prints = stored(exact.fingerprints(spark.createDataFrame(rows, DOCS)), "test-prints")
