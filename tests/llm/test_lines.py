@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from fleetlens.llm import lines
 
 
@@ -12,12 +14,21 @@ def within_one_edit(a, b):
     return a[same + 1:] == b[same + 1:] or a[same + 1:] == b[same:] or a[same:] == b[same + 1:]
 
 
-def expected(docs, shortest):
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def expected(docs, shortest, near=within_one_edit):
     seen, out = [], {}
     for doc_id, text in docs:
         kept = []
         for line in (text or "").split("\n"):
-            gone = bool(line.strip()) and any(line == old or min(len(line), len(old)) >= shortest and within_one_edit(line, old) for old in seen)
+            gone = bool(line.strip()) and any(line == old or min(len(line), len(old)) >= shortest and near(line, old) for old in seen)
             if line.strip():
                 seen.append(line)
             if not gone:
@@ -36,10 +47,27 @@ def test_lines_one_edit_apart(spark):
 
     docs = [(i, "\n".join(changed(rnd.choice(base)) for _ in range(rnd.randint(1, 6)))) for i in range(80)]
     docs += [(80, None), (81, ""), (82, "\n \n"), (83, "short"), (84, "shorn"), (85, "short\n\nnew line of some length here")]
-    got = lines.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).select("doc.doc_id", "doc.text").collect()
+    got = lines.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), edits=1).select("doc.doc_id", "doc.text").collect()
     assert {r.doc_id: r.text for r in got} == expected(docs, 20)
 
 
+@pytest.mark.parametrize("limit", [{}, {"edits": 0}, {"edits": 2}, {"edits": 5}])
+def test_lines_some_edits_apart(spark, limit):
+    rnd = random.Random(8)
+    base = ["".join(rnd.choice("abcd é") for _ in range(rnd.choice([20, 25, 31, 33, 60, 64, 66, 120]))) for _ in range(12)]
+
+    def changed(line):
+        for _ in range(rnd.randint(0, 4)):
+            at = rnd.randrange(len(line))
+            line = line[:at] + rnd.choice(["", "x", "y" + line[at], "z"]) + line[at + rnd.choice([1, 1, 1, 0]):]
+        return line
+
+    docs = [(i, "\n".join(changed(rnd.choice(base)) for _ in range(3))) for i in range(50)]
+    got = lines.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), **limit).select("doc.doc_id", "doc.text").collect()
+    most = limit.get("edits", 3)
+    assert {r.doc_id: r.text for r in got} == expected(docs, 20, lambda a, b: abs(len(a) - len(b)) <= most and distance(a, b) <= most)
+
+
 def test_other_columns_and_repeated_rows(spark):
     rows = [(1, "one line of text", 5), (1, "one line of text", 5), (None, "one line of text", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, numbers int")
