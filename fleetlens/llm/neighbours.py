@@ -2,9 +2,10 @@
 
 The graph is built by NN-descent: each vector starts with the best of the few
 hundred vectors on its side of some random hyperplanes, and then neighbours of
-a common neighbour are compared with each other, round after round.  A search
-starts at the query's own place in the graph, and always goes on from the
-nearest vectors seen so far.  All vectors stay in Spark tables.  The graph and
+a common neighbour are compared with each other, round after round, until
+hardly any list changes.  A search starts at the query's own place in the
+graph, and goes on from the nearest vectors seen so far until it has been to
+all of them.  All vectors stay in Spark tables.  The graph and
 the walk use vectors rounded to one byte per component; the final order comes
 from the original ones.
 """
@@ -26,11 +27,11 @@ from fleetlens.llm.workspace import stored
 NEIGHBOURS = 24
 TREES = 8
 LEAF = 200
-ROUNDS = 3
+#: The graph is done when a round changes no more than this share of its edges.
+SETTLED = 0.001
 #: The walk expands so many vectors of each query at a time, and ends with the best so many all expanded.
 STEP = 100
 WIDTH = 400
-STEPS = 5
 
 EDGES = "node long, other long, near float"
 #: A query's row in the walk: the nodes seen, nearest first, which are expanded, which come next, and how near a new one must be.
@@ -87,10 +88,10 @@ def _start(nodes: DataFrame, size: int, count: int) -> DataFrame:
     return placed.select("tree", "leaf", "part", "node", "vector").groupBy("tree", "leaf", "part").applyInPandas(best, EDGES)
 
 
-def _nearest(edges: DataFrame, k: int) -> DataFrame:
-    """The k nearest distinct others of each node, with their place from 1."""
+def _nearest(edges: DataFrame, k: int, *flags: str) -> DataFrame:
+    """The k nearest distinct others of each node, with their place from 1.  A flag holds if it does for all copies of an edge."""
     order = W.partitionBy("node").orderBy(F.desc("near"), "other")
-    return (edges.repartition("node").groupBy("node", "other").agg(F.max("near").alias("near"))
+    return (edges.repartition("node").groupBy("node", "other").agg(F.max("near").alias("near"), *[F.min(c).alias(c) for c in flags])
             .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k))
 
 
@@ -125,10 +126,13 @@ def _introduce(batches):
 def build_graph(nodes: DataFrame, size: int) -> DataFrame:
     """The neighbour graph (node, other, near) of distinct vectors (node, vector of ``size`` bytes)."""
     graph = stored(_nearest(_start(nodes, size, nodes.count()), NEIGHBOURS).select("node", "other", "near"), "vector-graph")
-    for _ in range(ROUNDS):
+    while True:
         found = _around(graph, nodes).mapInArrow(_introduce, EDGES)
-        graph = stored(_nearest(graph.union(found), NEIGHBOURS).select("node", "other", "near"), "vector-graph")
-    return graph
+        edges = graph.select("node", "other", "near", F.lit(False).alias("new")).union(found.withColumn("new", F.lit(True)))
+        graph = stored(_nearest(edges, NEIGHBOURS, "new").select("node", "other", "near", "new"), "vector-graph")
+        edges, new = graph.agg(F.count(F.lit(1)), F.count_if("new")).first()
+        if new <= SETTLED * edges:
+            return graph.drop("new")
 
 
 def _ahead(batches):
@@ -179,7 +183,7 @@ def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
         seen = stored(queries.select(
             F.col("node").alias("query"), "vector", start.alias("nodes"), F.array(F.lit(1.0).cast("float")).alias("near"),
             F.array(F.lit(True)).alias("done"), start.alias("next"), F.lit(-2.0).cast("float").alias("limit")), "vector-walk")
-        for _ in range(STEPS):
+        while True:
             frontier = seen.select("query", "vector", "limit", F.explode("next").alias("node"))
             found = frontier.join(lists, "node").select("query", "vector", "limit", "others", "vectors").mapInArrow(
                 _visit, "query long, nodes array<long>, near array<float>")

@@ -1,6 +1,6 @@
 import numpy as np
 
-from fleetlens.llm.neighbours import nearest_neighbours
+from fleetlens.llm.neighbours import _walk, nearest_neighbours
 from pyspark.sql import functions as F
 
 SCHEMA = "vec_id long, embedding array<float>, node string, query int"
@@ -43,3 +43,12 @@ def test_few_or_no_vectors(spark):
     assert [(r.query_id, r.rank, r.vec_id) for r in found.orderBy("rank").collect()] == [(0, 1, 1), (0, 2, 2)]
     for some in ([], rows[:1]):
         assert nearest_neighbours(spark.createDataFrame(some, SCHEMA), F.col("vec_id") == 0, 5).collect() == []
+
+
+def test_search_goes_on_to_the_end_of_a_chain(spark):
+    angles = np.arange(12) / 8
+    vectors = np.rint(127 * np.stack([np.cos(angles), np.sin(angles)], axis=1)).astype(np.int8)
+    nodes = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(vectors)], "node long, vector binary")
+    graph = spark.createDataFrame([(i, j, float(np.cos(angles[1]))) for i in range(12) for j in (i - 1, i + 1) if 0 <= j < 12],
+                                  "node long, other long, near float")
+    assert {r.node for r in _walk(graph, nodes, nodes.filter("node = 0")).collect()} == set(range(12))
