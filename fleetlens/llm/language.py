@@ -43,15 +43,16 @@ def train(labelled: DataFrame, documents_per_language: int = 5000) -> tuple[list
     """Log probabilities of every trigram bucket in every language, from text and lang of the given rows.
 
     Rows without text or lang are left out.  Each language learns from about
-    ``documents_per_language`` documents, chosen by a hash of their text, or from
-    all it has if they are fewer.  What reaches the driver is one number per
+    ``documents_per_language`` distinct texts, chosen by their hash, or from all it
+    has if they are fewer; copies of a text count once.  What reaches the driver is one number per
     language and bucket.  With no labelled rows the result has no languages.
     """
-    rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    shares = rows.groupBy("lang").count().select(
+    rows = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).filter("text is not null and lang is not null")
+    shares = rows.select("hash", "lang").distinct().groupBy("lang").count().select(
         F.col("lang").alias("known"), F.least(F.lit(1.0), documents_per_language / F.col("count")).alias("share"))
-    chosen = (rows.join(shares, F.col("lang") == F.col("known"))
-              .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("text", "lang"))
+    chosen = (rows.join(F.broadcast(shares), F.col("lang") == F.col("known"))
+              .filter(F.pmod("hash", F.lit(1_000_000)) < F.col("share") * 1_000_000)
+              .groupBy("hash", "lang").agg(F.any_value("text").alias("text")).select("text", "lang"))
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

@@ -155,3 +155,9 @@ def test_language(spark, labelled):
     if labelled:
         assert all(r.lang_pred == r.lang for r in got if r.doc_id < 98)
     assert all(r.lang_pred == "und" and r.score == 0 for r in got if r.doc_id >= 98 or not labelled)
+
+
+def test_language_learns_from_copies_once(spark):
+    rows = [("the house with this", "en"), ("that was then", "en"), ("der und nicht", "de")]
+    once, often = (language.train(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 50))
+    assert once[0] == often[0] and np.array_equal(once[1], often[1])
