@@ -34,8 +34,11 @@ def fingerprints(docs: DataFrame, batch: str = "") -> DataFrame:
         F.unhex(F.sha2(F.regexp_replace(text, r"[ \t-\r]+", ""), 256)).alias("digest"))
 
 
-def _groups(prints: DataFrame) -> DataFrame:
-    """Size and winning row of every distinct digest: the longest text, then the smallest doc_id (nulls last), then the first row."""
+def distinct_groups(prints: DataFrame) -> DataFrame:
+    """Size and winning row of every distinct digest: the longest text, then the smallest doc_id (nulls last), then the first row.
+
+    As input for `build_history` they let later batches find all documents of this one.
+    """
     order = F.struct((-F.col("n_chars")).alias("length"), F.isnull("doc_id").alias("no_id"), "doc_id", "batch", "row")
     return (prints.groupBy("digest").agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("group_size"))
             .select("digest", F.col("best.batch").alias("keep_batch"), F.col("best.row").alias("keep_row"),
@@ -81,7 +84,7 @@ def _shard(digest, shards: int):
 
 
 def build_history(groups: DataFrame) -> DataFrame:
-    """The lookup table of distinct digests, one row per shard of about DIGESTS_PER_SHARD of them."""
+    """The lookup table of the given distinct digests, one row per shard of about DIGESTS_PER_SHARD of them."""
     shards = groups.count() // DIGESTS_PER_SHARD + 1
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
@@ -136,7 +139,7 @@ def deduplicate(prints: DataFrame, history: DataFrame) -> DataFrame:
     looked_up = look_up(prints, history)
     known = looked_up.filter("keep_row is not null")
     others = looked_up.filter("keep_row is null").select(*prints.columns)
-    rows = known.unionByName(others.join(_groups(others), "digest"))
+    rows = known.unionByName(others.join(distinct_groups(others), "digest"))
     return rows.select(
         "doc_id", "keep_id", "group_size",
         ((F.col("row") == F.col("keep_row")) & (F.col("batch") == F.col("keep_batch"))).alias("kept"),
@@ -144,5 +147,5 @@ def deduplicate(prints: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def repeated_groups(prints: DataFrame) -> DataFrame:
-    """The digests that more than one row has, as input for `build_history`."""
-    return _groups(prints).filter("group_size > 1")
+    """The digests that more than one row has: as input for `build_history` they are enough to deduplicate these same rows."""
+    return distinct_groups(prints).filter("group_size > 1")

@@ -118,6 +118,14 @@ def test_exact_duplicates(spark):
     assert sorted(exact.find_slots(exact.build_levels(words), words)) == list(range(5000))
 
 
+def test_exact_duplicates_of_an_earlier_batch(spark):
+    first, second = (stored(exact.fingerprints(spark.createDataFrame(rows, DOCS), name), "test-prints") for name, rows in (
+        ("first", [(1, "once"), (2, "twice"), (3, "twice")]), ("second", [(4, "on ce"), (5, "twice"), (6, "new"), (7, "new")])))
+    history = stored(exact.build_history(exact.distinct_groups(first)), "test-history")
+    got = exact.deduplicate(second, history).collect()
+    assert sorted((r.doc_id, r.keep_id, r.kept) for r in got) == [(4, 1, False), (5, 2, False), (6, 6, True), (7, 6, False)]
+
+
 def test_mix_meets_targets(spark):
     rnd = random.Random(2)
     rows = [(i, rnd.choice(["a", "a", "a", "a", "b", None]), "w " * rnd.randint(0, 200)) for i in range(300)]
