@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import exact, jaccard, language, lines, mixing, neighbours, sentence_pieces, token_counts, token_files, urls
+from fleetlens.llm import exact, jaccard, language, lines, mixing, neighbours, sentence_pieces, sharding, token_counts, token_files, urls
 from fleetlens.llm.workspace import stored
 from fleetlens.session import new_run_dir
 from fleetlens.sources.tables import table_path
 
 END_OF_TEXT = 2
 MODEL_CONTEXT = 4096
+SHARDS = 16
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
 
@@ -86,3 +87,9 @@ def deduplicate_exactly(spark: SparkSession, root: str) -> DataFrame:
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, and how much of it fits a model's context."""
     return token_counts.token_counts(_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), MODEL_CONTEXT)
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document, and its place there; all shards have near equal bytes."""
+    placed = sharding.shard_documents(_table(spark, root, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
