@@ -56,11 +56,11 @@ def exact_ratio(part: Column, whole: Column) -> Column:
 
 
 def boundaries_crossed(start: Column, end: Column, unit: str) -> Column:
-    """Number of unit boundaries (hour or day) crossed from start to end.
+    """Number of unit boundaries (minute, hour or day) crossed from start to end.
 
     Date differences count calendar boundaries: 10:59 to 11:01 is one hour.
     """
-    seconds = {"hour": 3600, "day": 86400}[unit]
+    seconds = {"minute": 60, "hour": 3600, "day": 86400}[unit]
     a = F.unix_seconds(F.date_trunc(unit, start))
     b = F.unix_seconds(F.date_trunc(unit, end))
     return ((b - a) / F.lit(seconds)).cast("bigint")

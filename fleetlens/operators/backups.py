@@ -196,19 +196,18 @@ def top_with_others(df: DataFrame, label: str, metric: str, sums: list[str], n:
     return kept.unionByName(rest)
 
 
-def last_restores(restores: DataFrame, backups: DataFrame, as_of=None) -> DataFrame:
-    """Latest restore per destination database, its age in days, and the backup's age when restored.
+RESTORE_TYPES = {"D": "Full", "I": "Differential", "L": "Log"}
 
-    ``restores``: server_name, restore_id, backup_id, database_name (destination),
-    restored_at, type, user_name.
-    """
-    now = ts_lit(as_of)
-    latest = (restores.groupBy("server_name", "database_name")
-              .agg(F.max_by(F.struct("restored_at", "restore_id", "backup_id", "type", "user_name"),
-                            F.struct("restored_at", "restore_id")).alias("r")))
-    src = backups.select("backup_id", F.col("database_name").alias("source_database"), "finished_at")
-    out = latest.select("server_name", "database_name", "r.*").join(src, "backup_id", "left")
-    return out.select("server_name", "database_name", "restored_at", "restore_id", "backup_id", "type", "user_name",
-                      "source_database", boundaries_crossed(F.col("restored_at"), now, "day").alias("restore_age_d"),
-                      boundaries_crossed(F.col("finished_at"), F.col("restored_at"), "hour")
-                      .alias("backup_age_at_restore_h"))
+
+def last_restores(restores: DataFrame, backups: DataFrame, as_of=None) -> DataFrame:
+    """The latest restore of every database, where its backup came from, and how old that was when restored."""
+    latest = restores.groupBy("server_name", "database_name").agg(
+        F.max(F.struct("restored_at", "restore_id", "restore_type", "backup_id")).alias("r")).select("server_name", "database_name", "r.*")
+    source = backups.select("backup_id", F.col("database_name").alias("source_database"), F.col("finished_at").alias("backup_finished_at"))
+    kind = F.col("restore_type")
+    for code, name in RESTORE_TYPES.items():
+        kind = F.when(F.col("restore_type") == code, name).otherwise(kind)
+    return latest.join(source, "backup_id", "left").select(
+        "server_name", "database_name", "restored_at", boundaries_crossed(F.col("restored_at"), ts_lit(as_of), "day").alias("days_since"),
+        kind.alias("restore_type"), "source_database", "backup_finished_at",
+        boundaries_crossed(F.col("backup_finished_at"), F.col("restored_at"), "day").alias("backup_age_days"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import dec_round, first_match, latest_day_rows, pct, top_n, ts_lit
+from fleetlens.functions.common import dec_round, exact_ratio, first_match, latest_day_rows, latest_rows, pct, top_n, ts_lit
 
 FILE_KEY = ["server_name", "collection_time", "database_id", "file_id"]
 
@@ -77,8 +77,8 @@ def file_headroom(db_files: DataFrame, near_mb: int = 1024) -> DataFrame:
 
 
 def filegroup_space(db_files: DataFrame, temp_database_id: int = 2) -> DataFrame:
-    """Per filegroup of each server's latest snapshot (temp database excluded): files and space."""
-    files = (dedupe_files(latest_day_rows(db_files))
+    """Per filegroup at each server's latest collection time (temp database excluded): files and space."""
+    files = (dedupe_files(latest_rows(db_files))
              .filter(F.col("filegroup").isNotNull() & (F.col("database_id") != temp_database_id)))
     used = F.coalesce(F.col("used_pages"), F.col("size_pages"))
     agg = (files.groupBy("server_name", "database_id", "filegroup")
@@ -102,7 +102,7 @@ def growth_risk(db_files: DataFrame, near_pct: float = 85.0) -> DataFrame:
                 F.sum("size_pages").alias("size"),
                 F.coalesce(F.sum(F.when(F.col("max_pages") > 0, F.col("max_pages"))), F.lit(0)).alias("lim"),
                 F.bool_or(F.col("max_pages") == -1).alias("has_unlimited_file")))
-    share = pct(F.col("size"), F.col("lim"), 2, 7)
+    share = pct(F.col("size"), F.col("lim"), 2, 18)
     status = first_match((F.col("lim") == 0, "UNLIMITED"), (F.col("size") >= F.col("lim"), "AT_LIMIT"),
                          (share >= near_pct, "NEAR_LIMIT"))
     return agg.select("server_name", "database_id", "database_name",
@@ -206,7 +206,7 @@ def stale_folders(file_listing: DataFrame, as_of=None, days: int = 31) -> DataFr
                       F.when(age >= days, "OLD").otherwise("OK").alias("status"))
 
 
-def growth_events(db_files: DataFrame) -> DataFrame:
+def growth_steps(db_files: DataFrame) -> DataFrame:
     """File growth seen between consecutive daily snapshots of each file.
 
     Without a trace of the growth events themselves, each size increase
@@ -229,31 +229,6 @@ def growth_events(db_files: DataFrame) -> DataFrame:
         F.hour("collection_time").alias("hour"))
 
 
-def volume_space(volumes: DataFrame) -> DataFrame:
-    """One row per server volume in GB: CRITICAL under 10% free, WARNING under 20%.
-
-    ``volumes`` holds one row per (file, volume), so volumes are made
-    distinct per server and snapshot first.
-    """
-    vols = volumes.select("server_name", "collection_time", "mount_point", "label", "total_bytes",
-                          "free_bytes").dropDuplicates(["server_name", "collection_time", "mount_point"])
-    gb = 1024.0 ** 3
-    free_pct = pct(F.col("free_bytes"), F.col("total_bytes"), 2, 5)
-    return vols.select("server_name", "collection_time", "mount_point", "label",
-                       (F.col("total_bytes") / gb).alias("total_gb"), (F.col("free_bytes") / gb).alias("free_gb"),
-                       free_pct.alias("free_pct"),
-                       first_match((free_pct < 10, "CRITICAL"), (free_pct < 20, "WARNING")).alias("status"))
-
-
-def log_fragment_counts(vlfs: DataFrame) -> DataFrame:
-    """Count and MB of virtual log files per database: CRITICAL over 1,000, HIGH over 200, ELEVATED over 50."""
-    agg = vlfs.groupBy("server_name", "collection_time", "database_id", "database_name").agg(
-        F.count("*").alias("vlf_count"), F.sum("size_mb").alias("log_mb"))
-    status = first_match((F.col("vlf_count") > 1000, "CRITICAL"), (F.col("vlf_count") > 200, "HIGH"),
-                         (F.col("vlf_count") > 50, "ELEVATED"))
-    return agg.withColumn("status", status)
-
-
 def temp_usage(db_files: DataFrame, temp_space: DataFrame | None = None, temp_database_id: int = 2) -> DataFrame:
     """Per temp database file and snapshot: size, free, used, user, internal and version-store MB, and % used.
 
@@ -281,31 +256,72 @@ def temp_usage(db_files: DataFrame, temp_space: DataFrame | None = None, temp_da
                       pct(used, F.col("size_pages"), 2, 5).alias("used_pct"))
 
 
-def free_space_trend(series: DataFrame, as_of=None, days: int = 30, min_points: int = 3,
-                     critical_days: int = 14, warn_days: int = 30) -> DataFrame:
-    """Least-squares trend of each database's size or each drive's free space, with days to full.
+def volume_space(volumes: DataFrame) -> DataFrame:
+    """Total and free GB and free percent of every volume: CRITICAL under 10% free, WARNING under 20%."""
+    total, free = F.col("total_bytes"), F.col("available_bytes")
+    share = F.when(total != 0, exact_ratio(100 * free, total))
 
-    ``series``: server_name, collection_time, kind (DATABASE or DRIVE), name,
-    size_mb, free_mb.  The slope is per day over fractional day offsets from
-    the first point (0 when all points share one time).  For a drive whose
-    free space shrinks, days to full = latest free / -slope, rounded half to
-    even; CRITICAL up to 14 days, WARN up to 30.
+    def gb(size: Column) -> Column:
+        return dec_round(exact_ratio(size, F.lit(1024 ** 3)), 2)
+
+    return volumes.dropDuplicates(["server_name", "mount_point"]).select(
+        "server_name", "mount_point", "label", gb(total).alias("total_gb"), gb(free).alias("free_gb"),
+        dec_round(share, 1, 5).alias("free_pct"),
+        F.when(share.isNotNull(), first_match((share < 10, "CRITICAL"), (share < 20, "WARNING"))).alias("status"))
+
+
+def log_fragment_counts(log_fragments: DataFrame, last_system_database_id: int = 4) -> DataFrame:
+    """Number and size of each user database's log fragments: CRITICAL over 1,000, HIGH over 200, ELEVATED over 50."""
+    rows = log_fragments.filter(F.col("database_id") > last_system_database_id).dropDuplicates(["server_name", "database_id", "sequence"])
+    counted = rows.groupBy("server_name", "database_id").agg(
+        F.max("database_name").alias("database_name"), F.count(F.lit(1)).alias("fragments"),
+        dec_round(exact_ratio(F.sum("bytes"), F.lit(1048576)), 2).alias("log_mb"))
+    n = F.col("fragments")
+    return counted.withColumn("status", first_match((n > 1000, "CRITICAL"), (n > 200, "HIGH"), (n > 50, "ELEVATED")))
+
+
+def file_growth(db_files: DataFrame, as_of=None, days: int = 30, least_snapshots: int = 3) -> DataFrame:
+    """Least-squares growth of every file in MB a day over its recent snapshots, with the file's latest path.
+
+    Pages and times are summed as whole numbers, so the slope depends on changes alone,
+    not on how large the file is.
     """
     now = ts_lit(as_of)
-    recent = series.filter((F.col("collection_time") >= now - F.expr(f"INTERVAL {days} DAYS"))
-                           & (F.col("collection_time") <= now))
-    y = F.when(F.col("kind") == "DRIVE", F.col("free_mb")).otherwise(F.col("size_mb"))
-    first = recent.groupBy("server_name", "kind", "name").agg(F.min("collection_time").alias("t0"))
-    xy = (recent.join(first, ["server_name", "kind", "name"])
-          .withColumn("x", (F.unix_micros("collection_time") - F.unix_micros("t0")) / F.lit(86_400_000_000))
-          .withColumn("y", y))
-    agg = (xy.groupBy("server_name", "kind", "name")
-           .agg(F.count("*").alias("points"), F.max_by("y", "collection_time").alias("latest"),
-                F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope_per_day"))
-           .filter(F.col("points") >= min_points))
-    shrinking = (F.col("kind") == "DRIVE") & (F.col("slope_per_day") < 0)
-    to_full = F.when(shrinking, F.bround(F.col("latest") / -F.col("slope_per_day"), 0).cast("bigint"))
-    out = agg.withColumn("days_to_full", to_full)
-    status = first_match((F.col("days_to_full") <= critical_days, "CRITICAL"),
-                         (F.col("days_to_full") <= warn_days, "WARN"))
-    return out.withColumn("status", status)
+    recent = dedupe_files(db_files).filter((F.col("collection_time") >= now - F.expr(f"INTERVAL {days} DAYS")) & (F.col("collection_time") < now))
+    x = (F.unix_micros("collection_time") - F.unix_micros(now - F.expr(f"INTERVAL {days} DAYS"))).cast("decimal(14,0)")
+    y = F.col("size_pages").cast("decimal(14,0)")
+    sums = recent.groupBy("server_name", "database_id", "file_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by("path", F.when(F.col("path").isNotNull(), F.col("collection_time"))).alias("path"), F.sum(x).alias("x"), F.sum(y).alias("y"),
+        F.sum(x * y).alias("xy"), F.sum(x * x).alias("xx")).filter(F.col("n") >= least_snapshots)
+    n = F.col("n").cast("decimal(9,0)")
+    spread = (n * F.col("xx") - F.col("x") * F.col("x")).cast("double")
+    slope = F.coalesce(F.try_divide((n * F.col("xy") - F.col("x") * F.col("y")).cast("double"), spread), F.lit(0.0))
+    return sums.select("server_name", "database_id", "file_id", "path", (slope * 86_400_000_000 * 8 / 1024).alias("mb_per_day"))
+
+
+def on_volumes(files: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Each file of ``files`` (server_name, path) with the ``mount_point`` that it lies on; files on no volume are left out.
+
+    Volumes can be mounted in a folder of another one.  Each path is therefore
+    looked up under all folders above it, without regard to case, and the deepest volume wins.
+    """
+    path = F.lower("path")
+    depths = F.sequence(F.lit(1), F.length(path) - F.length(F.replace(path, F.lit("\\"))))
+    folders = F.transform(depths, lambda depth: F.concat(F.call_function("substring_index", path, F.lit("\\"), depth), F.lit("\\")))
+    above = files.filter(F.col("path").contains("\\")).withColumn("row", F.struct(*files.columns)).select(
+        "server_name", "row", F.explode(folders).alias("folder"))
+    mounts = volumes.select("server_name", F.lower("mount_point").alias("folder"), "mount_point").distinct()
+    found = above.join(mounts, ["server_name", "folder"]).groupBy("row").agg(F.max_by("mount_point", F.length("folder")).alias("mount_point"))
+    return found.select("row.*", "mount_point")
+
+
+def disk_runout(db_files: DataFrame, volumes: DataFrame, as_of=None, critical_days: int = 14, warning_days: int = 30) -> DataFrame:
+    """When each volume will be full at the present growth of the database files on it."""
+    growing = on_volumes(file_growth(db_files, as_of), volumes).groupBy("server_name", "mount_point").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("mb_per_day").alias("growth_mb_day"))
+    rows = volumes.dropDuplicates(["server_name", "mount_point"]).join(growing, ["server_name", "mount_point"], "left")
+    rows = rows.select("server_name", "mount_point", F.coalesce("files", F.lit(0)).alias("files"),
+                       F.coalesce("growth_mb_day", F.lit(0.0)).alias("growth_mb_day"), (F.col("available_bytes") / 1048576.0).alias("free_mb"))
+    days = F.col("days_to_full")
+    return rows.withColumn("days_to_full", F.when(F.col("growth_mb_day") > 0, F.col("free_mb") / F.col("growth_mb_day"))).withColumn(
+        "status", first_match((days <= critical_days, "CRITICAL"), (days <= warning_days, "WARNING")))

@@ -1,16 +1,7 @@
 """Event reports: deadlock reports, trace-session activity, schema changes, host events, trace sessions.
 
-Input tables (each row also carries ``server_name``):
-
-- ``xml_events``: event_id, session_name, event_time, xml (one event document per row)
-- ``trace_events``: event_id, event_class, start_time, database_id, database_name, file_name, object_name,
-  login_name, host_name, application, pages, duration_us, text
-- ``os_events``: log_name, record_id, event_time, level (1 critical, 2 error, 3 warning), provider, code, message
-- ``trace_sessions``: collection_time, session_name, target_name, running, started_at, auto_start,
-  dropped_events, output_file
-
-XML is read with Spark's built-in XPath functions, so documents are parsed
-inside the generated code of each task.
+Event documents are parsed with a declared schema, so only the fields asked for
+are kept, and one that cannot be read does not stop the job.
 """
 
 from __future__ import annotations
@@ -20,56 +11,36 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.common import top_n, ts_lit, whole_units_between
 
-PROCESS = "/event/data/value/deadlock/process-list/process"
-VICTIM = "/event/data/value/deadlock/victim-list/victimProcess/@id"
+DEADLOCK = ("`victim-list` struct<victimProcess: array<struct<_id: string>>>, `process-list` struct<process: "
+            "array<struct<_id: string, _spid: string, _loginname: string, inputbuf: string>>>")
+DEADLOCK_EVENT = f"data array<struct<value: struct<deadlock: struct<{DEADLOCK}>>>>, {DEADLOCK}, _corrupt_record string"
 
 
 def deadlock_events(xml_events: DataFrame, latest: int | None = None) -> DataFrame:
-    """One row per deadlock report: time, process count, and the first victim's process, session,
-    login and statement.  ``latest`` keeps each server's most recent reports (the summary uses 50).
-
-    Documents may be the bare ``<deadlock>`` graph or the full event; both are read.
-    """
-    doc = F.col("xml")
-    wrapped = F.when(F.trim(doc).startswith("<deadlock"),
-                     F.concat(F.lit("<event><data><value>"), doc, F.lit("</value></data></event>"))) \
-        .otherwise(doc)
-    events = xml_events.filter(doc.contains("<deadlock")).withColumn("doc", wrapped)
-    parsed = events.select(
-        "server_name", "event_id", "event_time",
-        F.expr(f"xpath_string(doc, '{VICTIM}')").alias("victim_id"),
-        F.expr(f"xpath(doc, '{PROCESS}/@id')").alias("ids"),
-        F.expr(f"xpath(doc, '{PROCESS}/@spid')").alias("spids"),
-        F.expr(f"xpath(doc, '{PROCESS}/@loginname')").alias("logins"),
-        F.expr(f"xpath(doc, '{PROCESS}/inputbuf/text()')").alias("statements"))
-    victim = F.filter(F.arrays_zip("ids", "spids", "logins", "statements"),
-                      lambda p: p["ids"] == F.col("victim_id"))[0]
-    out = parsed.select("server_name", "event_id", "event_time", F.size("ids").alias("processes"),
-                        F.col("victim_id").alias("victim_process"),
-                        victim["spids"].cast("int").alias("victim_session_id"),
-                        victim["logins"].alias("victim_login"),
-                        F.regexp_replace(victim["statements"], r"^\s+|\s+$", "").alias("victim_statement"))
-    if latest is None:
-        return out
-    return top_n(out, ["server_name"], [F.col("event_time").desc(), F.col("event_id").desc()], latest).drop("rank")
-
+    """One row per deadlock report: time, process count, and the first victim's process, session, login and statement.
 
-def trace_activity(xml_events: DataFrame) -> DataFrame:
-    """Extended events grouped by event, database, user, host and application.
-
-    Count, first and last seen and span in hours.  The domain user name is
-    preferred to the session user for display.
+    ``position`` counts each server's reports from the latest; ``latest`` keeps only
+    so many of them (a summary uses 50).  Copies count once.  A document may be the
+    whole event or the bare ``<deadlock>`` graph.  One that cannot be read still
+    gives its row, without any of its contents.  Line breaks in the statement become spaces.
     """
-    def action(name: str):
-        return F.expr(f"nullif(xpath_string(xml, '/event/action[@name=\"{name}\"]/value'), '')")
-
-    return event_activity(xml_events.select(
-        "server_name", "event_time",
-        F.expr("xpath_string(xml, '/event/@name')").alias("event_name"),
-        action("database_name").alias("database_name"),
-        F.coalesce(action("nt_username"), action("username")).alias("user_name"),
-        action("client_hostname").alias("host_name"),
-        action("client_app_name").alias("application")))
+    reports = xml_events.filter(F.col("event_name") == "xml_deadlock_report").dropDuplicates(["server_name", "event_time", "xml"])
+    event = F.from_xml("xml", DEADLOCK_EVENT, {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"})
+    read = reports.withColumn("event", event).select(
+        "server_name", "event_time", "xml", (F.col("event").isNotNull() & F.col("event._corrupt_record").isNull()).alias("readable"),
+        F.coalesce(F.get(F.filter("event.data", lambda d: d.value.deadlock.isNotNull()), F.lit(0)).value.deadlock,
+                   F.struct("event.`victim-list`", "event.`process-list`")).alias("deadlock"))
+    processes = F.when(F.col("readable"), F.coalesce("deadlock.process-list.process", F.array()))
+    read = read.select("server_name", "event_time", "xml", processes.alias("processes"),
+                       F.when(F.col("readable"), F.get("deadlock.victim-list.victimProcess", F.lit(0))["_id"]).alias("victim_process"))
+    victim = F.get(F.filter("processes", lambda p: p["_id"] == F.col("victim_process")), F.lit(0))
+    found = read.select(
+        "server_name", "event_time", "xml", F.when(F.col("processes").isNotNull(), F.size("processes")).alias("process_count"),
+        "victim_process", victim.alias("victim"))
+    ranked = top_n(found, ["server_name"], [F.col("event_time").desc(), F.col("xml")], latest, "position")
+    return ranked.select(
+        "server_name", "event_time", "process_count", "victim_process", F.col("victim._spid").try_cast("int").alias("victim_session"),
+        F.col("victim._loginname").alias("victim_login"), F.translate("victim.inputbuf", "\r\n", "  ").alias("victim_statement"), "position")
 
 
 def event_activity(events: DataFrame) -> DataFrame:
@@ -100,27 +71,6 @@ def login_events(sessions: DataFrame) -> DataFrame:
                         F.col("s.host_name").alias("host_name"), F.col("s.program_name").alias("application"))
 
 
-# Trace event classes of object changes.
-SCHEMA_CHANGE_CLASSES = {46: "CREATE", 47: "DROP", 164: "ALTER"}
-# Trace event classes of automatic file growth.
-GROWTH_CLASSES = {92: "DATA_GROWTH", 93: "LOG_GROWTH"}
-
-
-def _class_label(mapping: dict[int, str]):
-    expr = None
-    for code, name in mapping.items():
-        cond = F.col("event_class") == code
-        expr = F.when(cond, name) if expr is None else expr.when(cond, name)
-    return expr
-
-
-def schema_changes(trace_events: DataFrame) -> DataFrame:
-    """Create, drop and alter object events with time, database, object, actor and statement text."""
-    return (trace_events.filter(F.col("event_class").isin(*SCHEMA_CHANGE_CLASSES))
-            .select("server_name", "event_id", "start_time", _class_label(SCHEMA_CHANGE_CLASSES).alias("change"),
-                    "database_name", "object_name", "login_name", "host_name", "application", "text"))
-
-
 # Database properties compared between consecutive daily snapshots for ALTER events.
 DATABASE_PROPERTIES = ["state", "recovery_model", "compatibility_level", "collation", "page_verify", "owner_sid",
                        "read_only", "auto_shrink", "auto_close", "is_encrypted"]
@@ -191,45 +141,73 @@ def database_changes(db_props: DataFrame) -> DataFrame:
                       F.lit(None).cast("string").alias("application"), F.col("e.text"))
 
 
-def trace_growth_events(trace_events: DataFrame) -> DataFrame:
-    """Automatic data and log file growths from trace events: MB grown, duration, weekday and hour."""
-    return (trace_events.filter(F.col("event_class").isin(*GROWTH_CLASSES))
-            .select("server_name", "event_id", _class_label(GROWTH_CLASSES).alias("event"), "database_name",
-                    "file_name", "start_time", (F.col("pages") * 8.0 / 1024.0).alias("mb_grown"),
-                    (F.col("duration_us") / 1000).cast("bigint").alias("duration_ms"),
-                    F.date_format("start_time", "EEEE").alias("weekday"), F.hour("start_time").alias("hour")))
-
-
-def recent_host_events(os_events: DataFrame, as_of=None, hours: int = 24, n: int = 50) -> DataFrame:
-    """Per server and log, the latest ``n`` errors and warnings of the last ``hours``, first message line only."""
+def recent_host_events(host_events: DataFrame, as_of=None, hours: int = 24, n: int = 50) -> DataFrame:
+    """The latest ``n`` errors and warnings of each operating system log in the last ``hours``, with their message's first line."""
     now = ts_lit(as_of)
-    recent = os_events.filter(F.col("level").isin(1, 2, 3)
-                              & (F.col("event_time") >= now - F.expr(f"INTERVAL {hours} HOURS"))
-                              & (F.col("event_time") <= now))
-    first_line = F.trim(F.substring_index(F.regexp_replace("message", "\r", ""), "\n", 1))
-    ranked = top_n(recent, ["server_name", "log_name"], [F.col("event_time").desc(), F.col("record_id").desc()], n)
-    return ranked.select("server_name", "log_name", "record_id", "event_time",
-                         F.when(F.col("level") == 3, "Warning").when(F.col("level") == 2, "Error")
-                         .otherwise("Critical").alias("level"), "provider", "code",
-                         first_line.alias("message"), F.col("rank").cast("int"))
+    recent = host_events.filter(F.col("level").isin("Critical", "Error", "Warning") & F.col("logged_at").between(now - F.expr(f"INTERVAL {hours} HOURS"), now))
+    first_line = F.trim(F.regexp_extract("message", r"^\s*([^\r\n]*)", 1))
+    rows = recent.dropDuplicates(["record_id"])
+    return top_n(rows, ["server_name", "log_name"], [F.col("logged_at").desc(), F.col("record_id").desc()], n).select(
+        "server_name", "log_name", "record_id", "logged_at", "level", "source", "event_code", first_line.alias("message"), "rank")
 
 
-# Trace sessions that ship with the server.
-BUILT_IN_TRACE_SESSIONS = ("system_health", "AlwaysOn_health", "telemetry_xevents", "hkenginexesession",
-                           "sp_server_diagnostics session")
+# Trace sessions that ship with the server, and targets that cost it something.
+BUILT_IN_TRACE_SESSIONS = ("system_health", "AlwaysOn_health", "telemetry_xevents", "hkenginexesession", "sp_server_diagnostics_session")
+COSTLY_TARGETS = ("asynchronous_file_target", "ring_buffer")
 
 
 def trace_session_audit(trace_sessions: DataFrame, as_of=None) -> DataFrame:
-    """Per trace session: running state and hours, targets, dropped events, built-in or custom,
-    and an overhead flag for file and ring-buffer targets of running custom sessions."""
-    now = ts_lit(as_of)
-    agg = trace_sessions.groupBy("server_name", "session_name").agg(
-        F.bool_or("running").alias("running"), F.min("started_at").alias("started_at"),
-        F.array_join(F.array_sort(F.collect_set("target_name")), ", ").alias("targets"),
-        F.max("dropped_events").alias("dropped_events"),
-        F.bool_or(F.col("target_name").isin("event_file", "ring_buffer")).alias("heavy_target"))
-    built_in = F.col("session_name").isin(*BUILT_IN_TRACE_SESSIONS)
-    return agg.select("server_name", "session_name", "running",
-                      F.when(F.col("running"), whole_units_between(F.col("started_at"), now, 3600)).alias("running_h"),
-                      "targets", "dropped_events", F.when(built_in, "BUILT_IN").otherwise("CUSTOM").alias("origin"),
-                      (F.col("running") & ~built_in & F.col("heavy_target")).alias("overhead_flag"))
+    """Which trace sessions run, since when, and which ones add load."""
+    targets = F.coalesce("targets", F.array())
+    return trace_sessions.dropDuplicates(["server_name", "session_name"]).select(
+        "server_name", "session_name", F.col("started_at").isNotNull().alias("running"),
+        whole_units_between(F.col("started_at"), ts_lit(as_of), 3600).alias("running_h"),
+        F.array_sort(F.array_distinct(targets)).alias("targets"), "dropped_events",
+        F.col("session_name").isin(*BUILT_IN_TRACE_SESSIONS).alias("built_in"),
+        F.arrays_overlap(targets, F.array(*map(F.lit, COSTLY_TARGETS))).alias("overhead"))
+
+
+TRACE_EVENT = "action array<struct<_name: string, value: string>>"
+
+
+def trace_activity(xml_events: DataFrame) -> DataFrame:
+    """Extended events grouped by event, database, user, host and application, with first and last seen.
+
+    The domain user is preferred to the login; what an event does not record is null.
+    """
+    actions = F.coalesce(F.from_xml("xml", TRACE_EVENT)["action"], F.array())
+    rows = xml_events.dropDuplicates(["server_name", "event_time", "event_name", "xml"]).withColumn("actions", actions)
+
+    def action(name: str):
+        value = F.get(F.filter("actions", lambda a: a["_name"] == name), F.lit(0))["value"]
+        return F.nullif(value, F.lit(""))
+
+    return event_activity(rows.select(
+        "server_name", "event_time", "event_name", action("database_name").alias("database_name"),
+        F.coalesce(action("nt_username"), action("username")).alias("user_name"),
+        action("client_hostname").alias("host_name"), action("client_app_name").alias("application")))
+
+
+# Classes of trace events.
+OBJECT_CHANGES = {46: "CREATE", 47: "DROP", 164: "ALTER"}
+FILE_GROWTHS = {92: "DATA", 93: "LOG"}
+
+
+def _classified(trace_events: DataFrame, classes: dict[int, str], name: str) -> DataFrame:
+    names = F.create_map(*[F.lit(x) for pair in classes.items() for x in pair])
+    rows = trace_events.filter(F.col("event_class").isin(*classes)).dropDuplicates(["trace_id"])
+    return rows.withColumn(name, F.try_element_at(names, "event_class"))
+
+
+def schema_changes(trace_events: DataFrame) -> DataFrame:
+    """Objects created, dropped and altered, by whom and with which statement."""
+    return _classified(trace_events, OBJECT_CHANGES, "change").select(
+        "trace_id", "server_name", "start_time", "change", F.nullif("database_name", F.lit("")).alias("database_name"), "object_name", "login_name", "text")
+
+
+def growth_events(trace_events: DataFrame) -> DataFrame:
+    """Files that grew by themselves: how much, how long it took, and on which weekday and hour."""
+    return _classified(trace_events, FILE_GROWTHS, "file_type").select(
+        "trace_id", "server_name", "start_time", F.nullif("database_name", F.lit("")).alias("database_name"), "file_name", "file_type",
+        (F.col("pages") * 8 / 1024).alias("mb_grown"), (F.col("duration_us") / 1000).alias("duration_ms"),
+        F.date_format("start_time", "EEEE").alias("weekday"), F.hour("start_time").alias("hour"))

@@ -1,98 +1,69 @@
-"""Feature health: query store, change capture, resource governance, message broker, cross-database references.
-
-Input tables (each row also carries ``server_name``): ``qs_options`` (database_name,
-actual_state, desired_state, used_mb, max_mb, readonly_reason), ``change_capture``
-(database_name, feature, job_type, enabled, retention, retention_unit), ``workload_groups``
-(pool_name, group_name, enabled, classifier, active_requests), ``broker_objects``
-(database_name, kind, object_id, state, error, expires_at) and ``dependencies``
-(database_name, source_object, target_name, kind).
-"""
+"""Server and database features: query store, change capture, message broker and references between databases."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Change-retention units in minutes.
-RETENTION_MINUTES = {1: 1, 2: 60, 3: 1440}
-
-
-def feature_health(qs_options: DataFrame, change_capture: DataFrame, workload_groups: DataFrame,
-                   full_pct: float = 80.0, min_retention_minutes: int = 1440) -> DataFrame:
-    """WARN findings: query store off, forced read-only, over 80% full or not in its desired state;
-    change retention under a day or a capture job missing; resource governance on without a classifier."""
-    qs = qs_options.select("server_name", "database_name", F.inline(F.array_compact(F.array(
-        F.when(F.upper("actual_state") == "OFF", F.struct(F.lit("QUERY_STORE_OFF").alias("issue"),
-                                                          F.col("actual_state").alias("detail"))),
-        F.when((F.upper("actual_state") == "READ_ONLY") & (F.col("readonly_reason") > 0),
-               F.struct(F.lit("QUERY_STORE_READ_ONLY").alias("issue"),
-                        F.col("readonly_reason").cast("string").alias("detail"))),
-        F.when(F.col("used_mb") * 100.0 > F.col("max_mb") * full_pct,
-               F.struct(F.lit("QUERY_STORE_FULL").alias("issue"),
-                        F.concat(F.col("used_mb").cast("string"), F.lit(" of "), F.col("max_mb").cast("string"),
-                                 F.lit(" MB")).alias("detail"))),
-        F.when(~F.col("actual_state").eqNullSafe(F.col("desired_state")),
-               F.struct(F.lit("QUERY_STORE_STATE_MISMATCH").alias("issue"),
-                        F.concat_ws(" vs ", "actual_state", "desired_state").alias("detail")))))))
-    unit = None
-    for code, minutes in RETENTION_MINUTES.items():
-        cond = F.col("retention_unit") == code
-        unit = F.when(cond, minutes) if unit is None else unit.when(cond, minutes)
-    minutes = F.col("retention") * unit.otherwise(1)
-    cc = change_capture.filter(F.col("enabled")).select(
-        "server_name", "database_name", F.inline(F.array_compact(F.array(
-            F.when(minutes < min_retention_minutes, F.struct(F.lit("SHORT_RETENTION").alias("issue"),
-                                                             minutes.cast("string").alias("detail"))),
-            F.when((F.upper("feature") == "CDC") & F.col("job_type").isNull(),
-                   F.struct(F.lit("CAPTURE_JOB_MISSING").alias("issue"), F.col("feature").alias("detail")))))))
-    rg = (workload_groups.groupBy("server_name").agg(F.bool_or("enabled").alias("on"),
-                                                     F.max("classifier").alias("classifier"))
-          .filter(F.col("on") & F.col("classifier").isNull())
-          .select("server_name", F.lit(None).cast("string").alias("database_name"),
-                  F.lit("GOVERNOR_WITHOUT_CLASSIFIER").alias("issue"), F.lit("enabled").alias("detail")))
-    return qs.unionByName(cc).unionByName(rg).withColumn("severity", F.lit("WARN"))
-
-
-def broker_health(databases: DataFrame, broker_objects: DataFrame) -> DataFrame:
-    """Per database: endpoints, messages and queues counted by state in one pass, with a grade.
-
-    INFO when the broker is off; CRITICAL above 10,000 disconnected
-    endpoints; WARN above 1,000 of them, above 100 in error, on any delivery
-    error, or above 1,000 queued messages.
-    """
-    kind, state = F.upper("kind"), F.upper("state")
-    counts = broker_objects.groupBy("server_name", "database_name").agg(
-        F.count_if((kind == "ENDPOINT") & (state == "DISCONNECTED")).alias("disconnected"),
-        F.count_if((kind == "ENDPOINT") & (state == "ERROR")).alias("errored"),
-        F.count_if((kind == "MESSAGE") & F.col("error").isNotNull()).alias("delivery_errors"),
-        F.count_if(kind == "MESSAGE").alias("queued"),
-        F.count_if(kind == "QUEUE").alias("queues"))
-    out = databases.select("server_name", "database_name", "broker_enabled").join(
-        counts, ["server_name", "database_name"], "left").na.fill(0, ["disconnected", "errored", "delivery_errors",
-                                                                      "queued", "queues"])
-    grade = (F.when(~F.coalesce("broker_enabled", F.lit(False)), "INFO")
-             .when(F.col("disconnected") > 10000, "CRITICAL")
-             .when((F.col("disconnected") > 1000) | (F.col("errored") > 100) | (F.col("delivery_errors") > 0)
-                   | (F.col("queued") > 1000), "WARN").otherwise("OK"))
-    return out.withColumn("status", grade)
-
-
-def cross_database_edges(dependencies: DataFrame) -> DataFrame:
-    """References to other databases or servers, and synonyms of three or more name parts.
-
-    Names are split into parts from the right (object, schema, database,
-    server); one hop only.  An empty part is null.
+from fleetlens.functions.common import first_match
+
+
+def feature_health(query_store_options: DataFrame, change_capture: DataFrame, configs: DataFrame) -> DataFrame:
+    """Warnings on query store state and fullness, change-capture retention, and resource governance without a classifier."""
+    actual = F.col("actual_state")
+    store = first_match(
+        (actual == "OFF", "OFF"), ((actual == "READ_ONLY") & (F.col("readonly_reason") != 0), "FORCED_READ_ONLY"),
+        ((F.col("max_mb") != 0) & (10 * F.col("used_mb") > 8 * F.col("max_mb")), "NEARLY_FULL"),
+        (F.col("desired_state") != actual, "STATE_MISMATCH"), default=None)
+    capture = first_match(((F.col("job_type") == "capture") & F.col("retention_minutes").isNull(), "NO_RETENTION"),
+                          (F.col("retention_minutes") < 1440, "SHORT_RETENTION"), default=None)
+
+    def in_use(name: str):
+        return F.max(F.when(F.col("name") == name, F.col("value_in_use")))
+
+    governed = configs.groupBy("server_name").agg(in_use("resource governor").alias("governor"), in_use("resource governor classifier").alias("classifier"))
+    governed = governed.filter((F.col("governor") == 1) & ~F.col("classifier").eqNullSafe(1))
+    rows = query_store_options.select("server_name", "database_name", F.lit("QUERY_STORE").alias("feature"), store.alias("warning"))
+    rows = rows.union(change_capture.select("server_name", "database_name", "job_type", capture))
+    rows = rows.union(governed.select("server_name", F.lit(None).cast("string"), F.lit("RESOURCE_GOVERNOR"), F.lit("NO_CLASSIFIER")))
+    return rows.filter("warning is not null").dropDuplicates()
+
+
+def broker_health(broker_objects: DataFrame) -> DataFrame:
+    """Message broker endpoints, messages and queues of every database by state, with a status."""
+    kind, state = F.col("kind"), F.col("state")
+
+    def count(of: str, condition=F.lit(True)):
+        return F.count_if((kind == of) & condition)
+
+    rows = broker_objects.dropDuplicates(["server_name", "database_name", "kind", "state", "number"])
+    counted = rows.groupBy("server_name", "database_name").agg(
+        F.coalesce(F.bool_or((kind == "DATABASE") & (state == "ENABLED")), F.lit(False)).alias("enabled"),
+        count("ENDPOINT").alias("endpoints"),
+        count("ENDPOINT", state.isin("STARTED_OUTBOUND", "STARTED_INBOUND", "CONVERSING")).alias("active"),
+        count("ENDPOINT", state.contains("ERROR")).alias("in_error"),
+        count("ENDPOINT", state.startswith("DISCONNECTED")).alias("disconnected"),
+        count("MESSAGE").alias("queued"), count("MESSAGE", state != "").alias("delivery_errors"),
+        count("QUEUE", state == "DISABLED").alias("queues_off"))
+    c = F.col
+    return counted.withColumn("status", first_match(
+        (~c("enabled"), "INFO"), (c("disconnected") > 10_000, "CRITICAL"),
+        ((c("disconnected") > 1000) | (c("in_error") > 100) | (c("delivery_errors") > 0) | (c("queued") > 1000), "WARN")))
+
+
+NAME_PART = r"\[((?:[^\]]|\]\])*)\]"
+
+
+def cross_database_edges(object_references: DataFrame) -> DataFrame:
+    """References that lead out of their database, and synonyms that name a database, with the parts of their target.
+
+    A name is read from the right: object, schema, database, server.  Dots and
+    doubled closing brackets inside brackets belong to the part.  References are
+    followed one step only.
     """
-    name = F.regexp_replace(F.col("target_name"), r"[\[\]]", "")
-
-    def part(k: int):
-        return F.nullif(F.split_part(name, F.lit("."), F.lit(-k)), F.lit(""))
-
-    parts = F.size(F.split(name, r"\."))
-    out = dependencies.select("server_name", "database_name", "source_object", "target_name", "kind",
-                              part(4).alias("target_server"), part(3).alias("target_database"),
-                              part(2).alias("target_schema"), part(1).alias("target_object"),
-                              parts.alias("name_parts"))
-    other = (F.col("target_server").isNotNull()
-             | (F.col("target_database").isNotNull() & (F.col("target_database") != F.col("database_name"))))
-    return out.filter(other | ((F.upper("kind") == "SYNONYM") & (F.col("name_parts") >= 3)))
+    parts = F.transform(F.regexp_extract_all("target", F.lit(NAME_PART), F.lit(1)), lambda p: F.replace(p, F.lit("]]"), F.lit("]")))
+    named = object_references.dropDuplicates(["server_name", "database_name", "schema_name", "object_name"]).withColumn("parts", F.reverse(parts))
+    target = [F.get("parts", F.lit(i)).alias(f"target_{part}") for i, part in ((3, "server"), (2, "database"), (1, "schema"), (0, "object"))]
+    edges = named.select("server_name", "database_name", "schema_name", "object_name", "object_type", *target)
+    outside = F.col("target_server").isNotNull() | (F.col("target_database") != F.col("database_name"))
+    return edges.filter(F.when(F.col("object_type") == "SYNONYM", F.col("target_database").isNotNull()).otherwise(outside))

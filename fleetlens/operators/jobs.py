@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import dec_round, first_match, packed_datetime, packed_seconds, ts_lit
+from fleetlens.functions.common import boundaries_crossed, dec_round, first_match, packed_datetime, packed_seconds, ts_lit
 
 OUTCOMES = {0: "FAILED", 1: "SUCCEEDED", 2: "RETRY", 3: "CANCELLED", 4: "RUNNING"}
 
@@ -87,61 +87,40 @@ def job_status(jobs: DataFrame, job_runs: DataFrame) -> DataFrame:
 
 def job_coverage(instances: DataFrame, jobs: DataFrame, job_runs: DataFrame,
                  expected: tuple[str, ...] = EXPECTED_MAINTENANCE_JOBS) -> DataFrame:
-    """Per server, expected maintenance jobs that are not deployed, disabled or whose last run failed.
+    """Per server, expected maintenance jobs that are not deployed, not enabled, or failed when they last ran.
 
-    Each server row is expanded with the literal list of expected names
-    (no join is needed for that), then joined to the job status by name.
+    A server can have several jobs of one name: it is covered if one of them is
+    enabled, and failing if the last run of an enabled one failed.
     """
     servers = instances.select("server_name").distinct()
-    status = job_status(jobs, job_runs).select("server_name", F.col("name").alias("job_name"),
-                                               "enabled", "last_outcome", "last_start")
+    failed = F.col("enabled") & F.coalesce(F.col("last_outcome") == "FAILED", F.lit(False))
+    status = job_status(jobs, job_runs).groupBy("server_name", F.col("name").alias("job_name")).agg(
+        F.bool_or("enabled").alias("enabled"), F.bool_or(failed).alias("failed"))
     grid = servers.select("server_name", F.explode(F.array(*[F.lit(n) for n in expected])).alias("job_name"))
-    out = grid.join(status, ["server_name", "job_name"], "left")
-    state = first_match((F.col("enabled").isNull(), "NOT_DEPLOYED"),
-                        (~F.col("enabled"), "DISABLED"),
-                        (F.col("last_outcome") == "FAILED", "FAILED"))
-    return (out.withColumn("status", state).filter(F.col("status") != "OK")
-            .select("server_name", "job_name", "status", "last_outcome", "last_start"))
-
-
-def alert_coverage(instances: DataFrame, alerts: DataFrame, alert_routes: DataFrame) -> DataFrame:
-    """Per server: severities 17-25 without an enabled alert (CRITICAL from 19, else WARN),
-    disabled alerts (INFO) and enabled alerts with no enabled recipient (WARN).
-
-    ``alerts``: server_name, alert_id, name, severity, enabled; ``alert_routes``:
-    server_name, alert_id, recipient, enabled.  Each server row is expanded
-    with the nine severities, then anti-joined with the enabled alerts.
-    """
-    servers = instances.select("server_name").distinct()
-    covered = alerts.filter(F.col("enabled")).select("server_name", "severity").distinct()
-    grid = servers.select("server_name", F.explode(F.sequence(F.lit(17), F.lit(25))).alias("severity"))
-    missing = (grid.join(covered, ["server_name", "severity"], "left_anti")
-               .select("server_name", F.lit("MISSING_SEVERITY").alias("issue"),
-                       F.concat(F.lit("severity "), F.col("severity").cast("string")).alias("subject"),
-                       F.when(F.col("severity") >= 19, "CRITICAL").otherwise("WARN").alias("severity")))
-    disabled = alerts.filter(~F.col("enabled")).select(
-        "server_name", F.lit("DISABLED_ALERT").alias("issue"), F.col("name").alias("subject"),
-        F.lit("INFO").alias("severity"))
-    routed = alert_routes.filter(F.col("enabled")).select("server_name", "alert_id").distinct()
-    unrouted = (alerts.filter(F.col("enabled")).join(routed, ["server_name", "alert_id"], "left_anti")
-                .select("server_name", F.lit("NO_RECIPIENT").alias("issue"), F.col("name").alias("subject"),
-                        F.lit("WARN").alias("severity")))
-    return missing.unionByName(disabled).unionByName(unrouted)
-
-
-def mail_backlog(mail_items: DataFrame, mail_log: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
-    """Mail that failed, is retrying, is unsent or was requested in the last ``hours``,
-    with minutes queued and its latest logged error.
-
-    ``mail_items``: server_name, item_id, status, requested_at, sent_at, subject;
-    ``mail_log``: server_name, log_id, item_id, event_type, description.
-    """
+    state = first_match((F.col("enabled").isNull(), "NOT_DEPLOYED"), (~F.col("enabled"), "DISABLED"), (F.col("failed"), "FAILED"))
+    return grid.join(status, ["server_name", "job_name"], "left").withColumn("status", state).filter(
+        "status <> 'OK'").select("server_name", "job_name", "status")
+
+
+def alert_coverage(instances: DataFrame, alerts: DataFrame, first: int = 17, last: int = 25, critical: int = 19) -> DataFrame:
+    """Severities that no enabled alert of a server covers, alerts that are off, and alerts that reach nobody."""
+    alerts = alerts.dropDuplicates(["server_name", "alert_name"])
+    needed = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("severity")
+    missing = instances.select("server_name").distinct().select("server_name", needed).join(
+        alerts.filter("enabled").select("server_name", "severity").distinct(), ["server_name", "severity"], "left_anti")
+    rows = missing.select("server_name", F.lit("NO_ALERT").alias("finding"), "severity", F.lit(None).cast("string").alias("alert_name"),
+                          F.when(F.col("severity") >= critical, "CRITICAL").otherwise("WARN").alias("status"))
+    disabled = alerts.filter(~F.col("enabled")).select("server_name", F.lit("DISABLED"), "severity", "alert_name", F.lit("INFO"))
+    unheard = alerts.filter(F.col("enabled") & (F.size("recipients") == 0)).select(
+        "server_name", F.lit("NO_RECIPIENT"), "severity", "alert_name", F.lit("WARN"))
+    return rows.union(disabled).union(unheard)
+
+
+def mail_backlog(mail_items: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
+    """Mail that failed or still waits, and all mail of the last day, with its time in the queue and latest error."""
     now = ts_lit(as_of)
-    items = mail_items.filter(F.col("status").isin("failed", "retrying", "unsent")
-                              | (F.col("requested_at") >= now - F.expr(f"INTERVAL {hours} HOURS")))
-    errors = (mail_log.filter(F.col("event_type") == "error").groupBy("server_name", "item_id")
-              .agg(F.max_by("description", "log_id").alias("last_error")))
-    queued = F.floor((F.unix_seconds(F.coalesce("sent_at", now)) - F.unix_seconds("requested_at")) / 60)
-    return (items.join(errors, ["server_name", "item_id"], "left")
-            .select("server_name", "item_id", "status", "requested_at", "sent_at", "subject",
-                    queued.cast("bigint").alias("minutes_queued"), "last_error"))
+    kept = F.col("status").isin("failed", "retrying", "unsent") | (F.col("requested_at") >= now - F.expr(f"INTERVAL {hours} HOURS"))
+    return mail_items.filter(kept).dropDuplicates(["mail_id"]).select(
+        "mail_id", "server_name", "status", "requested_at",
+        boundaries_crossed(F.col("requested_at"), F.coalesce("sent_at", now), "minute").alias("queue_minutes"),
+        F.try_element_at("errors", F.lit(-1)).alias("latest_error"))

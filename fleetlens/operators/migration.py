@@ -116,72 +116,6 @@ def upgrade_readiness(instances: DataFrame, db_props: DataFrame, db_files: DataF
     return compat.unionByName(setting_rows).unionByName(size_rows)
 
 
-# The twelve edition-bound features checked before a downgrade, and whether using one blocks it
-# (YES), degrades it (WARN) or not (NO).  Online index operations cannot be seen in the data and
-# always warn.
-EDITION_FEATURES = (
-    ("Transparent Data Encryption (TDE)", "YES"),
-    ("Database Snapshots", "WARN"),
-    ("Resource Governor", "WARN"),
-    ("AG Readable Secondaries", "YES"),
-    ("AG Multi-Database (> 1 DB per AG)", "YES"),
-    ("Row / Page Compression", "WARN"),
-    ("Clustered Columnstore Indexes", "WARN"),
-    ("In-Memory OLTP (Memory-Optimized Tables)", "WARN"),
-    ("Stretch Database", "WARN"),
-    ("External Scripts (ML Services / R / Python)", "NO"),
-    ("Online Index Operations / Parallel Rebuild", "WARN"),
-    ("Change Data Capture (CDC)", "WARN"),
-)
-ALWAYS_WARN_FEATURES = ("Online Index Operations / Parallel Rebuild",)
-
-
-def edition_blockers(instances: DataFrame, feature_objects: DataFrame,
-                     observed: tuple[str, ...] | None = None) -> DataFrame:
-    """Per server and each of twelve edition-bound features: in use, by which objects, and whether
-    a downgrade is blocked (YES), degraded (WARN) or unaffected (NO).
-
-    ``feature_objects``: server_name, feature, object_name.  Objects are
-    counted and listed per feature before the join; the list is sorted.
-    ``observed`` names the features whose use ``feature_objects`` can show;
-    the others have unknown use (null) and an UNKNOWN effect unless they
-    always warn.  By default every feature is observed.
-    """
-    servers = instances.select("server_name", "edition").dropDuplicates(["server_name"])
-    features = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(e).alias("downgrade_effect"))
-                         for f, e in EDITION_FEATURES])
-    grid = servers.select("server_name", "edition", F.inline(features))
-    used = feature_objects.groupBy("server_name", "feature").agg(
-        F.count("*").alias("objects"),
-        F.array_join(F.array_sort(F.collect_set("object_name")), ", ").alias("object_list"))
-    seen = F.lit(True) if observed is None else F.col("feature").isin(*observed)
-    out = (grid.join(used, ["server_name", "feature"], "left")
-           .withColumn("objects", F.when(seen, F.coalesce("objects", F.lit(0)))))
-    return out.select("server_name", "edition", "feature", (F.col("objects") > 0).alias("in_use"), "objects",
-                      "object_list",
-                      F.when(F.col("feature").isin(*ALWAYS_WARN_FEATURES), "WARN")
-                      .when(~seen, "UNKNOWN")
-                      .when(F.col("objects") > 0, F.col("downgrade_effect")).otherwise("NO")
-                      .alias("blocks_downgrade"))
-
-
-TDE = "Transparent Data Encryption (TDE)"
-
-
-def features_from_snapshots(db_props: DataFrame) -> DataFrame:
-    """Edition-bound features whose use the database snapshots show, as ``feature_objects`` rows.
-
-    Encryption at rest: a user database of the server's latest snapshot day
-    that is encrypted or being encrypted, re-keyed or decrypted (states 2 to
-    5).  The temp database, encrypted along with any user database, is left
-    out.
-    """
-    dbs = latest_databases(db_props, user_only=True)
-    tde = F.coalesce(F.col("is_encrypted"), F.lit(False)) | F.col("encryption_state").between(2, 5)
-    return dbs.filter(tde).select("server_name", F.lit(TDE).alias("feature"),
-                                  F.col("database_name").alias("object_name"))
-
-
 EDITION_RANK = {"Express": 1, "Web": 2, "Standard": 3, "Developer": 4, "Enterprise": 4}
 
 
@@ -262,3 +196,78 @@ def reconcile_migration(pairs: DataFrame, instances: DataFrame, db_props: DataFr
     out = pairs.join(src, "source_server").join(tgt, ["target_server", "fact"], "left")
     return out.select("source_server", "target_server", "fact", "source_value", "target_value",
                       F.col("source_value").eqNullSafe(F.col("target_value")).alias("matches"))
+
+
+# Features that depend on a server's edition, and what they do to a move to a lower one: it fails, or works worse.
+EDITION_FEATURES = {
+    "database encryption": "BLOCKED",
+    "readable secondary replicas": "BLOCKED",
+    "availability groups of several databases": "BLOCKED",
+    "row or page compression": "WARNED",
+    "clustered columnstore indexes": "WARNED",
+    "resource governor": "WARNED",
+    "change data capture": "WARNED",
+    "external scripts": "WARNED",
+    "archive to cloud storage": "WARNED",
+    "database snapshots": "WARNED",
+    "memory-optimized tables": "WARNED",
+    "online index rebuilds": "WARNED",
+}
+# Settings that show the use of a feature, if they are collected at all.
+FEATURE_SETTINGS = {"resource governor": "resource governor", "external scripts enabled": "external scripts", "remote data archive": "archive to cloud storage"}
+# Every server collects what shows the use of these; nothing collected shows that of the others.
+ALWAYS_SEEN = ("database encryption", "readable secondary replicas", "availability groups of several databases", "row or page compression",
+               "clustered columnstore indexes", "change data capture")
+FEATURE_COLLECTIONS = ("replicas", "configs", "change_capture")
+
+
+def edition_features(server_objects: DataFrame, indexes: DataFrame, db_props: DataFrame) -> DataFrame:
+    """Every object that uses an edition-bound feature: server_name, feature, object_name, in_use.
+
+    ``server_objects`` holds FEATURE_COLLECTIONS, which all detectors read in one scan: each row
+    gives the uses that its own collection shows.  A setting gives a row with
+    in_use false where it is off, so that it is known.
+    """
+    def use(feature: Column | str, name: Column, seen: Column, group: Column | None = None) -> Column:
+        return F.struct((F.lit(feature) if isinstance(feature, str) else feature).alias("feature"), name.alias("object_name"),
+                        seen.alias("in_use"), (F.lit(None).cast("string") if group is None else group).alias("member"))
+
+    replica, setting, capture = F.col("replicas"), F.col("configs"), F.col("change_capture")
+    of_setting = F.create_map(*[F.lit(x) for pair in FEATURE_SETTINGS.items() for x in pair])
+    uses = F.array(
+        F.when(replica.isNotNull() & (replica["role"] == "SECONDARY") & replica["readable"].isin("READ_ONLY", "ALL"),
+               use("readable secondary replicas", replica["database_name"], F.lit(True))),
+        F.when(replica.isNotNull(), use("availability groups of several databases", replica["group_name"], F.lit(True), replica["database_name"])),
+        F.when(setting["name"].isin(*FEATURE_SETTINGS),
+               use(F.try_element_at(of_setting, setting["name"]), setting["name"], F.coalesce(setting["value_in_use"], F.lit(0)) != 0)),
+        F.when(capture["job_type"] == "capture", use("change data capture", capture["database_name"], F.lit(True))))
+    found = server_objects.select("server_name", F.inline(F.array_compact(uses)))
+    members = found.groupBy("server_name", "feature", "object_name").agg(F.bool_or("in_use").alias("in_use"), F.count_distinct("member").alias("members"))
+    found = members.filter(F.col("members") != 1).drop("members")
+    table = F.concat_ws(".", "database_name", "schema_name", "table_name")
+    index_uses = F.array(
+        F.when(F.col("compression").isin("ROW", "PAGE"), use("row or page compression", table, F.lit(True))),
+        F.when(F.col("index_type") == "CLUSTERED COLUMNSTORE", use("clustered columnstore indexes", table, F.lit(True))))
+    stored = indexes.select("server_name", F.inline(F.array_compact(index_uses))).select("server_name", "feature", "object_name", "in_use").distinct()
+    encrypted = F.coalesce(F.col("is_encrypted"), F.lit(False)) | F.col("encryption_state").between(2, 5)
+    secret = latest_databases(db_props, user_only=True).filter(encrypted).select(
+        "server_name", F.lit("database encryption"), "database_name", F.lit(True))
+    return found.select("server_name", "feature", "object_name", "in_use").union(stored).union(secret)
+
+
+def edition_blockers(instances: DataFrame, features: DataFrame) -> DataFrame:
+    """For every server and edition-bound feature: whether it is in use, by what, and what a lower edition would do to it.
+
+    ``features`` comes from ``edition_features``.  ``downgrade`` is BLOCKED or WARNED for a
+    feature in use, UNAFFECTED for one that is not, UNKNOWN where nothing collected shows it.
+    """
+    known = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(effect).alias("effect"), F.lit(f in ALWAYS_SEEN).alias("seen"))
+                      for f, effect in EDITION_FEATURES.items()])
+    grid = one_per_server(instances).select("server_name", "edition", F.inline(known))
+    used = features.groupBy("server_name", "feature").agg(
+        F.bool_or("in_use").alias("in_use"), F.array_sort(F.collect_set(F.when(F.col("in_use"), F.col("object_name")))).alias("used_by"))
+    in_use = F.coalesce("in_use", F.when(F.col("seen"), False))
+    return grid.join(used, ["server_name", "feature"], "left").select(
+        "server_name", "edition", "feature", in_use.alias("in_use"),
+        F.coalesce("used_by", F.array().cast("array<string>")).alias("used_by"),
+        F.when(in_use, F.col("effect")).when(~in_use, "UNAFFECTED").otherwise("UNKNOWN").alias("downgrade"))

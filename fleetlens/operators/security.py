@@ -1,14 +1,4 @@
-"""Security audit over exported principal, permission, linked-server, key and audit tables.
-
-Input tables (each row also carries ``server_name`` and ``collection_time``):
-
-- ``logins``: principal_id, name, sid, type (SQL_LOGIN, WINDOWS_LOGIN, WINDOWS_GROUP, CERTIFICATE_MAPPED_LOGIN,
-  SERVER_ROLE), disabled, policy_checked, expiration_checked, locked
-- ``db_users``: database_name, principal_id, name, sid, type, authentication
-- ``role_members``: database_name (empty at server scope), role_id, member_id
-- ``linked_logins``: linked_server, local_principal_id, product, provider, data_source, remote_name, uses_self
-- ``crypto_keys``: database_name, kind, name, thumbprint, expires_at, protection
-"""
+"""Security audit of logins, database users, roles, permissions, linked servers, certificates and audits."""
 
 from __future__ import annotations
 
@@ -17,46 +7,30 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.common import boundaries_crossed, first_match, ts_lit
 
-# Principals created by the server itself, left out of audits.
-BUILT_IN_PRINCIPALS = ("sa", "dbo", "guest", "INFORMATION_SCHEMA", "sys", "public")
-BUILT_IN_PREFIXES = ("##", "NT SERVICE\\", "NT AUTHORITY\\")
-
-
-def is_built_in(name):
-    cond = name.isin(*BUILT_IN_PRINCIPALS)
-    for p in BUILT_IN_PREFIXES:
-        cond = cond | name.startswith(p)
-    return cond
-
 
 def login_audit(logins: DataFrame) -> DataFrame:
-    """Non-system logins with password risks and a migration risk.
+    """Non-system logins with password risks and the risk of losing them in a migration.
 
-    Password risk: SA_ENABLED, PASSWORD_POLICY_OFF, EXPIRATION_OFF (SQL
-    logins).  Migration risk: HIGH for sa or a certificate login, MEDIUM for
-    an enabled SQL login, LOW for a disabled SQL login or a domain login,
-    else INFO.
+    Password risk: the built-in administrator enabled, no password policy, or no
+    expiration.  Migration risk: HIGH for that administrator, MEDIUM for an enabled SQL
+    login, whose password has to move along, LOW for a disabled one or a domain login.
     """
-    users = logins.filter(~F.col("name").startswith("##") & ~F.col("name").startswith("NT SERVICE\\")
-                          & ~F.col("name").startswith("NT AUTHORITY\\") & (F.col("type") != "SERVER_ROLE"))
-    sql_login = F.col("type") == "SQL_LOGIN"
-    password_risk = first_match(((F.col("name") == "sa") & ~F.col("disabled"), "SA_ENABLED"),
-                                (sql_login & ~F.col("policy_checked"), "PASSWORD_POLICY_OFF"),
-                                (sql_login & ~F.col("expiration_checked"), "EXPIRATION_OFF"), default=None)
-    migration = first_match(((F.col("name") == "sa") | (F.col("type") == "CERTIFICATE_MAPPED_LOGIN"), "HIGH"),
-                            (sql_login & ~F.col("disabled"), "MEDIUM"),
-                            (sql_login | F.col("type").isin("WINDOWS_LOGIN", "WINDOWS_GROUP"), "LOW"),
-                            default="INFO")
-    return users.select("server_name", "name", "type", "disabled", "locked", password_risk.alias("password_risk"),
-                        migration.alias("migration_risk"))
+    name, sql_login = F.col("login_name"), F.col("login_type") == "SQL_LOGIN"
+    users = logins.dropDuplicates(["server_name", "login_name"]).filter(
+        ~(name.startswith("##") | name.startswith("NT SERVICE\\") | name.startswith("NT AUTHORITY\\")))
+    password_risk = first_match(((name == "sa") & ~F.col("is_disabled"), "SA_ENABLED"), (sql_login & ~F.col("is_policy_checked"), "PASSWORD_POLICY_OFF"),
+                                (sql_login & ~F.col("is_expiration_checked"), "EXPIRATION_OFF"), default=None)
+    migration_risk = first_match((name == "sa", "HIGH"), (sql_login & ~F.col("is_disabled"), "MEDIUM"),
+                                 (sql_login | (F.col("login_type") == "WINDOWS_LOGIN"), "LOW"), default="INFO")
+    return users.select("server_name", "login_name", "login_type", "is_disabled", password_risk.alias("password_risk"), migration_risk.alias("migration_risk"))
 
 
 def logins_from_sessions(sessions: DataFrame) -> DataFrame:
     """The ``logins`` rows that session snapshots reveal: every login seen on a user session.
 
     A login that authenticated with SQL is a SQL_LOGIN, one that used NTLM or
-    Kerberos a WINDOWS_LOGIN.  It was enabled when it connected; its policy,
-    expiration and lock flags are not in the snapshots and stay null, so no
+    Kerberos a WINDOWS_LOGIN.  It was enabled when it connected; its policy
+    and expiration flags are not in the snapshots and stay null, so no
     password rule fires on them.  Each login gives one row per server,
     reduced map-side before the shuffle.
     """
@@ -68,123 +42,97 @@ def logins_from_sessions(sessions: DataFrame) -> DataFrame:
     kind = (F.when(F.col("sql_auth"), "SQL_LOGIN").when(F.col("domain_auth"), "WINDOWS_LOGIN")
             .otherwise("UNKNOWN"))
     unknown = F.lit(None).cast("boolean")
-    return agg.select("server_name", "collection_time", F.col("login_name").alias("name"), kind.alias("type"),
-                      F.lit(False).alias("disabled"), unknown.alias("policy_checked"),
-                      unknown.alias("expiration_checked"), unknown.alias("locked"))
+    return agg.select("server_name", "collection_time", "login_name", kind.alias("login_type"), F.lit(False).alias("is_disabled"),
+                      unknown.alias("is_policy_checked"), unknown.alias("is_expiration_checked"))
+
+
+DATABASE_BUILT_INS = ("dbo", "guest", "INFORMATION_SCHEMA", "sys")
 
 
 def orphaned_users(db_users: DataFrame, logins: DataFrame) -> DataFrame:
-    """Non-built-in database users whose security id matches no login, and whether a login of the
-    same name could take them over."""
-    users = db_users.filter(~is_built_in(F.col("name")) & F.col("type").isin("SQL_USER", "WINDOWS_USER")
-                            & (F.coalesce("authentication", F.lit("INSTANCE")) == "INSTANCE"))
-    by_sid = logins.select("server_name", "sid").distinct()
-    by_name = logins.select("server_name", F.col("name").alias("user_name"), F.lit(True).alias("login_exists"))
-    orphans = users.join(by_sid, ["server_name", "sid"], "left_anti")
-    return (orphans.withColumnRenamed("name", "user_name").join(by_name, ["server_name", "user_name"], "left")
-            .select("server_name", "database_name", "user_name", "sid",
-                    F.coalesce("login_exists", F.lit(False)).alias("fixable_by_name")))
+    """Database users whose security id no login of their server has, and whether a login of the same name could take them over."""
+    users = db_users.dropDuplicates(["server_name", "database_name", "user_name"]).filter(
+        F.col("user_type").isin("SQL_USER", "WINDOWS_USER") & F.col("sid").isNotNull() & ~F.col("user_name").isin(*DATABASE_BUILT_INS))
+    known = logins.select("server_name", F.lower("sid").alias("known_sid")).distinct()
+    names = logins.select("server_name", F.col("login_name").alias("user_name"), F.lit(True).alias("named")).distinct()
+    orphans = users.withColumn("known_sid", F.lower("sid")).join(known, ["server_name", "known_sid"], "left_anti")
+    return orphans.join(names, ["server_name", "user_name"], "left").select(
+        "server_name", "database_name", "user_name", "user_type", F.coalesce("named", F.lit(False)).alias("can_relink"))
 
 
 def linked_server_risk(linked_logins: DataFrame) -> DataFrame:
-    """Per linked server and login mapping: HIGH stored credentials, MEDIUM impersonation, LOW no mapping."""
-    risk = first_match((F.col("remote_name").isNotNull() & ~F.coalesce("uses_self", F.lit(False)), "HIGH"),
-                       (F.coalesce("uses_self", F.lit(False)), "MEDIUM"),
-                       (F.col("local_principal_id").isNull() & F.col("remote_name").isNull(), "LOW"),
-                       default="UNKNOWN")
-    return linked_logins.withColumn("risk", risk)
+    """How each login reaches each linked server: HIGH with stored credentials, MEDIUM as the caller, LOW not at all."""
+    risk = first_match((F.col("remote_login").isNotNull(), "HIGH"), (F.col("uses_self"), "MEDIUM"), (~F.col("uses_self"), "LOW"), default="UNKNOWN")
+    return linked_logins.dropDuplicates(["server_name", "linked_server", "local_login"]).select(
+        "server_name", "linked_server", F.coalesce("local_login", F.lit("(any login)")).alias("local_login"), "remote_login", risk.alias("risk"))
 
 
-def key_expiry(crypto_keys: DataFrame, as_of=None, critical_days: int = 30, warning_days: int = 90) -> DataFrame:
-    """Certificates and keys flagged EXPIRED, CRITICAL within 30 days or WARNING within 90 days of expiry."""
+def key_expiry(certificates: DataFrame, as_of=None, critical_days: int = 30, warning_days: int = 90) -> DataFrame:
+    """When certificates and keys expire, which databases they protect, and whether the key was backed up."""
     now = ts_lit(as_of)
-    days = boundaries_crossed(now, F.col("expires_at"), "day")
-    status = first_match((F.col("expires_at") < now, "EXPIRED"), (days <= critical_days, "CRITICAL"),
-                         (days <= warning_days, "WARNING"))
-    return crypto_keys.withColumn("days_left", days).withColumn("status", status)
-
-
-def role_membership(role_members: DataFrame, logins: DataFrame, db_users: DataFrame,
-                    role: str | None = None) -> DataFrame:
-    """Direct members of server and database roles (nested roles not expanded), built-ins excluded."""
-    server_side = role_members.filter(F.coalesce("database_name", F.lit("")) == "")
-    names = logins.select("server_name", "principal_id", "name")
-    server_rows = (server_side
-                   .join(names.withColumnRenamed("principal_id", "role_id").withColumnRenamed("name", "role_name"),
-                         ["server_name", "role_id"])
-                   .join(names.withColumnRenamed("principal_id", "member_id").withColumnRenamed("name", "member_name"),
-                         ["server_name", "member_id"])
-                   .select("server_name", F.lit(None).cast("string").alias("database_name"), "role_name",
-                           "member_name"))
-    db_side = role_members.filter(F.coalesce("database_name", F.lit("")) != "")
-    dnames = db_users.select("server_name", "database_name", "principal_id", "name")
-    db_rows = (db_side
-               .join(dnames.withColumnRenamed("principal_id", "role_id").withColumnRenamed("name", "role_name"),
-                     ["server_name", "database_name", "role_id"])
-               .join(dnames.withColumnRenamed("principal_id", "member_id").withColumnRenamed("name", "member_name"),
-                     ["server_name", "database_name", "member_id"])
-               .select("server_name", "database_name", "role_name", "member_name"))
-    out = server_rows.unionByName(db_rows).filter(~is_built_in(F.col("member_name")))
-    return out if role is None else out.filter(F.col("role_name") == role)
-
-
-def explicit_permissions(permissions: DataFrame, logins: DataFrame, db_users: DataFrame) -> DataFrame:
-    """Explicit grants and denies for principals that are not roles or built-ins.
-
-    ``permissions``: server_name, database_name (empty at server scope),
-    grantee_id, class (DATABASE, SCHEMA, OBJECT_OR_COLUMN, SERVER), object_name,
-    column_name, permission, state (GRANT, DENY, GRANT_WITH_GRANT_OPTION), grantor_id.
-    At server scope plain grants are left out (only denies and grants with
-    grant option are listed).
+    days = F.col("days_left")
+    status = first_match((F.col("expires_at") < now, "EXPIRED"), (days <= critical_days, "CRITICAL"), (days <= warning_days, "WARNING"))
+    rows = certificates.dropDuplicates(["server_name", "database_name", "certificate_name"]).filter(~F.col("certificate_name").startswith("##"))
+    return rows.withColumn("days_left", boundaries_crossed(now, F.col("expires_at"), "day").cast("int")).select(
+        "server_name", "database_name", "certificate_name", "expires_at", "days_left", status.alias("status"),
+        F.array_sort(F.array_compact(F.array_distinct(F.coalesce("protects", F.array())))).alias("protects"),
+        F.col("key_backup_at").isNotNull().alias("key_backed_up"))
+
+
+def role_membership(role_members: DataFrame, role: str | None = None) -> DataFrame:
+    """Direct members of server roles (without database) and database roles; only of ``role`` if given.
+
+    Built-in principals are left out, and a role that is a member is not expanded.
+    """
+    built_in = F.when(F.col("database_name").isNull(), F.col("member_name").startswith("##")).otherwise(
+        F.col("member_name").isin(*DATABASE_BUILT_INS))
+    rows = role_members.filter(~built_in if role is None else ~built_in & (F.col("role_name") == role))
+    return rows.select("server_name", "database_name", "role_name", "member_name", "member_type").dropDuplicates()
+
+
+def explicit_permissions(permissions: DataFrame) -> DataFrame:
+    """Permissions given or denied to single principals.
+
+    Inside databases, those of roles and built-in users are left out; at server
+    scope, plain grants and those of built-in accounts.
     """
-    server_scope = F.coalesce("database_name", F.lit("")) == ""
-    users = db_users.select("server_name", "database_name", F.col("principal_id").alias("grantee_id"),
-                            F.col("name").alias("grantee"), F.col("type").alias("grantee_type"))
-    logs = logins.select("server_name", F.col("principal_id").alias("grantee_id"), F.col("name").alias("grantee"),
-                         F.col("type").alias("grantee_type"))
-    db_rows = permissions.filter(~server_scope).join(users, ["server_name", "database_name", "grantee_id"])
-    srv_rows = (permissions.filter(server_scope & (F.col("state") != "GRANT"))
-                .join(logs, ["server_name", "grantee_id"]))
-    out = db_rows.unionByName(srv_rows.select(*db_rows.columns))
-    return out.filter(~F.col("grantee_type").isin("DATABASE_ROLE", "SERVER_ROLE", "APPLICATION_ROLE")
-                      & ~is_built_in(F.col("grantee")))
-
-
-# Audit action groups a server audit must cover, with the severity of a gap.
-REQUIRED_AUDIT_GROUPS = (
-    ("FAILED_LOGIN_GROUP", "CRITICAL"),
-    ("SERVER_ROLE_MEMBER_CHANGE_GROUP", "CRITICAL"),
-    ("SUCCESSFUL_LOGIN_GROUP", "HIGH"),
-    ("AUDIT_CHANGE_GROUP", "HIGH"),
-    ("DATABASE_PERMISSION_CHANGE_GROUP", "MEDIUM"),
-    ("SERVER_PERMISSION_CHANGE_GROUP", "MEDIUM"),
-)
-
-
-def audit_gaps(instances: DataFrame, audits: DataFrame) -> DataFrame:
-    """Per server: required action groups no enabled server specification covers, stopped audits,
-    disabled specifications and servers without any audit.
-
-    ``audits``: server_name, audit_name, specification, database_name (null for
-    server specifications), action_group, audit_enabled, spec_enabled, on_failure.
+    grantee = F.col("grantee_name")
+    in_database = (F.col("class").isin("DATABASE", "SCHEMA", "OBJECT_OR_COLUMN") & ~F.col("grantee_type").eqNullSafe("DATABASE_ROLE")
+                   & ~grantee.isin("public", *DATABASE_BUILT_INS))
+    on_server = (F.col("state") != "GRANT") & ~(grantee.startswith("##") | grantee.startswith("NT AUTHORITY") | grantee.startswith("NT SERVICE"))
+    rows = permissions.filter(F.when(F.col("database_name").isNotNull(), in_database).otherwise(on_server))
+    return rows.select("server_name", "database_name", "grantee_name", "grantee_type", "state", "permission_name", "class",
+                       "schema_name", "object_name", "column_name").dropDuplicates()
+
+
+# Action groups that every server has to audit, with the severity of a gap.
+REQUIRED_AUDIT_GROUPS = {
+    "FAILED_LOGIN_GROUP": "CRITICAL",
+    "SERVER_ROLE_MEMBER_CHANGE_GROUP": "CRITICAL",
+    "DATABASE_ROLE_MEMBER_CHANGE_GROUP": "HIGH",
+    "SCHEMA_OBJECT_PERMISSION_CHANGE_GROUP": "HIGH",
+    "SUCCESSFUL_LOGIN_GROUP": "MEDIUM",
+    "SERVER_OBJECT_CHANGE_GROUP": "MEDIUM",
+}
+
+
+def audit_gaps(instances: DataFrame, audits: DataFrame, required: dict[str, str] | None = None) -> DataFrame:
+    """Action groups that a server should audit and does not, and audits or specifications that are off.
+
+    A group is covered if any enabled specification of the server names it, whether
+    or not its audit runs.  Every server is held against every required group: what
+    the union of its enabled specifications leaves over is a gap, so a server
+    without any audit lacks them all.
     """
     servers = instances.select("server_name").distinct()
-    required = F.array(*[F.struct(F.lit(g).alias("action_group"), F.lit(s).alias("severity"))
-                         for g, s in REQUIRED_AUDIT_GROUPS])
-    grid = servers.select("server_name", F.inline(required))
-    covered = (audits.filter(F.col("database_name").isNull() & F.col("audit_enabled") & F.col("spec_enabled"))
-               .select("server_name", "action_group").distinct())
-    gaps = (grid.join(covered, ["server_name", "action_group"], "left_anti")
-            .select("server_name", F.lit("UNCOVERED_GROUP").alias("issue"), F.col("action_group").alias("subject"),
-                    "severity"))
-    stopped = (audits.filter(~F.col("audit_enabled")).select("server_name", "audit_name").distinct()
-               .select("server_name", F.lit("AUDIT_STOPPED").alias("issue"), F.col("audit_name").alias("subject"),
-                       F.lit("HIGH").alias("severity")))
-    disabled = (audits.filter(F.col("audit_enabled") & ~F.col("spec_enabled"))
-                .select("server_name", "specification").distinct()
-                .select("server_name", F.lit("SPECIFICATION_DISABLED").alias("issue"),
-                        F.col("specification").alias("subject"), F.lit("MEDIUM").alias("severity")))
-    none = (servers.join(audits.select("server_name").distinct(), "server_name", "left_anti")
-            .select("server_name", F.lit("NO_AUDIT").alias("issue"), F.lit(None).cast("string").alias("subject"),
-                    F.lit("CRITICAL").alias("severity")))
-    return gaps.unionByName(stopped).unionByName(disabled).unionByName(none)
+    needed = F.explode(F.array(*[F.struct(F.lit(group).alias("subject"), F.lit(severity).alias("severity"))
+                                 for group, severity in (required or REQUIRED_AUDIT_GROUPS).items()])).alias("group")
+    audits = audits.dropDuplicates(["server_name", "audit_name"])
+    covered = audits.filter("specification_enabled").select("server_name", F.explode("action_groups").alias("subject")).distinct()
+    missing = servers.select("server_name", needed).select("server_name", F.lit("MISSING_GROUP").alias("finding"), "group.*").join(
+        covered, ["server_name", "subject"], "left_anti").select("server_name", "finding", "subject", "severity")
+    stopped = audits.filter(~F.col("is_started")).select("server_name", F.lit("STOPPED_AUDIT"), "audit_name", F.lit("WARN"))
+    disabled = audits.filter(~F.col("specification_enabled")).select("server_name", F.lit("DISABLED_SPECIFICATION"), "specification_name", F.lit("WARN"))
+    unaudited = servers.join(audits, "server_name", "left_anti").select(
+        "server_name", F.lit("NO_AUDIT"), F.lit(None).cast("string"), F.lit("CRITICAL"))
+    return missing.union(stopped).union(disabled).union(unaudited)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import statement_text
+from fleetlens.functions.common import statement_text, top_n
+from fleetlens.operators.capacity import pages_mb
 from fleetlens.session import storage_dir
 
 SNAP = ["server_name", "collection_time"]
@@ -189,15 +190,19 @@ def operation_progress(requests: DataFrame) -> DataFrame:
                        finish.alias("expected_finish"))
 
 
-def approx_distinct_clients(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_clients(sessions: DataFrame, log2_size: int = 14) -> DataFrame:
     """Approximate distinct client addresses and logins per server and UTC day.
 
-    HyperLogLog sketches merge across partitions, so one busy server's rows
-    are combined map-side instead of being shipped for an exact distinct.
+    Sketches merge across partitions, so one busy server's rows are combined
+    map-side instead of being shipped for an exact distinct.  A sketch of 2^14 counters is
+    off by about 1%, and exact for a few hundred values.
     """
-    return (sessions.groupBy("server_name", F.to_date("collection_time").alias("day"))
-            .agg(F.approx_count_distinct("client_address", rsd).alias("clients"),
-                 F.approx_count_distinct("login_name", rsd).alias("logins")))
+    def distinct(name: str):
+        # Sketches leave out empty strings, which are values like others here.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(name)), F.lit(log2_size)))
+
+    return sessions.groupBy("server_name", F.to_date("collection_time").alias("day")).agg(
+        distinct("client_address").alias("clients"), distinct("login_name").alias("logins"))
 
 
 def login_activity(sessions: DataFrame) -> DataFrame:
@@ -229,11 +234,10 @@ def _decode(col: str, mapping: dict[int, str]):
 def open_transactions(transactions: DataFrame, sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """Per snapshot, open user transactions with age in seconds, decoded type and state, and log MB, oldest first.
 
-    ``transactions``: server_name, collection_time, session_id, transaction_id,
-    database_name, begin_time, type, state, log_bytes.  Rank 1 is the oldest
-    (ties: transaction id, then session id).
+    Rank 1 is the oldest (ties: transaction id, then session id).
     """
-    users = dedupe_sessions(sessions.filter(F.col("is_user"))).select(*SESSION_KEY, "login_name", "host_name",
+    transactions = transactions.dropDuplicates([*SESSION_KEY, "transaction_id"]).withColumnRenamed("log_bytes_used", "log_bytes")
+    users = dedupe_sessions(sessions.filter(F.col("is_user"))).select(*SESSION_KEY, "database_name", "login_name", "host_name",
                                                                       "program_name")
     reqs = dedupe_requests(requests).select(*SESSION_KEY, F.col("status").alias("request_status"))
     return _ranked_transactions(transactions.join(users, SESSION_KEY).join(reqs, SESSION_KEY, "left"))
@@ -388,23 +392,14 @@ def ring_trend(rings: DataFrame) -> DataFrame:
                  F.min("collection_time").alias("first_seen"), F.max("collection_time").alias("last_seen")))
 
 
-def temp_consumers(session_space: DataFrame, sessions: DataFrame, requests: DataFrame, top: int | None = None,
-                   min_session_id: int = 50) -> DataFrame:
-    """Sessions over id 50 that allocated temp pages, ranked by gross MB per snapshot.
-
-    ``session_space``: server_name, collection_time, session_id, user_alloc,
-    user_dealloc, internal_alloc, internal_dealloc (pages).  With ``top`` (the
-    collector uses 10) only that many per snapshot are kept; ``net_mb`` is
-    the space net of deallocations.
-    """
-    mb = 8.0 / 1024.0
-    gross = F.col("user_alloc") + F.col("internal_alloc")
-    net = gross - F.col("user_dealloc") - F.col("internal_dealloc")
-    space = session_space.filter((F.col("session_id") > min_session_id) & (gross > 0))
-    out = (space.join(dedupe_sessions(sessions).select(*SESSION_KEY, "login_name", "host_name", "program_name"),
-                      SESSION_KEY, "left")
-           .join(dedupe_requests(requests).select(*SESSION_KEY, "command", "database_name"), SESSION_KEY, "left")
-           .withColumn("gross_mb", gross * mb).withColumn("net_mb", net * mb))
-    w = Window.partitionBy(*SNAP).orderBy(F.col("gross_mb").desc(), F.col("session_id"))
-    ranked = out.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked if top is None else ranked.filter(F.col("rank") <= top)
+def temp_consumers(temp_space: DataFrame, sessions: DataFrame, requests: DataFrame, last_system_session: int = 50) -> DataFrame:
+    """User sessions by the temp space that they allocated, gross and net of what they gave back."""
+    allocated = F.col("user_alloc_pages") + F.col("internal_alloc_pages")
+    freed = F.col("user_dealloc_pages") + F.col("internal_dealloc_pages")
+    space = temp_space.filter((F.col("session_id") > last_system_session) & (allocated > 0)).dropDuplicates(SESSION_KEY)
+    current = dedupe_requests(requests).select(*SESSION_KEY, F.col("database_name").alias("active_database"), "wait_type")
+    rows = space.join(dedupe_sessions(sessions).select(*SESSION_KEY, "login_name"), SESSION_KEY).join(current, SESSION_KEY, "left")
+    return top_n(rows, SNAP, [allocated.desc(), F.col("session_id")], None).select(
+        *SESSION_KEY, "login_name", "active_database", "wait_type", pages_mb(F.col("user_alloc_pages")).alias("user_mb"),
+        pages_mb(F.col("internal_alloc_pages")).alias("internal_mb"), pages_mb(allocated).alias("total_mb"),
+        pages_mb(allocated - freed).alias("net_mb"), "rank")

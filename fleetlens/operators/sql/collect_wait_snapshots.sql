@@ -11,4 +11,4 @@ WHERE waiting_tasks_count <> 0 AND wait_type NOT IN (
     'SERVER_IDLE_CHECK', 'SP_SERVER_DIAGNOSTICS_SLEEP', 'WAIT_XTP_OFFLINE_CKPT_NEW_LOG', 'XE_DISPATCHER_WAIT',
     'XE_TIMER_EVENT', 'HADR_WORK_QUEUE', 'HADR_FILESTREAM_IOMGR_IOCOMPLETION', 'HADR_CLUSAPI_CALL',
     'HADR_NOTIFICATION_DEQUEUE', 'FT_IFTS_SCHEDULER_IDLE_WAIT', 'FT_IFTSHC_MUTEX', 'REPL_WORK_QUEUE',
-    'CLR_AUTO_EVENT', 'CLR_MANUAL_EVENT', 'WAIT_XTP_COMPILE_WAIT', 'DIRTY_PAGE_POLL')
+    'CLR_AUTO_EVENT', 'CLR_MANUAL_EVENT', 'WAIT_XTP_COMPILE_WAIT')

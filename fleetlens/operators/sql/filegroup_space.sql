@@ -1,8 +1,7 @@
 WITH f AS (SELECT DISTINCT ON (server_name, collection_time, database_id, file_id) * FROM db_files),
 l AS (
   SELECT * FROM f
-  WHERE CAST(collection_time AS DATE) = (SELECT max(CAST(g.collection_time AS DATE)) FROM f g
-                                         WHERE g.server_name = f.server_name)
+  WHERE collection_time = (SELECT max(g.collection_time) FROM f g WHERE g.server_name = f.server_name)
     AND filegroup IS NOT NULL AND database_id <> 2
 ),
 a AS (

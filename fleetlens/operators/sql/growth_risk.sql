@@ -11,7 +11,7 @@ a AS (
   FROM l GROUP BY server_name, database_id
 ),
 p AS (
-  SELECT *, CASE WHEN lim <> 0 THEN TRY_CAST(round(100 * CAST(s AS DECIMAL(38,6)) / lim, 2) AS DECIMAL(7,2)) END AS pct
+  SELECT *, CASE WHEN lim <> 0 THEN TRY_CAST(round(100 * CAST(s AS DECIMAL(38,6)) / lim, 2) AS DECIMAL(18,2)) END AS pct
   FROM a
 )
 SELECT server_name, database_id, database_name, s * 8 / 1024.0 AS size_mb, lim * 8 / 1024.0 AS limit_mb, pct,

@@ -1,16 +1,7 @@
-WITH u AS (
-  SELECT server_name, login_name AS name, bool_or(auth_scheme = 'SQL') AS sql_auth,
-         bool_or(auth_scheme IN ('NTLM', 'KERBEROS')) AS domain_auth
-  FROM sessions WHERE is_user AND login_name IS NOT NULL GROUP BY 1, 2
-),
-t AS (
-  SELECT server_name, name,
-         CASE WHEN sql_auth THEN 'SQL_LOGIN' WHEN domain_auth THEN 'WINDOWS_LOGIN' ELSE 'UNKNOWN' END AS type
-  FROM u
-)
-SELECT server_name, name, type, false AS disabled, CAST(NULL AS BOOLEAN) AS locked,
-       CASE WHEN name = 'sa' THEN 'SA_ENABLED' END AS password_risk,
-       CASE WHEN name = 'sa' THEN 'HIGH' WHEN type = 'SQL_LOGIN' THEN 'MEDIUM' WHEN type = 'WINDOWS_LOGIN' THEN 'LOW'
-            ELSE 'INFO' END AS migration_risk
-FROM t
-WHERE NOT starts_with(name, '##') AND NOT starts_with(name, 'NT SERVICE\') AND NOT starts_with(name, 'NT AUTHORITY\')
+SELECT server_name, login_name, login_type, is_disabled,
+       CASE WHEN login_name = 'sa' AND NOT is_disabled THEN 'SA_ENABLED' WHEN login_type = 'SQL_LOGIN' AND NOT is_policy_checked THEN 'PASSWORD_POLICY_OFF'
+            WHEN login_type = 'SQL_LOGIN' AND NOT is_expiration_checked THEN 'EXPIRATION_OFF' END AS password_risk,
+       CASE WHEN login_name = 'sa' THEN 'HIGH' WHEN login_type = 'SQL_LOGIN' AND NOT is_disabled THEN 'MEDIUM'
+            WHEN login_type IN ('SQL_LOGIN', 'WINDOWS_LOGIN') THEN 'LOW' ELSE 'INFO' END AS migration_risk
+FROM (SELECT server_name, collection_time, s.* FROM (SELECT server_name, collection_time, logins AS s FROM server_objects WHERE logins IS NOT NULL))
+WHERE NOT starts_with(login_name, '##') AND NOT starts_with(login_name, 'NT SERVICE\') AND NOT starts_with(login_name, 'NT AUTHORITY\')

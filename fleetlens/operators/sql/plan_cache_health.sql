@@ -1,27 +1,8 @@
-WITH pl AS (SELECT DISTINCT ON (server_name, database_name, plan_id) * FROM qs_plans),
-rt AS (SELECT DISTINCT ON (server_name, database_name, interval_start, plan_id) * FROM qs_runtime),
-uses AS (SELECT server_name, database_name, plan_id, sum(executions) AS n FROM rt GROUP BY 1, 2, 3),
-plan_times AS (SELECT server_name, max(collection_time) AS t FROM pl GROUP BY 1),
-run_times AS (SELECT server_name, max(collection_time) AS t FROM rt GROUP BY 1),
-times AS (
-  SELECT p.server_name,
-         CASE WHEN r.t IS NULL OR p.t >= r.t THEN p.t ELSE r.t END AS collection_time
-  FROM plan_times p LEFT JOIN run_times r USING (server_name)
-),
-typed AS (
-  SELECT pl.server_name, t.collection_time,
-         CASE WHEN regexp_matches(pl.query_text, '^\s*(?i:EXEC(?:UTE)?)\s+([^\s@;(]+)') THEN 'Proc'
-              WHEN starts_with(ltrim(pl.query_text), '(@') THEN 'Prepared' ELSE 'Adhoc' END AS plan_type,
-         coalesce(u.n, 0) AS uses
-  FROM pl JOIN times t USING (server_name)
-  LEFT JOIN uses u USING (server_name, database_name, plan_id)
-),
-a AS (
-  SELECT server_name, collection_time, plan_type, count(*) AS plans, sum(uses) AS uses,
-         CAST(NULL AS DOUBLE) AS mb, count(*) FILTER (WHERE uses = 1) AS single_use
-  FROM typed GROUP BY 1, 2, 3
+WITH p AS (
+  SELECT server_name, plan_type, count(*) AS plans, sum(uses)::BIGINT AS total_uses, count(*) FILTER (WHERE uses = 1) AS single_use,
+         CAST(round(100 * CAST(count(*) FILTER (WHERE uses = 1) AS DECIMAL(38,10)) / count(*), 1) AS DECIMAL(5,1)) AS single_use_pct,
+         CAST(round(CAST(sum(size_bytes) AS DECIMAL(38,10)) / 1048576, 1) AS DECIMAL(18,1)) AS total_mb,
+         CAST(round(CAST(ifnull(sum(size_bytes) FILTER (WHERE uses = 1), 0) AS DECIMAL(38,10)) / 1048576, 1) AS DECIMAL(18,1)) AS single_use_mb
+  FROM (SELECT server_name, collection_time, s.* FROM (SELECT server_name, collection_time, cached_plans AS s FROM server_objects WHERE cached_plans IS NOT NULL)) GROUP BY server_name, plan_type
 )
-SELECT *, CAST(round(100 * CAST(single_use AS DECIMAL(38,10)) / plans, 1) AS DECIMAL(5,1)) AS single_use_pct,
-       CASE WHEN lower(plan_type) = 'adhoc' AND round(100 * CAST(single_use AS DECIMAL(38,10)) / plans, 1) > 60
-            THEN 'WARN' ELSE 'OK' END AS status
-FROM a
+SELECT *, CASE WHEN plan_type = 'Adhoc' AND single_use_pct > 60 THEN 'WARN' ELSE 'OK' END AS status FROM p

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import first_match, top_n, ts_lit
+from fleetlens.functions.common import dec_round, exact_ratio, first_match, pct, top_n, ts_lit
 
 PLAN_KEY = ["server_name", "database_name", "plan_id"]
 DB = ["server_name", "database_name"]
@@ -234,32 +234,6 @@ def procedures_from_query_store(qs_plans: DataFrame, qs_runtime: DataFrame) -> D
             .withColumn("logical_writes", F.lit(None).cast("bigint")))
 
 
-def plan_type(text: Column) -> Column:
-    """Plan type of a query-store batch: Proc for a procedure call, Prepared for a parameterised batch
-    (it starts with its parameter list), else Adhoc."""
-    return (F.when(F.regexp_like(text, F.lit(PROCEDURE_CALL)), "Proc")
-            .when(F.ltrim(text).startswith("(@"), "Prepared").otherwise("Adhoc"))
-
-
-def plans_from_query_store(qs_plans: DataFrame, qs_runtime: DataFrame) -> DataFrame:
-    """The ``cached_plans`` rows that query store reveals: one per plan with its type and uses.
-
-    Uses are the plan's executions over every recorded interval (0 when it
-    never ran); plan sizes are not recorded and stay null.  All rows of a
-    server carry its latest query-store collection time.
-    """
-    plans = dedupe_plans(qs_plans).select(*PLAN_KEY, plan_type(F.col("query_text")).alias("plan_type"),
-                                          F.col("collection_time").alias("plan_time"))
-    totals = _plan_totals(qs_runtime)
-    used = plans.join(totals.select(*PLAN_KEY, "executions"), PLAN_KEY, "left")
-    times = (plans.groupBy("server_name").agg(F.max("plan_time").alias("plan_time"))
-             .join(_server_times(totals), "server_name", "left")
-             .select("server_name", F.greatest("plan_time", "collection_time").alias("collection_time")))
-    return used.join(times, "server_name").select(
-        "server_name", "collection_time", "database_name", "plan_id", "plan_type",
-        F.coalesce("executions", F.lit(0)).alias("uses"), F.lit(None).cast("bigint").alias("bytes"))
-
-
 def procedure_profile(procedure_stats: DataFrame, n: int = 50) -> DataFrame:
     """User procedures with per-execution elapsed time, CPU and I/O, ranked by total elapsed time."""
     per = procedure_stats.filter(F.col("executions") > 0).select(
@@ -270,50 +244,73 @@ def procedure_profile(procedure_stats: DataFrame, n: int = 50) -> DataFrame:
     return top_n(per, ["server_name", "collection_time"], [F.col("elapsed_us").desc(), F.col("name")], n)
 
 
-def grant_spills(query_stats: DataFrame, sql_texts: DataFrame, n: int = 30) -> DataFrame:
-    """Spilling statements with grant efficiency and deficit.
+SYSTEM_DATABASES = ("master", "model", "msdb", "tempdb")
+# An element whose attribute values may hold any character but their own quote.
+CONVERSION = r"""<PlanAffectingConvert(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+CONVERSION_ISSUE = r"""\sConvertIssue\s*=\s*("[^"]*"|'[^']*')"""
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
-    CRITICAL above 1,000 spills per execution; otherwise WARN, graded HIGH
-    when the ideal grant is over twice the granted memory, MEDIUM over 1.2
-    times, else LOW.
-    """
-    spilled = query_stats.filter((F.col("spills") > 0) & (F.col("executions") > 0))
-    per_exec = F.col("spills") / F.col("executions")
-    ratio = F.try_divide(F.col("ideal_grant_kb").cast("double"), F.col("grant_kb").cast("double"))
-    out = spilled.select(
-        "*", per_exec.alias("spills_per_exec"),
-        F.try_divide(F.col("used_grant_kb") * 100.0, F.col("grant_kb")).alias("grant_efficiency_pct"),
-        (F.col("ideal_grant_kb") - F.col("grant_kb")).alias("grant_deficit_kb"),
-        F.when(per_exec > 1000, "CRITICAL").otherwise("WARN").alias("severity"),
-        F.when(ratio > 2, "HIGH").when(ratio > 1.2, "MEDIUM").otherwise("LOW").alias("grade"))
-    out = out.join(sql_texts.select("server_name", "sql_handle", "database_name", "text"),
-                   ["server_name", "sql_handle"], "left")
-    return top_n(out, ["server_name", "collection_time"], [F.col("spills").desc(), F.col("plan_handle")], n)
-
-
-def implicit_conversions(query_stats: DataFrame, sql_texts: DataFrame, plans: DataFrame, n: int = 50) -> DataFrame:
-    """User statements whose cached plan holds a plan-affecting type conversion, ranked by logical reads.
-
-    Plans are filtered on the marker before they are joined, so only
-    matching plan documents travel through the shuffle.
+
+def _user_statements(query_stats: DataFrame) -> DataFrame:
+    kept = query_stats.filter(~F.coalesce("database_name", F.lit("master")).isin(*SYSTEM_DATABASES))
+    return kept.dropDuplicates(["server_name", "statement_id"])
+
+
+def implicit_conversions(query_stats: DataFrame, n: int | None = 50) -> DataFrame:
+    """User statements whose cached plan holds type conversions that affect it, by logical reads, with the issues they cause.
+
+    Plans without the element are dropped before anything is shuffled, and only the
+    elements found go on, not the plans.
     """
-    flagged = plans.filter(F.col("plan_xml").contains("PlanAffectingConvert")).select("server_name", "plan_handle")
-    out = (query_stats.join(flagged, ["server_name", "plan_handle"], "left_semi")
-           .join(sql_texts.select("server_name", "sql_handle", "database_name", "object_name", "text"),
-                 ["server_name", "sql_handle"], "left")
-           .filter(F.coalesce("database_name", F.lit("")) != "master"))
-    return top_n(out, ["server_name", "collection_time"], [F.col("logical_reads").desc(), F.col("plan_handle")], n)
+    elements = F.regexp_extract_all("plan_xml", F.lit(CONVERSION), F.lit(0))
+
+    def issue(element: Column) -> Column:
+        text = F.regexp_extract(element, CONVERSION_ISSUE, 1)
+        text = F.substring(text, F.lit(2), F.length(text) - 2)
+        for entity, character in ENTITIES.items():
+            text = F.replace(text, F.lit(entity), F.lit(character))
+        return F.when(element.rlike(CONVERSION_ISSUE), text)
+
+    found = query_stats.filter(F.col("plan_xml").contains("<PlanAffectingConvert")).withColumn("elements", elements).filter(F.size("elements") > 0)
+    found = _user_statements(found.drop("plan_xml"))
+    return top_n(found, ["server_name"], [F.col("logical_reads").desc(), F.col("statement_id")], n).select(
+        "server_name", "statement_id", "database_name", "logical_reads", "executions",
+        F.array_sort(F.array_distinct(F.array_compact(F.transform("elements", issue)))).alias("issues"),
+        F.size("elements").alias("expressions"), "query_text", "rank")
 
 
-def plan_cache_health(cached_plans: DataFrame, adhoc_warn_pct: float = 60.0) -> DataFrame:
-    """Per server snapshot and plan type: count, uses, MB and single-use share (1 dp).
+def grant_spills(query_stats: DataFrame) -> DataFrame:
+    """User statements that spilled to disk, with how well their memory grants fit.
 
-    WARN when ad hoc plans are over 60% single-use.
+    CRITICAL above 1,000 spills an execution, else WARN; graded by how far the
+    ideal grant exceeds the one given.
     """
-    from fleetlens.functions.common import pct
-    agg = cached_plans.groupBy("server_name", "collection_time", "plan_type").agg(
-        F.count("*").alias("plans"), F.sum("uses").alias("uses"), (F.sum("bytes") / 1048576.0).alias("mb"),
-        F.count_if(F.col("uses") == 1).alias("single_use"))
+    def per_execution(value: Column) -> Column:
+        return F.when(F.col("executions") != 0, exact_ratio(value, F.col("executions")))
+
+    grant, ideal = F.col("grant_kb"), F.col("ideal_grant_kb")
+    heavy = F.col("spills_per_execution") > 1000
+    rows = _user_statements(query_stats.drop("plan_xml").filter("spills > 0")).withColumn(
+        "spills_per_execution", F.floor(per_execution(F.col("spills"))).cast("long"))
+    return top_n(rows, ["server_name"], [F.col("spills").desc(), F.col("statement_id")], None).select(
+        "server_name", "statement_id", "database_name", "spills", "spills_per_execution",
+        F.when(grant != 0, dec_round(exact_ratio(100 * F.col("used_grant_kb"), grant), 1)).alias("efficiency_pct"),
+        F.when(F.col("executions") != 0, dec_round(exact_ratio(ideal - grant, 1024 * F.col("executions")), 2)).alias("deficit_mb"),
+        F.when(heavy, "CRITICAL").otherwise("WARN").alias("severity"),
+        first_match((heavy, "HEAVY"), (ideal > 2 * grant, "UNDER_HALF"), (10 * ideal > 12 * grant, "UNDERSIZED"), default="SPILLING").alias("grade"),
+        "rank")
+
+
+def plan_cache_health(cached_plans: DataFrame, warn_pct: float = 60.0) -> DataFrame:
+    """Per server and plan type: plans, uses, MB and the share used once; WARN when most ad hoc plans are."""
+    once = F.col("uses") == 1
+
+    def mb(size: Column) -> Column:
+        return dec_round(exact_ratio(F.coalesce(size, F.lit(0)), F.lit(1048576)), 1)
+
+    rows = cached_plans.dropDuplicates(["server_name", "plan_number"]).groupBy("server_name", "plan_type").agg(
+        F.count(F.lit(1)).alias("plans"), F.sum("uses").alias("total_uses"), F.count_if(once).alias("single_use"),
+        mb(F.sum("size_bytes")).alias("total_mb"), mb(F.sum(F.when(once, F.col("size_bytes")))).alias("single_use_mb"))
     share = pct(F.col("single_use"), F.col("plans"), 1, 5)
-    return agg.withColumn("single_use_pct", share).withColumn(
-        "status", F.when((F.lower("plan_type") == "adhoc") & (share > adhoc_warn_pct), "WARN").otherwise("OK"))
+    return rows.select("server_name", "plan_type", "plans", "total_uses", "single_use", share.alias("single_use_pct"), "total_mb",
+                       "single_use_mb", F.when((F.col("plan_type") == "Adhoc") & (share > warn_pct), "WARN").otherwise("OK").alias("status"))

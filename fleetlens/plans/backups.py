@@ -87,3 +87,20 @@ def job_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Expected maintenance jobs missing, disabled or failing on each server."""
     t = Tables(spark, root)
     return jobs.job_coverage(t.instances, t.jobs, t.job_runs, MAINTENANCE_JOBS)
+
+
+def alert_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Severities without an alert, and alerts that are off or reach nobody."""
+    t = Tables(spark, root)
+    return jobs.alert_coverage(t.instances, t.alerts)
+
+
+def mail_backlog(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Mail that failed or waits, and all mail of the last day."""
+    return jobs.mail_backlog(Tables(spark, root).mail_items, as_of)
+
+
+def last_restores(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The latest restore of every database and the age of its backup."""
+    t = Tables(spark, root)
+    return backups.last_restores(t.restores, t.backups, as_of)

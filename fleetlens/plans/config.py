@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import config
-from fleetlens.sources.tables import Tables
+from fleetlens.operators import config, migration
+from fleetlens.sources.tables import Tables, read_collections
 
 
 def instance_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -74,21 +74,18 @@ def object_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def migration_risks(spark: SparkSession, root: str) -> DataFrame:
     """Migration risk rules per database."""
-    from fleetlens.operators import migration
     t = Tables(spark, root)
     return migration.migration_risks(t.db_props, t.instances, t.db_files)
 
 
 def upgrade_readiness(spark: SparkSession, root: str) -> DataFrame:
     """Upgrade findings per server and database."""
-    from fleetlens.operators import migration
     t = Tables(spark, root)
     return migration.upgrade_readiness(t.instances, t.db_props, t.db_files)
 
 
 def edition_blockers(spark: SparkSession, root: str) -> DataFrame:
-    """Edition-bound features per server; encryption at rest is read from the database snapshots."""
-    from fleetlens.operators import migration
+    """Edition-bound features of every server, by what they are used, and what a lower edition would do to them."""
     t = Tables(spark, root)
-    return migration.edition_blockers(t.instances, migration.features_from_snapshots(t.db_props),
-                                      observed=(migration.TDE,))
+    objects = read_collections(spark, root, *migration.FEATURE_COLLECTIONS)
+    return migration.edition_blockers(t.instances, migration.edition_features(objects, t.indexes, t.db_props))

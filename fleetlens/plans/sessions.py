@@ -60,13 +60,19 @@ def login_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Open user transactions per snapshot, oldest first."""
+    t = Tables(spark, root)
+    return ops.open_transactions(t.transactions, t.sessions, t.requests)
+
+
+def session_transactions(spark: SparkSession, root: str) -> DataFrame:
     """User sessions holding open transactions per snapshot, oldest first, with lower-bound ages."""
     t = Tables(spark, root)
     return ops.open_transactions_from_snapshots(t.sessions, t.requests)
 
 
-def deadlock_events(spark: SparkSession, root: str) -> DataFrame:
-    """Deadlocks caught in progress: blocking rings in each request snapshot, with a victim."""
+def blocking_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Deadlocks caught in progress: sessions that wait for each other in a ring, in each request snapshot."""
     t = Tables(spark, root)
     return ops.blocking_cycles(t.requests, t.sessions)
 
@@ -81,3 +87,9 @@ def open_transaction_offenders(spark: SparkSession, root: str) -> DataFrame:
     """Logins that hold transactions open longest, from the session snapshots."""
     t = Tables(spark, root)
     return ops.transaction_offenders(ops.open_transactions_from_snapshots(t.sessions, t.requests))
+
+
+def temp_consumers(spark: SparkSession, root: str) -> DataFrame:
+    """User sessions by the temp space that they allocated."""
+    t = Tables(spark, root)
+    return ops.temp_consumers(t.temp_space, t.sessions, t.requests)

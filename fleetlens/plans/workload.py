@@ -60,7 +60,16 @@ def procedure_profile(spark: SparkSession, root: str) -> DataFrame:
     return workload.procedure_profile(workload.procedures_from_query_store(t.qs_plans, t.qs_runtime))
 
 
+def implicit_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Statements whose plan suffers from type conversions."""
+    return workload.implicit_conversions(Tables(spark, root).query_stats)
+
+
+def grant_spills(spark: SparkSession, root: str) -> DataFrame:
+    """Statements that spill to disk, and how well their memory grants fit."""
+    return workload.grant_spills(Tables(spark, root).query_stats)
+
+
 def plan_cache_health(spark: SparkSession, root: str) -> DataFrame:
-    """Query-store plans per type with their uses and single-use share."""
-    t = Tables(spark, root)
-    return workload.plan_cache_health(workload.plans_from_query_store(t.qs_plans, t.qs_runtime))
+    """Cached plans per type, with the share that was used only once."""
+    return workload.plan_cache_health(Tables(spark, root).cached_plans)

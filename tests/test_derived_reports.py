@@ -88,7 +88,7 @@ def test_open_transactions_age_is_the_start_of_the_open_run(spark):
     req_rows = [req("s", snaps[0], 51, 0, start=snaps[0] - dt.timedelta(minutes=30))]
     s, r = frame(spark, "sessions", sess_rows), frame(spark, "requests", req_rows)
     out = sessions.open_transactions_from_snapshots(s, r).collect()
-    tx_columns = ["server_name", "collection_time", "session_id", "transaction_id", "database_name", "begin_time",
+    tx_columns = ["server_name", "collection_time", "session_id", "transaction_id", "begin_time",
                   "type", "state", "log_bytes"]
     generic = sessions.open_transactions(sessions.transactions_from_sessions(s, r).select(*tx_columns), s, r)
     assert sorted(map(tuple, generic.collect())) == sorted(map(tuple, out))
@@ -149,12 +149,12 @@ def test_login_audit_from_sessions(spark):
     rows = [sess("s", ct, 51, login="sa", auth="SQL"), sess("s", ct, 52, login="CORP\\ann", auth="KERBEROS"),
             sess("s", ct, 53, login="app", auth="SQL"), sess("s", ct, 54, login="app", auth="NTLM"),
             sess("s", ct, 55, login="##MS_Agent##", auth="SQL"), sess("s", ct, 1, login="sys", is_user=False)]
-    out = {r.name: r for r in security.login_audit(security.logins_from_sessions(frame(spark, "sessions", rows)))
+    out = {r.login_name: r for r in security.login_audit(security.logins_from_sessions(frame(spark, "sessions", rows)))
            .collect()}
     assert set(out) == {"sa", "CORP\\ann", "app"}
     assert out["sa"].password_risk == "SA_ENABLED" and out["sa"].migration_risk == "HIGH"
-    assert out["app"].type == "SQL_LOGIN" and out["app"].migration_risk == "MEDIUM" and out["app"].password_risk is None
-    assert out["CORP\\ann"].type == "WINDOWS_LOGIN" and out["CORP\\ann"].migration_risk == "LOW"
+    assert out["app"].login_type == "SQL_LOGIN" and out["app"].migration_risk == "MEDIUM" and out["app"].password_risk is None
+    assert out["CORP\\ann"].login_type == "WINDOWS_LOGIN" and out["CORP\\ann"].migration_risk == "LOW"
 
 
 def test_temp_usage_from_file_snapshots(spark):
@@ -178,7 +178,7 @@ def qs_run(db, plan_id, hour, executions, cpu, duration, reads):
             int(duration), reads, 1.0)
 
 
-def test_procedures_and_plan_usage_from_query_store(spark):
+def test_procedures_from_query_store(spark):
     from fleetlens.operators import workload
     plans = frame(spark, "qs_plans", [
         qs_plan("a", 1, "  exec dbo.usp_load @day = @p0"),
@@ -198,12 +198,6 @@ def test_procedures_and_plan_usage_from_query_store(spark):
     p = procs[0]
     assert (p.name, p.executions, p.elapsed_us, p.cpu_us, p.logical_reads) == ("dbo.usp_load", 41, 100500, 7050, 10 * 5 + 30 * 7 + 1 * 1)
     assert p.avg_elapsed_us == 100500 // 41 and p.logical_writes is None and p.rank == 1
-    health = {r.plan_type: r for r in workload.plan_cache_health(
-        workload.plans_from_query_store(plans, runtime)).collect()}
-    assert (health["Proc"].plans, health["Proc"].uses) == (3, 50)
-    assert (health["Prepared"].plans, health["Prepared"].single_use) == (1, 1)
-    assert (health["Adhoc"].plans, health["Adhoc"].uses, health["Adhoc"].single_use) == (1, 0, 0)
-    assert health["Adhoc"].status == "OK" and health["Prepared"].status == "OK"
 
 
 def test_ring_trend_groups_rings_by_server_and_hour(spark):

@@ -50,25 +50,3 @@ def test_reconcile_migration_only_reports_the_pairs(spark):
     assert not facts[("b", "version")].matches and facts[("b", "edition")].matches
     assert facts[("b", "user_databases")].source_value == "1" and facts[("b", "jobs")].target_value is None
     assert facts[("missing", "cpu_count")].target_value is None and len(out) == 22
-
-
-def test_edition_blockers_from_encrypted_databases(spark):
-    instances = frame(spark, "instances", [inst("a", "15.0.1.1"), inst("b", "15.0.1.1")])
-
-    def db(server, day, dbid, name, encrypted, state):
-        return (server, t(day), dbid, name, "ONLINE", "FULL", None, 150, None, None, None, t(1), False, False,
-                False, encrypted, state, None)
-
-    props = frame(spark, "db_props", [db("a", 2, 5, "old_tde", True, 3),        # not in the latest snapshot
-                                      db("a", 3, 2, "tempdb", True, 3), db("a", 3, 6, "pay", None, 2),
-                                      db("a", 3, 7, "hr", True, 3), db("a", 3, 8, "plain", False, 1),
-                                      db("b", 3, 5, "x", False, 0)])
-    out = {(r.server_name, r.feature): r for r in migration.edition_blockers(
-        instances, migration.features_from_snapshots(props), observed=(migration.TDE,)).collect()}
-    assert len(out) == 24
-    tde = out[("a", migration.TDE)]
-    assert (tde.in_use, tde.objects, tde.object_list, tde.blocks_downgrade) == (True, 2, "hr, pay", "YES")
-    assert out[("b", migration.TDE)].in_use is False and out[("b", migration.TDE)].blocks_downgrade == "NO"
-    snap = out[("a", "Database Snapshots")]
-    assert snap.in_use is None and snap.blocks_downgrade == "UNKNOWN"
-    assert out[("a", "Online Index Operations / Parallel Rebuild")].blocks_downgrade == "WARN"

@@ -156,19 +156,6 @@ def test_new_events_uses_a_strict_high_water_mark(spark):
     assert out == {3: t(2, 10), 4: t(2)}
 
 
-def test_free_space_trend_days_to_full(spark):
-    from fleetlens.operators.capacity import free_space_trend
-    rows = [("s", t(d), "DRIVE", "E:", None, 1000.0 - 50.0 * (d - 20)) for d in (20, 21, 22, 23)]
-    rows += [("s", t(d), "DATABASE", "db", 100.0 + d, None) for d in (20, 21, 22)]
-    rows += [("s", t(20), "DATABASE", "flat", 10.0, None)] * 3
-    df = spark.createDataFrame(rows, "server_name string, collection_time timestamp, kind string, name string, "
-                                     "size_mb double, free_mb double")
-    out = {r.name: r for r in free_space_trend(df, as_of=dt.datetime(2024, 3, 31)).collect()}
-    assert abs(out["E:"].slope_per_day + 50.0) < 1e-9 and out["E:"].days_to_full == 17 and out["E:"].status == "WARN"
-    assert abs(out["db"].slope_per_day - 1.0) < 1e-9 and out["db"].days_to_full is None
-    assert out["flat"].slope_per_day == 0.0
-
-
 def test_health_findings_from_latest_snapshots_equal_those_from_full_history(spark, root):
     from fleetlens.operators import backups, capacity, config, counters, findings, jobs, logs, sessions
     from fleetlens.plans import findings as finding_plans
