@@ -91,6 +91,16 @@ def append_snapshots(df: DataFrame, base: str, keys: list[str], ts: str = "colle
     staged.write.mode("append").partitionBy("day").parquet(base)
 
 
+def replace_days(df: DataFrame, path: str, days: list) -> None:
+    """Replace the given ``days`` of a table divided by day with the rows of ``df``, which has a column ``day``; other days stay."""
+    df.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    filled = {row["day"] for row in df.select("day").distinct().collect()}
+    there = set(list_children(df.sparkSession, path))
+    for day in days:
+        if day not in filled and f"day={day}" in there:
+            df.limit(0).drop("day").write.mode("overwrite").parquet(f"{path}/day={day}")
+
+
 #: Quotes are doubled, and spaces and line breaks kept, so that any text reads back as it was.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
                "ignoreTrailingWhiteSpace": False}

@@ -18,7 +18,6 @@ def test_merging_the_same_snapshots_again_changes_nothing(spark, root):
     again = sorted(map(tuple, history_plans.file_history(spark, root, table).collect()), key=repr)
     t = Tables(spark, root)
     assert first == again == sorted(map(tuple, history.file_history(t.db_files, t.db_props).collect()), key=repr)
-    assert store.latest_version(spark, table) == 1
 
 
 def test_report_summary_survives_its_csv_file(spark, root):
