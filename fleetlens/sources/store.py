@@ -9,6 +9,8 @@ is complete.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,26 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType, before: i
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
+def write_day_parts(df: DataFrame, base: str, batch_id: int, ts: str = "collection_time") -> None:
+    """Write one stream batch's rows divided by the UTC day of ``ts``; a replay overwrites the same parts."""
+    parts = df.withColumn("day", F.to_date(ts)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(base)
+
+
+def stored_days(spark: SparkSession, base: str) -> list[dt.date]:
+    """The days that have parts under ``base``, in order."""
+    return sorted(dt.date.fromisoformat(name[4:]) for name in list_children(spark, base) if name.startswith("day=2"))
+
+
+def read_day_parts(spark: SparkSession, base: str, schema: T.StructType, first: dt.date, last: dt.date, batch_id: int) -> DataFrame:
+    """Rows of the days ``first`` to ``last`` from batches up to ``batch_id``, with it; no other day's folders are opened."""
+    full = T.StructType([*schema.fields, T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
+    paths = [f"{base}/day={day}" for day in stored_days(spark, base) if first <= day <= last]
+    if not paths:
+        return spark.createDataFrame([], full).drop("day")
+    return spark.read.schema(full).option("basePath", base).parquet(*paths).filter(F.col("batch_id") <= batch_id).drop("day")
+
+
 def latest_version(spark: SparkSession, base: str) -> int | None:
     """Highest complete version number under ``base`` (a version is complete once it has _SUCCESS)."""
     versions = []
