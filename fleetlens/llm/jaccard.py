@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.shingles import changes, mixed, shingle_hashes
-from fleetlens.llm.workspace import stored, with_maybe
+from fleetlens.llm.workspace import bound_batches, stored, with_maybe
 
 CELLS = 64
 BITS = 2048
@@ -167,6 +167,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     if not 70 <= percent <= 100:
         raise ValueError("similarity must be 70 to 100 percent")
+    bound_batches(docs.sparkSession)
     table = stored(sketches(docs, percent), "jaccard-sketches")
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "version", "row_key")
     firsts = stored(table.filter("n > 0").groupBy("node").agg(F.min(place).alias("first")), "jaccard-firsts")

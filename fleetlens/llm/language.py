@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.workspace import bound_batches
+
 BUCKETS = 1 << 16
 WINDOW_CHARS = 1_000_000
 UNDETERMINED = "und"
@@ -74,21 +76,24 @@ def train(labelled: DataFrame, documents_per_language: int = 5000) -> tuple[list
     return languages, np.log(matrix / matrix.sum(axis=0)).astype(np.float32)
 
 
-def identify(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray) -> DataFrame:
+def identify(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray, within: str | None = None) -> DataFrame:
     """The most likely language of every row's whole text, without a shuffle.
 
+    The text is the column ``text``, or the field of that name in the struct column ``within``.
+
     Adds lang_pred and score (the posterior of that language with equal priors,
     0 to 1) to the rows; the columns of ``docs`` must not have these names.
     Equal likelihoods give the first language in code-point order.  A text that
     is null or has no letter, and every text if no language was learned, gets
     "und" and 0.
     """
+    bound_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(log_probabilities)
 
     def predict(batches):
         for batch in batches:
             names, scores = [], []
-            for value in batch.column("text"):
+            for value in batch.column("text") if within is None else batch.column(within).field("text"):
                 total, letters = np.zeros(len(languages)), 0
                 for buckets in trigram_buckets(value.as_py() or ""):
                     total += model.value[buckets].sum(axis=0, dtype=np.float64)
