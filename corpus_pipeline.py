@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     languages, model = language.train(docs)
     if not languages:
         return docs
-    judged = language.identify(docs.select(_packed(docs), "text"), languages, model)
+    judged = language.identify(docs.select(_packed(docs)), languages, model, within="doc")
     return judged.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select("doc.*")
 
 
