@@ -7,6 +7,7 @@ latest database snapshot.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -211,3 +212,48 @@ def last_restores(restores: DataFrame, backups: DataFrame, as_of=None) -> DataFr
         "server_name", "database_name", "restored_at", boundaries_crossed(F.col("restored_at"), ts_lit(as_of), "day").alias("days_since"),
         kind.alias("restore_type"), "source_database", "backup_finished_at",
         boundaries_crossed(F.col("backup_finished_at"), F.col("restored_at"), "day").alias("backup_age_days"))
+
+
+def _log_chain(logs: pd.DataFrame) -> pd.DataFrame:
+    """The logs of one database that continue each other from ``start``, each reaching as far as possible, numbered from 1."""
+    logs = logs.sort_values(["first_lsn", "backup_id"])
+    reached, best, chain = logs["start"].iloc[0], None, []
+    for first, last, backup_id in zip(logs["first_lsn"], logs["last_lsn"], logs["backup_id"]):
+        if first > reached and best is not None:
+            chain.append(best[1])
+            reached, best = best[0], None
+        if first > reached:
+            break
+        if last > reached and (best is None or (last, -backup_id) > (best[0], -best[1])):
+            best = last, backup_id
+    if best is not None:
+        chain.append(best[1])
+    return pd.DataFrame({"backup_id": chain, "place": range(1, len(chain) + 1)})
+
+
+def restore_sequence(backups: DataFrame, target="2024-03-20 18:00:00") -> DataFrame:
+    """The backups to restore, in order, to bring every database as close to the time ``target`` as possible.
+
+    First the latest undamaged full backup; then the latest undamaged differential based on it, that is
+    with no other full one in between; then logs as long as each continues what was reached.
+    restorable_to is when the last of them finished.  A database without a usable
+    full backup has one row with step 0.
+    """
+    done = backups.filter(F.col("finished_at") <= ts_lit(target)).dropDuplicates(["backup_id"])
+    sound = done.filter(~F.col("is_damaged"))
+    step = F.struct("finished_at", "backup_id", "last_lsn")
+    full = sound.filter("type = 'D'").groupBy(*DB_KEY).agg(F.max(step).alias("full"))
+    fulls = done.filter("type = 'D'").select(*DB_KEY, F.col("finished_at").alias("other_at"))
+    next_full = fulls.join(full, DB_KEY).filter("other_at > full.finished_at").groupBy(*DB_KEY).agg(F.min("other_at").alias("next_full"))
+    based = sound.filter("type = 'I'").join(full, DB_KEY).join(next_full, DB_KEY, "left").filter(
+        (F.col("started_at") > F.col("full.finished_at")) & (F.col("next_full").isNull() | (F.col("finished_at") <= F.col("next_full"))))
+    base = full.join(based.groupBy(*DB_KEY).agg(F.max(step).alias("diff")), DB_KEY, "left")
+    logs = sound.filter("type = 'L'").join(base.select(*DB_KEY, F.coalesce("diff.last_lsn", "full.last_lsn").alias("start")), DB_KEY).filter(
+        "last_lsn > start").select(*DB_KEY, "backup_id", "first_lsn", "last_lsn", "start")
+    chain = logs.groupBy(*DB_KEY).applyInPandas(_log_chain, "backup_id long, place int")
+    steps = base.select(F.col("full.backup_id"), F.lit(-1).alias("place")).union(base.filter("diff is not null").select("diff.backup_id", F.lit(0))).union(chain)
+    per_database = Window.partitionBy(*DB_KEY)
+    found = done.join(steps, "backup_id").withColumn("step", F.row_number().over(per_database.orderBy("place"))).select(
+        *DB_KEY, "step", "backup_id", "type", "device_path", "finished_at", F.max_by("finished_at", "place").over(per_database).alias("restorable_to"))
+    none = backups.select(*DB_KEY).distinct().join(full, DB_KEY, "left_anti").withColumn("step", F.lit(0))
+    return found.unionByName(none, allowMissingColumns=True)

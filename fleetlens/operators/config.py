@@ -156,17 +156,17 @@ def recommended_memory_mb(physical_mb: Column) -> Column:
     return physical_mb - F.when(physical_mb > 16384, 4096).when(physical_mb > 4096, 2048).otherwise(1024)
 
 
+def settings_in_use(configs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Per server, the value in use of each setting in ``names`` (setting to column name); null where it was not collected."""
+    return configs.groupBy("server_name").agg(*[
+        F.max(F.when(F.col("name") == name, F.col("value_in_use"))).alias(column) for name, column in names.items()])
+
+
 def config_checks(instances: DataFrame, db_props: DataFrame, db_files: DataFrame, backups: DataFrame,
-                  as_of=None) -> DataFrame:
-    """Weighted PASS / WARN / FAIL configuration checks per server.
-
-    Checks computed from the exported tables: memory cap, parallelism, cost
-    threshold, recent full backups, recent consistency checks, auto-shrink,
-    auto-close, percentage growth, page verification, offline databases and
-    compatibility level.  Checks that need the server's configuration
-    options, logins or linked servers (shell access, backup compression,
-    ad hoc optimisation, sa login, linked servers) are left out when those
-    tables are not exported.
+                  configs: DataFrame, logins: DataFrame, linked_logins: DataFrame, as_of=None) -> DataFrame:
+    """Sixteen weighted configuration checks per server, each PASS, WARN, FAIL or, for linked servers, INFO.
+
+    A check of a setting that a server did not report passes, with a null value.
     """
     now = ts_lit(as_of)
     inst = one_per_server(instances)
@@ -189,8 +189,13 @@ def config_checks(instances: DataFrame, db_props: DataFrame, db_files: DataFrame
     pct_growth = (files.filter(F.col("is_percent_growth") & (F.col("file_type") == "ROWS")
                                & (F.col("database_id") > 4))
                   .groupBy("server_name").agg(F.countDistinct("database_id").alias("pct_growth")))
-    base = (inst.join(db_counts, "server_name", "left").join(pct_growth, "server_name", "left")
-            .na.fill(0, ["no_backup", "no_check", "auto_shrink", "auto_close", "no_checksum", "offline",
+    settings = settings_in_use(configs, {"xp_cmdshell": "shell", "backup compression default": "compression",
+                                         "optimize for ad hoc workloads": "ad_hoc"})
+    admin = logins.filter(F.col("login_name") == "sa").groupBy("server_name").agg(F.bool_or(~F.col("is_disabled")).alias("sa_enabled"))
+    linked = linked_logins.groupBy("server_name").agg(F.count_distinct("linked_server").alias("linked_servers"))
+    base = (inst.join(db_counts, "server_name", "left").join(pct_growth, "server_name", "left").join(settings, "server_name", "left")
+            .join(admin, "server_name", "left").join(linked, "server_name", "left")
+            .na.fill(0, ["linked_servers", "no_backup", "no_check", "auto_shrink", "auto_close", "no_checksum", "offline",
                          "compat_behind", "pct_growth"]))
     mem = F.col("max_server_memory_mb")
     advice = recommended_memory_mb(F.expr("memory_kb div 1024"))
@@ -214,8 +219,11 @@ def config_checks(instances: DataFrame, db_props: DataFrame, db_files: DataFrame
               F.when(F.col("cost_threshold") <= 5, "WARN").otherwise("PASS"), F.col("cost_threshold")),
         check(4, "Backup", "recent full backup of every database", "CRITICAL",
               count_rule("no_backup", "FAIL"), F.col("no_backup")),
+        check(5, "Backup", "backup compression on", "MEDIUM", F.when(F.col("compression") == 0, "WARN").otherwise("PASS"), F.col("compression")),
         check(6, "Integrity", "consistency check within 7 days", "CRITICAL",
               count_rule("no_check", "WARN"), F.col("no_check")),
+        check(7, "Security", "built-in administrator disabled", "HIGH", F.when(F.col("sa_enabled"), "WARN").otherwise("PASS"), F.col("sa_enabled")),
+        check(8, "Security", "shell access off", "CRITICAL", F.when(F.col("shell") != 0, "FAIL").otherwise("PASS"), F.col("shell")),
         check(9, "Database Settings", "auto-shrink off", "HIGH", count_rule("auto_shrink", "FAIL"),
               F.col("auto_shrink")),
         check(10, "Database Settings", "auto-close off", "MEDIUM", count_rule("auto_close", "WARN"),
@@ -226,8 +234,10 @@ def config_checks(instances: DataFrame, db_props: DataFrame, db_files: DataFrame
               F.col("no_checksum")),
         check(13, "Database State", "no database offline", "CRITICAL", count_rule("offline", "FAIL"),
               F.col("offline")),
+        check(14, "Memory", "plans of one-time statements not kept", "LOW", F.when(F.col("ad_hoc") == 0, "WARN").otherwise("PASS"), F.col("ad_hoc")),
         check(15, "Compatibility", "databases at native compatibility level", "MEDIUM",
               count_rule("compat_behind", "WARN"), F.col("compat_behind")),
+        check(16, "Security", "linked servers", "LOW", count_rule("linked_servers", "INFO"), F.col("linked_servers")),
     )
     return base.select("server_name", F.inline(checks))
 
@@ -385,23 +395,26 @@ def config_baseline(instances: DataFrame, db_props: DataFrame) -> DataFrame:
                     "settings", F.coalesce("databases", F.array()).alias("databases")))
 
 
-def surface_area(instances: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Attack-surface flags per server: forced encryption off and sessions authenticated by NTLM.
+# Settings that widen what an attacker can reach, with the severity of having them on.
+EXPOSED_SETTINGS = {"xp_cmdshell": "CRITICAL", "clr enabled": "WARN", "Database Mail XPs": "INFO", "cross db ownership chaining": "WARN"}
 
-    Shell, CLR and mail settings and DDL triggers need the configuration and
-    trigger tables and are added when those are exported.
-    """
-    latest = latest_rows_sessions(sessions)
-    ntlm = latest.groupBy("server_name").agg(F.count_if(F.col("auth_scheme") == "NTLM").alias("ntlm_sessions"))
-    inst = one_per_server(instances).select("server_name", "force_encryption")
-    df = inst.join(ntlm, "server_name", "left").withColumn("ntlm_sessions", F.coalesce("ntlm_sessions", F.lit(0)))
-    rules = F.array(
-        F.struct(F.lit("FORCE_ENCRYPTION_OFF").alias("check"),
-                 (~F.coalesce(F.col("force_encryption"), F.lit(False))).alias("flagged"),
-                 F.lit("WARN").alias("severity"), F.col("force_encryption").cast("string").alias("value")),
-        F.struct(F.lit("NTLM_SESSIONS").alias("check"), (F.col("ntlm_sessions") > 0).alias("flagged"),
-                 F.lit("WARN").alias("severity"), F.col("ntlm_sessions").cast("string").alias("value")))
-    return df.select("server_name", F.inline(rules)).filter("flagged").drop("flagged")
+
+def surface_area(instances: DataFrame, sessions: DataFrame, configs: DataFrame, ddl_triggers: DataFrame) -> DataFrame:
+    """What widens a server's attack surface: settings that are on, optional encryption, NTLM sessions, and DDL triggers that
+    are off or roll changes back."""
+    severity = F.lit(None).cast("string")
+    for name, level in EXPOSED_SETTINGS.items():
+        severity = F.when(F.col("name") == name, level).otherwise(severity)
+    on = configs.dropDuplicates(["server_name", "name"]).filter(F.col("name").isin(*EXPOSED_SETTINGS) & (F.col("value_in_use") != 0))
+    settings = on.select("server_name", F.concat(F.lit("setting "), "name").alias("check"), severity.alias("severity"), F.col("value_in_use").cast("string").alias("value"))
+    optional = one_per_server(instances).filter(~F.coalesce("force_encryption", F.lit(False))).select(
+        "server_name", F.lit("encryption optional"), F.lit("WARN"), F.col("force_encryption").cast("string"))
+    ntlm = latest_rows_sessions(sessions).filter(F.col("auth_scheme") == "NTLM").groupBy("server_name").agg(F.count(F.lit(1)).alias("n")).select(
+        "server_name", F.lit("NTLM sessions"), F.lit("WARN"), F.col("n").cast("string"))
+    triggers = ddl_triggers.dropDuplicates(["server_name", "trigger_name"])
+    disabled = triggers.filter("is_disabled").select("server_name", F.lit("DDL trigger disabled"), F.lit("INFO"), "trigger_name")
+    rollback = triggers.filter(F.col("definition").rlike(r"(?i)\brollback\b")).select("server_name", F.lit("DDL trigger rolls back"), F.lit("WARN"), "trigger_name")
+    return settings.union(optional).union(ntlm).union(disabled).union(rollback)
 
 
 def latest_rows_sessions(sessions: DataFrame) -> DataFrame:
@@ -409,13 +422,15 @@ def latest_rows_sessions(sessions: DataFrame) -> DataFrame:
     return latest_rows(sessions).dropDuplicates(["server_name", "collection_time", "session_id"])
 
 
-def object_inventory(jobs: DataFrame) -> DataFrame:
-    """Per server, its agent jobs as (type, name, detail, status) inventory rows.
+def object_inventory(jobs: DataFrame, logins: DataFrame, linked_logins: DataFrame) -> DataFrame:
+    """The logins, linked servers and agent jobs of every server in one table of type, name, detail and status."""
+    def status(on):
+        return F.when(on, "ENABLED").otherwise("DISABLED").alias("status")
 
-    Logins and linked servers join the same table when their tables are
-    exported.
-    """
-    return jobs.dropDuplicates(["job_id"]).select(
+    rows = jobs.dropDuplicates(["job_id"]).select(
         "server_name", F.lit("JOB").alias("object_type"), F.col("name").alias("object_name"),
-        F.concat(F.lit("owner "), F.coalesce("owner_sid", F.lit("unknown"))).alias("detail"),
-        F.when(F.col("enabled"), "ENABLED").otherwise("DISABLED").alias("status"))
+        F.concat(F.lit("owner "), F.coalesce("owner_sid", F.lit("unknown"))).alias("detail"), status(F.col("enabled")))
+    users = logins.dropDuplicates(["server_name", "login_name"]).select("server_name", F.lit("LOGIN"), "login_name", "login_type", status(~F.col("is_disabled")))
+    linked = linked_logins.groupBy("server_name", "linked_server").agg(F.max(F.concat_ws(" ", "provider", "data_source")).alias("detail")).select(
+        "server_name", F.lit("LINKED_SERVER"), "linked_server", "detail", F.lit("ENABLED"))
+    return rows.union(users).union(linked)

@@ -277,7 +277,8 @@ def security_findings(reports: dict[str, DataFrame]) -> DataFrame:
 
     Recognised: failed_logins (suspected brute force from 50 attempts,
     repeated failures from 10), instances (encryption not forced),
-    ntlm_sessions (sessions authenticated by NTLM).
+    ntlm_sessions (sessions authenticated by NTLM), login_audit (the built-in
+    administrator enabled, weak login settings) and surface_area (shell and CLR on).
     """
     c = F.col
     parts: list[DataFrame] = []
@@ -298,6 +299,16 @@ def security_findings(reports: dict[str, DataFrame]) -> DataFrame:
     if r is not None:
         parts.append(emit(r, (c("ntlm_sessions") > 0, finding("WARNING", "Authentication", F.lit("NTLM"),
                                                               c("ntlm_sessions").cast("string")))))
+    r = reports.get("login_audit")
+    if r is not None:
+        enabled = ~c("is_disabled")
+        parts.append(emit(r, (c("password_risk") == "SA_ENABLED", finding("CRITICAL", "Administrator", c("login_name"), F.lit("enabled"))),
+                          (enabled & c("password_risk").isin("PASSWORD_POLICY_OFF", "EXPIRATION_OFF"),
+                           finding("WARNING", "Login Settings", c("login_name"), c("password_risk")))))
+    r = reports.get("surface_area")
+    if r is not None:
+        parts.append(emit(r, (c("check") == "setting xp_cmdshell", finding("CRITICAL", "Shell", F.lit("shell access"), F.lit("on"))),
+                          (c("check") == "setting clr enabled", finding("WARNING", "CLR", F.lit("CLR code"), F.lit("on")))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

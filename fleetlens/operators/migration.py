@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.common import latest_rows
 from fleetlens.operators.backups import latest_databases
 from fleetlens.operators.config import SYSTEM_DATABASES, UNSET_MEMORY_MB, major_version, one_per_server
+from fleetlens.operators.features import cross_database_edges
 from fleetlens.functions.common import latest_day_rows
 
 RISK_RANK = {"HIGH": 1, "MEDIUM": 2, "INFO": 3}
@@ -32,20 +34,24 @@ def database_sizes_gb(db_files: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("file_type") == "LOG", gb)), F.lit(0.0)).alias("log_gb"))
 
 
-def migration_risks(db_props: DataFrame, instances: DataFrame, db_files: DataFrame,
+def migration_risks(db_props: DataFrame, instances: DataFrame, db_files: DataFrame, object_references: DataFrame, replicas: DataFrame,
                     large_data_gb: float = 100.0, sa_sid: str = "0x01") -> DataFrame:
     """Independent migration risk rules per user database, graded HIGH, MEDIUM or INFO.
 
-    HIGH: compatibility level under 100, auto-shrink on, database not online.
+    HIGH: compatibility level under 100, auto-shrink on, database not online,
+    objects that use a linked server, membership in an availability group.
     MEDIUM: level more than one version behind native, page verification
     not CHECKSUM, auto-close on, unknown owner.  INFO: level one version
-    behind, SIMPLE recovery, owner other than sa, over 100 GB of data.  The
-    linked-server and replica rules need linked-server and replica tables.
+    behind, SIMPLE recovery, owner other than sa, over 100 GB of data.
     """
     dbs = latest_databases(db_props, user_only=False).filter(~F.col("database_name").isin(*SYSTEM_DATABASES))
     native = one_per_server(instances).select("server_name", (major_version(F.col("version")) * 10).alias("native"))
     sizes = database_sizes_gb(db_files)
-    df = dbs.join(native, "server_name", "left").join(sizes, ["server_name", "database_id"], "left")
+    database = ["server_name", "database_name"]
+    linked = cross_database_edges(object_references).filter("target_server is not null").groupBy(*database).agg(F.min("target_server").alias("linked_server"))
+    groups = replicas.groupBy(*database).agg(F.min("group_name").alias("group_name"))
+    df = dbs.join(native, "server_name", "left").join(sizes, ["server_name", "database_id"], "left").join(linked, database, "left").join(
+        groups, database, "left")
     online = F.col("state") == "ONLINE"
     level = F.col("compatibility_level")
     compat_level = F.when(level < 100, "HIGH").when(level < F.col("native") - 10, "MEDIUM").otherwise("INFO")
@@ -63,6 +69,8 @@ def migration_risks(db_props: DataFrame, instances: DataFrame, db_files: DataFra
         (F.col("owner_sid").isNull(), _rule("MEDIUM", "Ownership", F.lit("owner not resolvable"))),
         (F.col("owner_sid").isNotNull() & (F.col("owner_sid") != sa_sid),
          _rule("INFO", "Ownership", F.concat(F.lit("owner "), F.col("owner_sid")))),
+        (F.col("linked_server").isNotNull(), _rule("HIGH", "Linked Servers", F.concat(F.lit("uses "), "linked_server"))),
+        (F.col("group_name").isNotNull(), _rule("HIGH", "Availability Group", F.concat(F.lit("member of "), "group_name"))),
         (F.col("data_gb") > large_data_gb, _rule("INFO", "Size",
                                                  F.concat(F.format_number("data_gb", 1), F.lit(" GB of data")))),
     ]
@@ -72,15 +80,18 @@ def migration_risks(db_props: DataFrame, instances: DataFrame, db_files: DataFra
     return out.withColumn("risk_rank", rank)
 
 
-def upgrade_readiness(instances: DataFrame, db_props: DataFrame, db_files: DataFrame) -> DataFrame:
-    """Upgrade findings per server and database: compatibility gap, settings and database sizes.
+# Settings that should be on before an upgrade.
+ADVISED_SETTINGS = ("optimize for ad hoc workloads", "backup compression default", "remote admin connections")
+
+
+def upgrade_readiness(instances: DataFrame, db_props: DataFrame, db_files: DataFrame, configs: DataFrame, perf_counters: DataFrame) -> DataFrame:
+    """Upgrade findings per server and database: compatibility gap, settings, deprecated features in use and database sizes.
 
     One row per finding with a ``section``: COMPATIBILITY (OK at native,
     INFO one version behind, WARN two behind, HIGH further), SETTING (memory
     cap unset HIGH, parallelism unlimited INFO, cost threshold at most 5
-    INFO) and SIZE (data and log GB of each user database).  Settings kept
-    only in the configuration table (ad hoc optimisation, backup checksums,
-    remote query timeout) and deprecated-feature counters need those tables.
+    INFO, and INFO for collected settings that are off), DEPRECATED (features that a later
+    release may drop, with how often they were used) and SIZE (data and log GB of each user database).
     """
     inst = one_per_server(instances)
     native = inst.select("server_name", (major_version(F.col("version")) * 10).alias("native"))
@@ -113,7 +124,12 @@ def upgrade_readiness(instances: DataFrame, db_props: DataFrame, db_files: DataF
                                                        F.col("data_gb").alias("value")),
                                               F.struct(F.lit("log GB").alias("item"), F.lit("INFO").alias("status"),
                                                        F.col("log_gb").alias("value")))))
-    return compat.unionByName(setting_rows).unionByName(size_rows)
+    none = F.lit(None).cast("string").alias("database_name")
+    advised = configs.dropDuplicates(["server_name", "name"]).filter(F.col("name").isin(*ADVISED_SETTINGS)).select(
+        "server_name", none, F.lit("SETTING"), "name", F.when(F.col("value_in_use") == 0, "INFO").otherwise("OK"), F.col("value_in_use").cast("double"))
+    used = latest_rows(perf_counters.filter(F.col("object_name").endswith("Deprecated Features") & (F.col("value") > 0))).dropDuplicates(
+        ["server_name", "instance_name"]).select("server_name", none, F.lit("DEPRECATED"), "instance_name", F.lit("WARN"), F.col("value").cast("double"))
+    return compat.unionByName(setting_rows).union(advised).union(used).unionByName(size_rows)
 
 
 EDITION_RANK = {"Express": 1, "Web": 2, "Standard": 3, "Developer": 4, "Enterprise": 4}
@@ -134,7 +150,7 @@ def pair_preflight(pairs: DataFrame, instances: DataFrame, files: DataFrame,
     FAIL if the target's version is older.  WARN on a lower edition, another
     collation, an unset memory cap on the target, fewer temp data files than
     the source, or a smallest free target volume below the source's data size.
-    Without ``volumes`` (server_name, mount_point, free_bytes) the free-space
+    Without ``volumes`` (server_name, mount_point, available_bytes) the free-space
     check is UNKNOWN.
     """
     inst = instances.dropDuplicates(["server_name"]).select(
@@ -151,7 +167,7 @@ def pair_preflight(pairs: DataFrame, instances: DataFrame, files: DataFrame,
             d = d.withColumn("min_free_gb", F.lit(None).cast("double"))
         else:
             free = (volumes.dropDuplicates(["server_name", "mount_point"]).groupBy("server_name")
-                    .agg((F.min("free_bytes") / 1024.0 ** 3).alias("min_free_gb")))
+                    .agg((F.min("available_bytes") / 1024.0 ** 3).alias("min_free_gb")))
             d = d.join(free, "server_name", "left")
         return d.select(*[F.col(c).alias(f"{prefix}_{c}") for c in d.columns])
 

@@ -104,3 +104,8 @@ def last_restores(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The latest restore of every database and the age of its backup."""
     t = Tables(spark, root)
     return backups.last_restores(t.restores, t.backups, as_of)
+
+
+def restore_sequence(spark: SparkSession, root: str, target: str = "2024-03-20 18:00:00") -> DataFrame:
+    """Backups to restore, in order, to bring every database as close to a time as possible."""
+    return backups.restore_sequence(Tables(spark, root).backups, target)

@@ -43,7 +43,7 @@ def fleet_drift(spark: SparkSession, root: str) -> DataFrame:
 def config_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Weighted configuration checks per server."""
     t = Tables(spark, root)
-    return config.config_checks(t.instances, t.db_props, t.db_files, t.backups, as_of)
+    return config.config_checks(t.instances, t.db_props, t.db_files, t.backups, t.configs, t.logins, t.linked_logins, as_of)
 
 
 def instance_score(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -64,24 +64,25 @@ def host_checks(spark: SparkSession, root: str) -> DataFrame:
 def surface_area(spark: SparkSession, root: str) -> DataFrame:
     """Attack-surface flags per server."""
     t = Tables(spark, root)
-    return config.surface_area(t.instances, t.sessions)
+    return config.surface_area(t.instances, t.sessions, t.configs, t.ddl_triggers)
 
 
 def object_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Agent jobs of every server as inventory rows."""
-    return config.object_inventory(Tables(spark, root).jobs)
+    """Logins, linked servers and agent jobs of every server in one table."""
+    t = Tables(spark, root)
+    return config.object_inventory(t.jobs, t.logins, t.linked_logins)
 
 
 def migration_risks(spark: SparkSession, root: str) -> DataFrame:
     """Migration risk rules per database."""
     t = Tables(spark, root)
-    return migration.migration_risks(t.db_props, t.instances, t.db_files)
+    return migration.migration_risks(t.db_props, t.instances, t.db_files, t.object_references, t.replicas)
 
 
 def upgrade_readiness(spark: SparkSession, root: str) -> DataFrame:
     """Upgrade findings per server and database."""
     t = Tables(spark, root)
-    return migration.upgrade_readiness(t.instances, t.db_props, t.db_files)
+    return migration.upgrade_readiness(t.instances, t.db_props, t.db_files, t.configs, t.perf_counters)
 
 
 def edition_blockers(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import (backups, capacity, config, counters, findings, jobs, logs,
-                                 sessions)
+from fleetlens.operators import (backups, capacity, config, counters, findings, incidents, jobs, logs,
+                                 security, sessions)
 from fleetlens.functions.common import latest_rows
 from fleetlens.sources.tables import Tables
 
@@ -67,10 +67,18 @@ def health_findings(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def security_findings(spark: SparkSession, root: str) -> DataFrame:
-    """Security findings from failed logins, instance settings and NTLM sessions."""
+    """Security findings from failed logins, logins, settings and sessions."""
     t = Tables(spark, root)
     return findings.security_findings({
         "failed_logins": logs.failed_logins(t.error_log),
         "instances": t.instances,
         "ntlm_sessions": findings.ntlm_sessions(t.sessions),
+        "login_audit": security.login_audit(t.logins),
+        "surface_area": config.surface_area(t.instances, t.sessions, t.configs, t.ddl_triggers),
     })
+
+
+def incident_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Severe log errors, failed jobs and blocked requests that fall close together, as incidents."""
+    t = Tables(spark, root)
+    return incidents.incident_windows(incidents.incident_events(t.error_log, t.job_runs, t.requests))
