@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import (all_matches, boundaries_crossed, first_match,
+from fleetlens.functions.common import (all_matches, first_match,
                                         latest_day_rows, ts_lit, whole_units_between)
 from fleetlens.operators.backups import last_backup_times, latest_databases
 
@@ -242,9 +242,6 @@ def config_checks(instances: DataFrame, db_props: DataFrame, db_files: DataFrame
     return base.select("server_name", F.inline(checks))
 
 
-SCORE_LABELS = ((90, "Good"), (70, "Fair"), (50, "Needs Attention"))
-
-
 def instance_score(checks: DataFrame) -> DataFrame:
     """Per server, 100 x (PASS + WARN / 2) / (PASS + WARN + FAIL), rounded half to even, and a label."""
     agg = checks.groupBy("server_name").agg(

@@ -16,8 +16,6 @@ from fleetlens.operators.config import SYSTEM_DATABASES, UNSET_MEMORY_MB, major_
 from fleetlens.operators.features import cross_database_edges
 from fleetlens.functions.common import latest_day_rows
 
-RISK_RANK = {"HIGH": 1, "MEDIUM": 2, "INFO": 3}
-
 
 def _rule(level: Column | str, category: str, finding: Column) -> Column:
     lvl = F.lit(level) if isinstance(level, str) else level
