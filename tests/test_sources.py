@@ -28,6 +28,16 @@ def test_read_bundles_takes_server_and_time_from_the_folder(spark):
     assert bundles.read_bundles(spark, root, "missing-report", schema).count() == 0
 
 
+def test_bundles_that_spark_divided_are_read_as_they_are(spark):
+    root = scratch()
+    rows = spark.createDataFrame([("web-01-20240305-120000", "jobs.csv", 1), ("web-02-20240306-000000", "jobs.csv", 2)],
+                                 "bundle string, report string, n int")
+    rows.write.partitionBy("bundle", "report").option("header", True).csv(f"{root}/bundles")
+    schema = T.StructType([T.StructField("n", T.IntegerType())])
+    read = bundles.read_bundles(spark, f"{root}/bundles", "report=jobs", schema).orderBy("n").collect()
+    assert [tuple(r) for r in read] == [(1, "web-01", t(5, 12)), (2, "web-02", t(6))]
+
+
 def test_clean_export_drops_separators_types_numbers_and_continuations(spark):
     raw = spark.createDataFrame(
         [("name", "value", "note"), ("----", "-----", "----"), ("a", "1.5", "x"), ("", "", "continued text"),
