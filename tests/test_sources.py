@@ -60,6 +60,28 @@ def test_collect_fleet_reports_each_source(spark):
     assert {r.source_server: r["count"] for r in data.groupBy("source_server").count().collect()} == {"a": 1, "b": 2}
 
 
+def test_good_sources_are_opened_together_and_bad_ones_found(spark):
+    root, context = scratch(), spark.sparkContext
+    names = [f"s{i:02d}" for i in range(12)]
+    for name in names:
+        frame(spark, "wait_stats", [(name, t(2), "LCK_M_X", t(1), 1, 2, 3, 4)]).write.parquet(f"{root}/{name}/wait_stats.parquet")
+    os.makedirs(f"{root}/empty/wait_stats.parquet")
+    write_csv(f"{root}/broken/wait_stats.parquet/part-0.parquet", "made up for the test, not a Parquet file")
+
+    def collect(group, *servers):
+        context.setJobGroup(group, group)
+        rows, manifest = bundles.collect_fleet(spark, {s: f"{root}/{s}" for s in servers}, "wait_stats", SCHEMAS["wait_stats"])
+        jobs = len(context.statusTracker().getJobIdsForGroup(group))
+        return jobs, {r.source_server for r in rows.collect()}, {r.server_name for r in manifest.collect() if r.status == "FAILED"}
+
+    try:
+        few, many = collect("few", *names[:2]), collect("many", *names)
+        assert many == (few[0], set(names), set())
+        assert collect("mixed", *names[:5], "empty", *names[5:], "broken")[1:] == (set(names), {"empty", "broken"})
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_append_snapshots_is_idempotent(spark):
     root = scratch()
     rows = [("a", t(2, 1), "LCK_M_X", t(1), 1, 2, 3, 1, 1), ("a", t(3, 1), "LCK_M_X", t(1), 2, 4, 3, 1, 3)]
