@@ -35,6 +35,7 @@ IMPOSSIBLE: dict[str, dict[str, str]] = {
 
 
 FOLDERS = {"rejected": "quarantine", "stored": "stored"}
+ROWS_PER_PART = 500_000  # a day with more rows is written by several tasks
 
 
 def load_table(rows: DataFrame, table: str, base: str) -> DataFrame:
@@ -50,19 +51,27 @@ def load_table(rows: DataFrame, table: str, base: str) -> DataFrame:
     """
     spark, key = rows.sparkSession, COPY_KEYS[table]
     dated = rows.withColumn("day", F.to_date("collection_time"))
-    others = [c for c in dated.columns if c not in key and c != "day"]
-    single = dated.groupBy(*key).agg(F.min(F.struct("day", *others)).alias("row")).select(*key, "row.*")
+    keys = dated.select(*key, "day").repartition(*key).groupBy(*key, "day").agg(F.count(F.lit(1)).alias("n"))
+    keys = keys.withColumn("first", F.min("day").over(Window.partitionBy(*key)))
+    by_day = keys.withColumn("surplus", F.col("n") - (F.col("day") == F.col("first")).cast("long")).groupBy("day").agg(
+        F.sum("n").alias("rows_read"), F.sum("surplus").alias("copies"), F.count_if(F.col("day") > F.col("first")).alias("later"))
+    found = by_day.collect()  # one row a day, kept so that the result does not shuffle the keys again
+    counts = spark.createDataFrame(found, by_day.schema).drop("later")
+    days = [row["day"] for row in found]
+
+    # Copies meet within their day, so one shuffle serves both to drop them and to write by day.
+    full = dated.select("day", *key, F.struct(*[c for c in rows.columns if c not in key]).alias("row"))
+    if any(row["later"] for row in found):  # keys seen on an earlier day too: an empty row marks the days on which they are copies
+        full = full.unionByName(keys.filter("day > first").select("day", *key, F.lit(None).cast(full.schema["row"].dataType).alias("row")))
+    parts = max((row["rows_read"] for row in found), default=0) // ROWS_PER_PART + 1
+    single = (full.withColumn("part", F.pmod(F.xxhash64(*key), F.lit(parts))).repartition("day", "part").groupBy("day", "part", *key)
+              .agg(F.min("row").alias("kept"), F.bool_or(F.col("row").isNull()).alias("copy")).filter("not copy").select("day", *key, "kept.*"))
     reason = F.coalesce(*[F.when(F.expr(impossible), why) for why, impossible in IMPOSSIBLE[table].items()])
     judged = single.select("day", *rows.columns, reason.alias("reason"))
     staged = f"{new_run_dir(spark, 'nightly-load')}/{table}"
-    judged.write.parquet(staged)
+    judged.write.partitionBy("day").option("compression", "zstd").parquet(staged)
     judged = spark.read.schema(judged.schema).parquet(staged)
 
-    read = dated.groupBy(*key, "day").agg(F.count(F.lit(1)).alias("n"))
-    first = F.min("day").over(Window.partitionBy(*key))
-    counts = read.withColumn("surplus", F.col("n") - (F.col("day") == first).cast("long")).groupBy("day").agg(
-        F.sum("n").alias("rows_read"), F.sum("surplus").alias("copies"))
-    days = [row["day"] for row in counts.select("day").collect()]
     for part, kept in (("rejected", judged.filter("reason is not null")), ("stored", judged.filter("reason is null").drop("reason"))):
         path = f"{base}/{FOLDERS[part]}/{table}"
         store.replace_days(kept, path, days)
